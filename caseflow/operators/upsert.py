@@ -115,34 +115,52 @@ def upsert_audit(folded: DataFrame, received: Column | int, rejected: Column | i
 def fold_in_batches(store: DataFrame, changes: DataFrame, batch_col: str) -> DataFrame:
     """Fold ``changes`` batch by batch, in ``batch_col`` order, into ``store``.
 
-    Output: one row per (case_id, batch) with records in that batch, with
-    ``before`` and ``after`` the key's row before and after the batch, plus one
-    row per key with a null batch whose ``after`` is the key's final row.
-    Records are first reduced to one candidate per key and batch (partial
-    aggregation), so the per-key window spans at most the number of batches
-    plus one rows, however many records a key has.
+    Output: one row per key and batch holding its records, with ``before`` and
+    ``after`` the key's row before and after that batch, plus one row per stored
+    key with a null batch. ``is_last`` marks each key's last row, whose ``after``
+    is the key's final row. Records are first reduced to one candidate per key
+    and batch (partial aggregation), so the per-key window spans at most the
+    number of batches plus one rows, however many records a key has.
     """
     per_batch = (
         change_candidates(changes, batch_col)
         .groupBy("case_id", batch_col)
         .agg(F.max("cand").alias("cand"), F.count(F.lit(1)).alias("records"))
     )
+    batch_type = per_batch.schema[batch_col].dataType
     stored = (
         stored_candidates(store)
         .groupBy("case_id")
         .agg(F.max("cand").alias("cand"))
-        .select("case_id", F.lit(None).cast(per_batch.schema[batch_col].dataType).alias(batch_col),
-                "cand", F.lit(0).cast("long").alias("records"))
+        .select(
+            "case_id",
+            F.lit(None).cast(batch_type).alias(batch_col),
+            "cand",
+            F.lit(0).cast("long").alias("records"),
+        )
     )
-    both = stored.unionByName(per_batch)
     w = Window.partitionBy("case_id").orderBy(F.col(batch_col).asc_nulls_first())
-    running = both.select(
+    return stored.unionByName(per_batch).select(
         "case_id",
         batch_col,
         "records",
         F.max("cand").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
         F.max("cand").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("after"),
-        F.max("cand").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("final"),
-        (F.row_number().over(w) == F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("is_last"),
+        F.lead(F.lit(1)).over(w).isNull().alias("is_last"),
     )
-    return running
+
+
+def batch_audit(running: DataFrame, batch_col: str) -> DataFrame:
+    """Matched, modified and inserted keys per batch of a ``fold_in_batches`` result."""
+    touched = running.filter(F.col(batch_col).isNotNull())
+    matched = F.col("before").isNotNull()
+    return touched.groupBy(batch_col).agg(
+        F.count_if(matched).alias("matched"),
+        F.count_if(matched & payload_differs("before", "after")).alias("modified"),
+        F.count_if(~matched).alias("inserted"),
+    )
+
+
+def final_rows(running: DataFrame) -> DataFrame:
+    """Each key's row after the last batch, from a ``fold_in_batches`` result."""
+    return running.filter(F.col("is_last")).select(*_row_from("after"))
