@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.operators import feed, upsert
-from caseflow.plans.sql_fragments import parse_time_sql
+from caseflow.plans.sql_fragments import WITH_TYPED, parse_time_sql
+from caseflow.schema import CASE_COLUMNS, FEED_FIELDS, JSON_COLUMNS
 from caseflow.plans.store_queries import typed_cases
 from caseflow.sources.storage import new_run_folder, read_parquet, write_parquet
 from caseflow.sources.tables import read_feed_lines
@@ -127,3 +128,91 @@ INSERTED_KEYS_SQL = (
     f"SELECT case_id, min(landed_at) AS first_landed_at FROM ({VALID_FEED_SQL}) "
     "WHERE case_id NOT IN (SELECT case_id FROM service_requests) GROUP BY case_id"
 )
+
+
+def _feed_text(field: str) -> str:
+    return f"json_extract_string(body, '$.{field}')"
+
+
+def _feed_number(field: str) -> str:
+    raw = _feed_text(field)
+    return (
+        f"CASE WHEN regexp_full_match({raw}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN CAST({raw} AS DOUBLE) END"
+    )
+
+
+# Valid feed lines with the 25 typed case columns, in DuckDB.
+CONFORMED_VALID_FEED_SQL = (
+    "SELECT record_id, landed_at, body, case_id, "
+    f"{parse_time_sql(_feed_text('requested_datetime'))} AS opened, "
+    f"{parse_time_sql(_feed_text('closed_date'))} AS closed, updated, "
+    f"{_feed_text('status_description')} AS status, {_feed_text('status_notes')} AS status_notes, "
+    f"{_feed_text('agency_responsible')} AS responsible_agency, {_feed_text('service_name')} AS category, "
+    f"{_feed_text('service_subtype')} AS request_type, {_feed_text('service_details')} AS request_details, "
+    f"{_feed_text('address')} AS address, {_feed_text('street')} AS street, "
+    f"{_feed_number('supervisor_district')} AS supervisor_district, "
+    f"{_feed_text('neighborhoods_sffind_boundaries')} AS neighborhood, "
+    f"{_feed_text('analysis_neighborhood')} AS analysis_neighborhood, "
+    f"{_feed_text('police_district')} AS police_district, "
+    f"{_feed_number('lat')} AS latitude, {_feed_number('long')} AS longitude, "
+    f"{_feed_text('point')} AS point, {_feed_text('point_geom')} AS point_geom, {_feed_text('source')} AS source, "
+    f"{parse_time_sql(_feed_text('data_as_of'))} AS data_as_of, "
+    f"{parse_time_sql(_feed_text('data_loaded_at'))} AS data_loaded_at, "
+    f"{_feed_text('media_url')} AS media_url, {_feed_number('BOS_2012')} AS bos_2012 "
+    f"FROM ({VALID_FEED_SQL})"
+)
+
+_PAYLOAD_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in CASE_COLUMNS if c != "case_id")
+
+
+def winner_sql(candidates: str) -> str:
+    return (
+        f"SELECT {', '.join(CASE_COLUMNS)} FROM (SELECT *, row_number() OVER (PARTITION BY case_id "
+        f"ORDER BY updated DESC NULLS LAST, src DESC, body DESC NULLS LAST, {_PAYLOAD_ORDER}) AS rn "
+        f"FROM ({candidates})) WHERE rn = 1"
+    )
+
+
+DEDUPE_STORE_SQL = WITH_TYPED + winner_sql(
+    f"SELECT {', '.join(CASE_COLUMNS)}, 0 AS src, NULL::VARCHAR AS body FROM typed"
+)
+
+UPSERT_CASES_SQL = WITH_TYPED + winner_sql(
+    f"SELECT {', '.join(CASE_COLUMNS)}, 0 AS src, NULL::VARCHAR AS body FROM typed UNION ALL "
+    f"SELECT {', '.join(CASE_COLUMNS)}, 1 AS src, body FROM ({CONFORMED_VALID_FEED_SQL})"
+)
+
+
+SCAN_CHANGE_FEED_SQL = (
+    "SELECT record_id, landed_at, "
+    + ", ".join(f"{_feed_text(f)} AS \"{f}\"" for f in FEED_FIELDS)
+    + f" FROM ({_PARSED_LINES}) WHERE is_obj"
+)
+
+
+def _json_cmp(col: str) -> str:
+    return f"CASE WHEN json_valid({col}) THEN CAST(json({col}) AS VARCHAR) ELSE {col} END"
+
+
+def _differs_sql(a: str, b: str) -> str:
+    parts = []
+    for c in CASE_COLUMNS:
+        if c == "case_id":
+            continue
+        if c in JSON_COLUMNS:
+            parts.append(f"{_json_cmp(f'{a}.{c}')} IS DISTINCT FROM {_json_cmp(f'{b}.{c}')}")
+        else:
+            parts.append(f"{a}.{c} IS DISTINCT FROM {b}.{c}")
+    return "(" + " OR ".join(parts) + ")"
+
+
+UPSERT_AUDIT_SQL = (
+    f"WITH stored AS ({DEDUPE_STORE_SQL}), after AS ({UPSERT_CASES_SQL}), "
+    f"keys AS (SELECT DISTINCT case_id FROM ({VALID_FEED_SQL})) "
+    f"SELECT (SELECT count(*) FROM ({VALID_FEED_SQL})) AS received, "
+    f"(SELECT count(*) FROM ({FEED_REJECTS_SQL})) AS rejected, "
+    "count(s.case_id) AS matched, "
+    f"count(*) FILTER (WHERE s.case_id IS NOT NULL AND {_differs_sql('s', 'a')}) AS modified, "
+    "count(*) FILTER (WHERE s.case_id IS NULL) AS inserted "
+    "FROM keys k LEFT JOIN stored s ON s.case_id = k.case_id JOIN after a ON a.case_id = k.case_id"
+)

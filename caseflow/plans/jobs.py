@@ -15,10 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.operators import cleaning, feed, features, model, points, profile, reports, upsert
-from caseflow.plans.feed_queries import AS_OF, LOOKBACK_DAYS, line_counts
+from caseflow.plans.feed_queries import (
+    AS_OF,
+    CONFORMED_VALID_FEED_SQL,
+    LOOKBACK_DAYS,
+    line_counts,
+    winner_sql,
+)
+from caseflow.plans.report_queries import RESOLUTION_BY_CATEGORY_SQL
+from caseflow.plans.sql_fragments import TYPED_CASES_SELECT, WITH_TYPED
+from caseflow.plans.store_queries import MAP_POINTS_SQL
 from caseflow.plans.feature_queries import fitted_forest, labelled_splits, scored_splits
 from caseflow.plans.store_queries import MAP_DAY, typed_cases
-from caseflow.schema import CASE_SCHEMA, FEATURE_TABLE_SCHEMA
+from caseflow.schema import CASE_COLUMNS, CASE_SCHEMA, FEATURE_TABLE_SCHEMA
 from caseflow.sources.storage import (
     new_run_folder,
     read_documents,
@@ -48,6 +57,9 @@ def typed_case_snapshot(spark: SparkSession, root: str, out: str | None = None)
     return read_parquet(spark, path, CASE_SCHEMA)
 
 
+TYPED_CASE_SNAPSHOT_SQL = TYPED_CASES_SELECT
+
+
 def write_parquet_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the category report as Parquet over any earlier one; read it back."""
     path = _out(spark, out, "resolution_by_category")
@@ -119,6 +131,13 @@ def daily_ingest(
     return read_parquet(spark, store_path, CASE_SCHEMA)
 
 
+DAILY_INGEST_SQL = WITH_TYPED + winner_sql(
+    f"SELECT {', '.join(CASE_COLUMNS)}, 0 AS src, NULL::VARCHAR AS body FROM typed UNION ALL "
+    f"SELECT {', '.join(CASE_COLUMNS)}, 1 AS src, body FROM ({CONFORMED_VALID_FEED_SQL}) "
+    "WHERE CAST(landed_at AS DATE) = DATE '2027-01-06' AND updated >= TIMESTAMP '2027-01-04 00:00:00'"
+)
+
+
 # ---------------------------------------------------------------- reports and map
 
 REPORT_NAMES = ("resolution_by_category", "volume_by_neighborhood", "monthly_seasonality", "resolution_by_neighborhood")
@@ -138,6 +157,11 @@ def daily_reports(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return read_parquet(spark, f"{path}/resolution_by_category")
 
 
+DAILY_REPORTS_SQL = RESOLUTION_BY_CATEGORY_SQL.replace(
+    "WHERE opened IS NOT NULL", "WHERE neighborhood IS NOT NULL AND opened IS NOT NULL"
+)
+
+
 def write_day_map(cases: DataFrame, day: str, out: str) -> None:
     write_parquet(points.map_points(points.opened_on(cases, day), keep_key=False), out)
 
@@ -149,6 +173,12 @@ def day_map(spark: SparkSession, root: str, day: str = MAP_DAY, out: str | None
     return read_parquet(spark, path)
 
 
+DAY_MAP_SQL = MAP_POINTS_SQL.replace("SELECT case_id, latitude", "SELECT latitude").replace(
+    "FROM typed WHERE",
+    "FROM typed WHERE opened >= TIMESTAMP '2025-02-10 00:00:00' AND opened < TIMESTAMP '2025-02-11 00:00:00' AND",
+)
+
+
 # ---------------------------------------------------------------- features and training
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.operators import feed, upsert
+from caseflow.plans.feed_queries import UPSERT_CASES_SQL
 from caseflow.plans.store_queries import typed_cases
 from caseflow.schema import CASE_SCHEMA, FEED_LINE_SCHEMA
 from caseflow.sources.storage import new_run_folder, read_parquet, write_parquet
@@ -119,6 +120,10 @@ def incremental_refresh(spark: SparkSession, root: str, out: str | None = None)
     return latest_store(spark, path)
 
 
+# Folding every line, in any batches, gives the one-batch upsert.
+INCREMENTAL_REFRESH_SQL = UPSERT_CASES_SQL
+
+
 def stream_audit_per_batch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per landed day: lines received and rejected, keys matched, modified and
     inserted, as recorded while folding the stream."""
