@@ -24,7 +24,7 @@ from caseflow.plans.feed_queries import (
 )
 from caseflow.plans.report_queries import RESOLUTION_BY_CATEGORY_SQL
 from caseflow.plans.sql_fragments import TYPED_CASES_SELECT, WITH_TYPED
-from caseflow.plans.store_queries import MAP_POINTS_SQL
+from caseflow.plans.store_queries import MAP_POINTS_SQL, code_map_sql
 from caseflow.plans.feature_queries import fitted_forest, labelled_splits, scored_splits
 from caseflow.plans.store_queries import MAP_DAY, typed_cases
 from caseflow.schema import CASE_COLUMNS, CASE_SCHEMA, FEATURE_TABLE_SCHEMA
@@ -189,6 +189,36 @@ def feature_job(spark: SparkSession, root: str, out: str | None = None) -> DataF
     return read_parquet(spark, path, FEATURE_TABLE_SCHEMA)
 
 
+def _zero_if_missing(col: str) -> str:
+    return f"CASE WHEN {col} IS NULL OR isnan({col}) THEN 0.0 ELSE {col} END AS {col}"
+
+
+def _code_sql(col: str, alias: str) -> str:
+    return (
+        f"coalesce({alias}.code, (SELECT CAST(count(*) AS DOUBLE) FROM codes WHERE \"column\" = '{col}'))"
+    )
+
+
+FEATURE_JOB_SQL = (
+    WITH_TYPED
+    + ", kept AS (SELECT *, CAST(date_sub('second', opened, closed) AS DOUBLE) / 3600.0 AS resolution_hours "
+    "FROM typed WHERE date_sub('second', opened, closed) > 0), "
+    "filled AS (SELECT case_id, resolution_hours, responsible_agency, category, request_type, "
+    "coalesce(neighborhood, 'Unknown') AS neighborhood, coalesce(police_district, 'Unknown') AS police_district, "
+    "coalesce(source, 'Unknown') AS source, "
+    + ", ".join(_zero_if_missing(c) for c in ("latitude", "longitude", "supervisor_district", "bos_2012"))
+    + ", hour(opened) AS h, dayofweek(opened) + 1 AS dow, month(opened) AS m, year(opened) AS y FROM kept), "
+    f"codes AS ({code_map_sql('filled')}) "
+    "SELECT f.case_id, CAST([f.latitude, f.longitude, f.supervisor_district, f.bos_2012, f.h, f.dow, f.m, f.y, "
+    + ", ".join(_code_sql(c, f"c{i}") for i, c in enumerate(features.CATEGORICAL_FEATURES))
+    + "] AS DOUBLE[]) AS features, f.resolution_hours FROM filled f "
+    + " ".join(
+        f"LEFT JOIN codes c{i} ON c{i}.\"column\" = '{c}' AND c{i}.label = f.{c}"
+        for i, c in enumerate(features.CATEGORICAL_FEATURES)
+    )
+)
+
+
 def save_forest(forest: RandomForestRegressionModel, path: str) -> None:
     forest.write().overwrite().save(path)
 

@@ -276,7 +276,8 @@ def category_code_map(spark: SparkSession, root: str) -> DataFrame:
     return features.fit_codes(_filled(spark, root))
 
 
-def _code_map_sql(source: str) -> str:
+def code_map_sql(source: str) -> str:
+    """DuckDB SQL of the code table fitted on the relation ``source``."""
     parts = " UNION ALL ".join(
         f"SELECT '{c}' AS \"column\", {c} AS label FROM {source}" for c in CATEGORICAL_FEATURES
     )
@@ -291,7 +292,7 @@ CATEGORY_CODE_MAP_SQL = (
     + ", filled AS (SELECT case_id, responsible_agency, category, request_type, "
     "coalesce(neighborhood, 'Unknown') AS neighborhood, coalesce(police_district, 'Unknown') AS police_district, "
     "coalesce(source, 'Unknown') AS source FROM typed)\n"
-    + _code_map_sql("filled")
+    + code_map_sql("filled")
 )
 
 
