@@ -1,8 +1,9 @@
 """Landed change lines: parse, validate, conform to the case schema.
 
 Each landed line carries one JSON object under the feed's field names. The body
-is parsed exactly once, into a string map, and every later step reads fields
-from that map: the 25 known fields, the extra fields and the validity checks.
+is parsed once into a struct of the 25 known fields (as text), and every later
+step reads that struct: validation, typing and conforming. Only a request for
+the remaining, unknown fields parses the body into a map.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from caseflow.functions.timefmt import parse_wallclock
 from caseflow.schema import CASE_FIELDS, FEED_FIELDS, FEED_TO_STORE, TIME_COLUMNS
@@ -26,23 +28,40 @@ _DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 LINE_COLUMNS = ["record_id", "landed_at", "since_date", "source_file", "body"]
 
 
+_CORRUPT = "_corrupt_record"
+
+# The 25 feed fields as text, plus a column that receives text that is not a
+# JSON object. Nested values are kept as their JSON text.
+_FIELDS_SCHEMA = T.StructType(
+    [T.StructField(f, T.StringType(), True) for f in FEED_FIELDS]
+    + [T.StructField(_CORRUPT, T.StringType(), True)]
+)
+
+
 def _fields(body: Column) -> Column:
-    # A JSON object becomes a map of its top-level fields; nested values are
-    # kept as their JSON text. Anything that is not an object becomes null.
-    return F.from_json(body, "map<string,string>")
+    return F.from_json(body, _FIELDS_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
 
 
 def _is_object(body: Column, fields: Column) -> Column:
     # The parser stops after the first value, so text after it is refused here.
-    return fields.isNotNull() & F.regexp_replace(body, r"\s+$", "").endswith("}")
+    return (
+        fields.isNotNull()
+        & fields.getField(_CORRUPT).isNull()
+        & F.regexp_replace(body, r"\s+$", "").endswith("}")
+    )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``fields`` (the body's top-level fields) and ``is_object`` to lines."""
+    """Add ``fields`` (the 25 feed fields of the body) and ``is_object`` to lines.
+
+    The body is parsed once, against a fixed struct of text fields, which is
+    cheaper than building a map of every field.
+    """
     body = F.col("body")
-    fields = _fields(body)
-    return lines.select(*LINE_COLUMNS).withColumn("fields", fields).withColumn(
-        "is_object", _is_object(body, F.col("fields"))
+    return (
+        lines.select(*LINE_COLUMNS)
+        .withColumn("fields", _fields(body))
+        .withColumn("is_object", _is_object(body, F.col("fields")))
     )
 
 
@@ -57,7 +76,7 @@ def feed_fields(lines: DataFrame) -> DataFrame:
     return parsed.select(
         "record_id",
         "landed_at",
-        *[F.col("fields").getItem(f).alias(f) for f in FEED_FIELDS],
+        *[F.col("fields").getField(f).alias(f) for f in FEED_FIELDS],
     )
 
 
@@ -76,7 +95,7 @@ def _conformed_columns(fields: Column) -> list[Column]:
     store_types = dict(CASE_FIELDS)
     out = []
     for feed_name, store_name in FEED_TO_STORE.items():
-        raw = fields.getItem(feed_name)
+        raw = fields.getField(feed_name)
         if store_name == "case_id":
             value = parse_case_key(raw)
         elif store_name in TIME_COLUMNS:
@@ -89,18 +108,22 @@ def _conformed_columns(fields: Column) -> list[Column]:
     return out
 
 
-def _extra(fields: Column) -> Column:
+def extra_fields(body: Column) -> Column:
+    """Top-level body fields other than the 25 feed fields, as text; empty when none."""
     known = F.array(*[F.lit(f) for f in FEED_FIELDS])
-    return F.map_filter(fields, lambda k, v: ~F.array_contains(known, k))
+    every = F.from_json(body, "map<string,string>")
+    return F.coalesce(
+        F.map_filter(every, lambda k, v: ~F.array_contains(known, k)),
+        F.create_map().cast("map<string,string>"),
+    )
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every landed line, conformed, with the first check it fails.
 
     Columns: record_id, landed_at, since_date, source_file, body, ``reason``
-    (null for a valid line) and the 25 typed case columns plus ``extra`` (the
-    remaining body fields as text). Checks in order: the body is a JSON object,
-    the key is 1 to 18 digits, the updated time parses.
+    (null for a valid line) and the 25 typed case columns. Checks in order: the
+    body is a JSON object, the key is 1 to 18 digits, the updated time parses.
     """
     parsed = parse_lines(lines)
     fields = F.col("fields")
@@ -108,7 +131,6 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         *LINE_COLUMNS,
         F.col("is_object"),
         *_conformed_columns(fields),
-        F.coalesce(_extra(fields), F.create_map().cast("map<string,string>")).alias("extra"),
     )
     reason = (
         F.when(~F.col("is_object"), F.lit(BAD_JSON))
@@ -124,7 +146,9 @@ def conform_feed(lines: DataFrame) -> DataFrame:
     Columns: record_id, landed_at, the 25 case columns and ``extra``.
     """
     classified = classify_lines(lines).filter(F.col("reason").isNull() | (F.col("reason") != BAD_JSON))
-    return classified.select("record_id", "landed_at", *[c for c, _ in CASE_FIELDS], "extra")
+    return classified.select(
+        "record_id", "landed_at", *[c for c, _ in CASE_FIELDS], extra_fields(F.col("body")).alias("extra")
+    )
 
 
 def valid_changes(classified: DataFrame) -> DataFrame:

@@ -20,11 +20,25 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it has fewer partitions than cores.
+
+    A table stored as a few large row groups scans in a few tasks, and every
+    projection after the scan (time parsing, JSON parsing) would run in them.
+    A round-robin repartition spreads the rows once. A large table already has
+    more partitions than cores and is returned unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    return spread(reader.parquet(table_path(root, name)))
 
 
 def read_case_documents(spark: SparkSession, root: str, infer: bool = False) -> DataFrame:
