@@ -24,20 +24,16 @@ _YMD_12H_RE = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [AP]M$"
 _ISO_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
 
 
-def _digits(text: Column, start: int, length: int) -> Column:
-    # Shared sub-expressions may be evaluated before the pattern check, so the
-    # cast must not fail on text that does not match.
-    return F.substring(text, start, length).try_cast("int")
+# Parsed text is pinned to UTC and the instant turned back into a wall-clock
+# value through epoch microseconds, so neither the session time zone nor its
+# daylight-saving gaps can shift a time.
+_EPOCH = "1970-01-01 00:00:00"
 
 
-def _clock_12h(text: Column, hour_at: int, minute_at: int, second_at: int, ampm_at: int):
-    hour12 = _digits(text, hour_at, 2)
-    minute = _digits(text, minute_at, 2)
-    second = _digits(text, second_at, 2)
-    pm = F.substring(text, ampm_at, 2) == F.lit("PM")
-    hour = (hour12 % 12) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
-    ok = hour12.between(1, 12) & (minute <= 59) & (second <= 59)
-    return hour, minute, second, ok
+def _parse_exact(text: Column, shape: str, pattern: str) -> Column:
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z"))
+    epoch = F.lit(_EPOCH).cast("timestamp_ntz")
+    return F.when(text.rlike(shape), F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch))
 
 
 def parse_wallclock(col: Column | str) -> Column:
@@ -45,43 +41,16 @@ def parse_wallclock(col: Column | str) -> Column:
 
     Accepts ``MM/dd/yyyy hh:mm:ss a``, ``yyyy/MM/dd hh:mm:ss a`` and
     ``yyyy-MM-ddTHH:mm:ss.SSS``, matched exactly (12 AM is hour 0, 12 PM hour 12).
-    Empty text, junk and impossible dates give null and never raise, also under
-    ANSI mode. Fixed-width fields are cut with ``substring`` once the shape is
-    checked, so the whole parse stays inside generated code.
+    The shape is checked first (upper-case AM/PM, fixed widths); Spark's strict
+    parser then rejects impossible dates and clock values. Empty text, junk and
+    impossible dates give null and never raise, also under ANSI mode.
     """
     text = as_column(col)
-
-    h, mi, s, ok = _clock_12h(text, 12, 15, 18, 21)
-    us = F.when(
-        text.rlike(_US_12H_RE) & ok,
-        F.try_make_timestamp_ntz(
-            _digits(text, 7, 4), _digits(text, 1, 2), _digits(text, 4, 2), h, mi, s
-        ),
-    )
-
-    h, mi, s, ok = _clock_12h(text, 12, 15, 18, 21)
-    ymd = F.when(
-        text.rlike(_YMD_12H_RE) & ok,
-        F.try_make_timestamp_ntz(
-            _digits(text, 1, 4), _digits(text, 6, 2), _digits(text, 9, 2), h, mi, s
-        ),
-    )
-
-    iso_hour = _digits(text, 12, 2)
-    iso_min = _digits(text, 15, 2)
-    iso_sec = _digits(text, 18, 2)
-    iso_ok = (iso_hour <= 23) & (iso_min <= 59) & (iso_sec <= 59)
-    seconds = (
-        F.substring(text, 18, 6).try_cast("decimal(8,3)").cast("decimal(16,6)")
-    )
-    iso = F.when(
-        text.rlike(_ISO_RE) & iso_ok,
-        F.try_make_timestamp_ntz(
-            _digits(text, 1, 4), _digits(text, 6, 2), _digits(text, 9, 2), iso_hour, iso_min, seconds
-        ),
+    return F.coalesce(
+        _parse_exact(text, _US_12H_RE, US_12H),
+        _parse_exact(text, _YMD_12H_RE, YMD_12H),
+        _parse_exact(text, _ISO_RE, ISO_MILLIS),
     )
-    # The three shapes exclude each other, so at most one branch is non-null.
-    return F.coalesce(us, ymd, iso)
 
 
 def days_between(opened: Column | str, closed: Column | str) -> Column:

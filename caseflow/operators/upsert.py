@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.functions.columns import canonical_json
+from caseflow.operators import keysets
 from caseflow.schema import CASE_COLUMNS, JSON_COLUMNS
 
 PAYLOAD = [c for c in CASE_COLUMNS if c != "case_id"]
@@ -164,3 +165,29 @@ def batch_audit(running: DataFrame, batch_col: str) -> DataFrame:
 def final_rows(running: DataFrame) -> DataFrame:
     """Each key's row after the last batch, from a ``fold_in_batches`` result."""
     return running.filter(F.col("is_last")).select(*_row_from("after"))
+
+
+def fold_batches(
+    store: DataFrame,
+    changes: DataFrame,
+    batch_col: str,
+    store_unique: bool = False,
+    limit: int = keysets.BROADCAST_KEYS,
+) -> tuple[DataFrame, DataFrame]:
+    """Fold ``changes`` batch by batch into ``store``: (running, new store).
+
+    ``running`` is the ``fold_in_batches`` result for the keys involved. When
+    the store already holds one row per key and the changed keys number at most
+    ``limit`` (counted first), only the changed keys' stored rows are taken out
+    with a broadcast semi join; every other row is kept where it lies with a
+    broadcast anti join, so the store itself is never shuffled. Otherwise the
+    whole store takes part in one aggregation on case_id.
+    """
+    touched = changes.select("case_id").distinct()
+    if store_unique and keysets.small_enough(touched, limit):
+        keyed = F.broadcast(touched)
+        running = fold_in_batches(store.join(keyed, "case_id", "left_semi"), changes, batch_col)
+        kept = store.join(keyed, "case_id", "left_anti").select(*CASE_COLUMNS)
+        return running, kept.unionByName(final_rows(running))
+    running = fold_in_batches(store, changes, batch_col)
+    return running, final_rows(running)

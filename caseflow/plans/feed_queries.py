@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.operators import feed, upsert
+from caseflow.operators import feed, keysets, upsert
 from caseflow.plans.sql_fragments import WITH_TYPED, parse_time_sql
 from caseflow.schema import CASE_COLUMNS, FEED_FIELDS, JSON_COLUMNS
 from caseflow.plans.store_queries import typed_cases
 from caseflow.sources.storage import new_run_folder, read_parquet, write_parquet
-from caseflow.sources.tables import read_feed_lines
+from caseflow.sources.tables import FEED_TABLE, read_feed_lines, stored_rows
 
 AS_OF = "2027-01-06"
 LOOKBACK_DAYS = 2
@@ -77,10 +77,18 @@ def upsert_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def inserted_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Keys of valid lines that the store does not hold, with their first landing."""
+    """Keys of valid lines that the store does not hold, with their first landing.
+
+    The feed's key set is small next to the store: store keys are matched
+    against it where they lie, and only the matched keys (at most the feed's)
+    are used to drop known keys.
+    """
     changes = valid_changes(spark, root).groupBy("case_id").agg(F.min("landed_at").alias("first_landed_at"))
     stored = typed_cases(spark, root).select("case_id")
-    return changes.join(stored, "case_id", "left_anti")
+    # The feed has no more distinct keys than lines.
+    bound = stored_rows(spark, root, FEED_TABLE)
+    known = keysets.keep_keys(stored, changes.select("case_id"), bound=bound).distinct()
+    return keysets.drop_keys(changes, known, bound=bound)
 
 
 def dedupe_store(spark: SparkSession, root: str) -> DataFrame:

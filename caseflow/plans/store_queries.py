@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.timefmt import calendar_parts as _calendar_parts
 from caseflow.functions.timefmt import days_between, elapsed_hours
-from caseflow.operators import cleaning, features, points, upsert
+from caseflow.operators import cleaning, features, keysets, points, upsert
 from caseflow.operators.ordering import with_positions
 from caseflow.operators.reports import neighborhood_counts as _neighborhood_counts
 from caseflow.plans.sql_fragments import WITH_TYPED, parse_time_sql
@@ -184,16 +184,20 @@ LIMIT_ROWS_SQL = WITH_TYPED + (
 def store_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Keys held by more than one stored document: copies and distinct versions.
 
-    Two aggregations: exact repeats collapse first (partially, inside each task),
-    then versions are counted per key.
+    Keys with copies are found from the key column alone (a hash aggregate on
+    a long); only those keys' documents are then grouped by their full content,
+    so wide rows move only for duplicated keys.
     """
     docs = read_case_documents(spark, root)
-    per_version = docs.groupBy(*docs.columns).agg(F.count(F.lit(1)).alias("n"))
-    return (
-        per_version.groupBy("case_id")
-        .agg(F.sum("n").cast("long").alias("copies"), F.count(F.lit(1)).alias("versions"))
-        .filter(F.col("copies") > 1)
+    repeated = docs.groupBy("case_id").agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    dup_docs = keysets.keep_keys(docs, repeated.select("case_id"))
+    versions = (
+        dup_docs.groupBy(*docs.columns)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("case_id")
+        .agg(F.count(F.lit(1)).alias("versions"))
     )
+    return repeated.join(versions, "case_id").select("case_id", "copies", "versions")
 
 
 STORE_DUPLICATE_KEYS_SQL = (

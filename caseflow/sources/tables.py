@@ -41,6 +41,11 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFr
     return spread(reader.parquet(table_path(root, name)))
 
 
+def stored_rows(spark: SparkSession, root: str, name: str) -> int:
+    """Row count of a stored table, answered from Parquet footers."""
+    return spark.read.parquet(table_path(root, name)).count()
+
+
 def read_case_documents(spark: SparkSession, root: str, infer: bool = False) -> DataFrame:
     """The exported case store as stored: 25 columns, times still text."""
     if infer:

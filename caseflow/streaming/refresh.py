@@ -53,8 +53,11 @@ def apply_micro_batch(spark: SparkSession, lines: DataFrame, batch_id: int, out:
     classified = feed.classify_lines(lines).withColumn(DAY, F.to_date("landed_at")).persist()
     write_parquet(feed.rejected_lines(classified), f"{out}/rejects/batch_id={batch_id}")
     previous = read_parquet(spark, store_path(out, batch_id - 1), CASE_SCHEMA)
-    running = upsert.fold_in_batches(previous, feed.valid_changes(classified), DAY).persist()
-    write_parquet(upsert.final_rows(running), store_path(out, batch_id))
+    # Every store folder holds one row per key (the first is deduplicated), so
+    # only the keys this batch touches are folded.
+    running, new_store = upsert.fold_batches(previous, feed.valid_changes(classified), DAY, store_unique=True)
+    running = running.persist()
+    write_parquet(new_store, store_path(out, batch_id))
     lines_per_day = classified.groupBy(DAY).agg(
         F.count_if(F.col("reason").isNull()).alias("received"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected"),
