@@ -95,6 +95,17 @@ def payload_differs(before: str, after: str) -> Column:
     return ~same
 
 
+def touched_fold(store: DataFrame, changes: DataFrame, bound: int | None = None) -> DataFrame:
+    """``fold`` restricted to the keys that ``changes`` touch.
+
+    The touched keys are broadcast to filter the store where it lies (``bound``
+    is a known upper bound on their number, such as the batch's line count), so
+    the work follows the size of the batch, not of the store.
+    """
+    touched = changes.select("case_id").distinct()
+    return fold(keysets.keep_keys(store, touched, bound=bound), changes)
+
+
 def upsert_audit(folded: DataFrame, received: Column | int, rejected: Column | int) -> DataFrame:
     """Counts for one fold: received and rejected lines, matched, modified and
     inserted keys. Only keys with records are counted."""

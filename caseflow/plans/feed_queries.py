@@ -24,6 +24,17 @@ def classified_lines(spark: SparkSession, root: str) -> DataFrame:
     return feed.classify_lines(read_feed_lines(spark, root))
 
 
+def stage_classified(lines: DataFrame, path: str) -> DataFrame:
+    """Classify landed lines once and keep the result as a written table.
+
+    Every later step (counts, rejects, the fold, the touched keys) reads the
+    staged table instead of parsing the bodies again, and a lost executor
+    recomputes nothing upstream of it.
+    """
+    write_parquet(feed.classify_lines(lines), path)
+    return read_parquet(lines.sparkSession, path)
+
+
 def valid_changes(spark: SparkSession, root: str) -> DataFrame:
     """Valid landed lines, conformed to the case schema, re-deliveries kept."""
     return feed.valid_changes(classified_lines(spark, root))
@@ -70,9 +81,10 @@ def line_counts(classified: DataFrame) -> tuple[int, int]:
 
 def upsert_audit(spark: SparkSession, root: str) -> DataFrame:
     """Received, rejected, matched, modified and inserted counts of the upsert."""
-    classified = classified_lines(spark, root)
+    staged = new_run_folder(spark, "upsert_audit")
+    classified = stage_classified(read_feed_lines(spark, root), f"{staged}/classified")
     received, rejected = line_counts(classified)
-    folded = upsert.fold(typed_cases(spark, root), feed.valid_changes(classified))
+    folded = upsert.touched_fold(typed_cases(spark, root), feed.valid_changes(classified), received)
     return upsert.upsert_audit(folded, received, rejected)
 
 

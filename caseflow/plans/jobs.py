@@ -20,6 +20,7 @@ from caseflow.plans.feed_queries import (
     CONFORMED_VALID_FEED_SQL,
     LOOKBACK_DAYS,
     line_counts,
+    stage_classified,
     winner_sql,
 )
 from caseflow.plans.report_queries import RESOLUTION_BY_CATEGORY_SQL
@@ -110,14 +111,14 @@ def ingest_batch(
     written to ``out/store``; the counts go to ``out/audit``. Returns the new
     store's folder and the audit read back.
     """
-    classified = feed.classify_lines(lines).persist()
+    classified = stage_classified(lines, f"{out}/classified")
     write_parquet(feed.rejected_lines(classified), f"{out}/rejects")
     received, rejected = line_counts(classified)
     recent = feed.changed_since(feed.valid_changes(classified), as_of, lookback_days)
-    folded = upsert.fold(store, recent)
-    write_parquet(upsert.folded_rows(folded), f"{out}/store")
+    write_parquet(upsert.upsert_cases(store, recent), f"{out}/store")
+    # The counts need only the keys the batch touches.
+    folded = upsert.touched_fold(store, recent, bound=received)
     write_parquet(upsert.upsert_audit(folded, received, rejected), f"{out}/audit")
-    classified.unpersist()
     return f"{out}/store", read_parquet(spark, f"{out}/audit")
 
 
@@ -182,11 +183,28 @@ DAY_MAP_SQL = MAP_POINTS_SQL.replace("SELECT case_id, latitude", "SELECT latitud
 # ---------------------------------------------------------------- features and training
 
 
+def build_feature_table(cases: DataFrame, out: str) -> DataFrame:
+    """Fit the category codes on the closed cases of ``cases`` and write them to
+    ``out/codes``; write the feature table to ``out/features`` and return it.
+
+    The code table is small (one row per label) and is read back from storage,
+    so the cases are scanned once to fit and once to encode.
+    """
+    spark = cases.sparkSession
+    rows = features.prepare_feature_rows(cases)
+    write_parquet(features.fit_codes(rows), f"{out}/codes")
+    codes = read_parquet(spark, f"{out}/codes")
+    table = features.apply_codes(rows, codes).select(
+        "case_id", features.feature_array().alias("features"), "resolution_hours"
+    )
+    write_parquet(table, f"{out}/features")
+    return read_parquet(spark, f"{out}/features", FEATURE_TABLE_SCHEMA)
+
+
 def feature_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Build the feature table from the typed store and write it."""
+    """Build the feature table from the typed store and write it, with its codes."""
     path = _out(spark, out, "feature_job")
-    write_parquet(features.feature_table(typed_cases(spark, root)), path)
-    return read_parquet(spark, path, FEATURE_TABLE_SCHEMA)
+    return build_feature_table(typed_cases(spark, root), path)
 
 
 def _zero_if_missing(col: str) -> str:
@@ -335,6 +353,5 @@ def daily_run(
     store = read_parquet(spark, store_path, CASE_SCHEMA)
     write_reports(store, f"{path}/reports")
     write_day_map(store, day, f"{path}/map")
-    write_parquet(features.feature_table(store), f"{path}/features")
-    table = read_parquet(spark, f"{path}/features", FEATURE_TABLE_SCHEMA)
+    table = build_feature_table(store, f"{path}/feature_job")
     return train_and_evaluate(spark, table, f"{path}/training")

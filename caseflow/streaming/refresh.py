@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.operators import feed, upsert
-from caseflow.plans.feed_queries import UPSERT_CASES_SQL
+from caseflow.plans.feed_queries import UPSERT_CASES_SQL, stage_classified
 from caseflow.plans.store_queries import typed_cases
 from caseflow.schema import CASE_SCHEMA, FEED_LINE_SCHEMA
 from caseflow.sources.storage import new_run_folder, read_parquet, write_parquet
@@ -50,7 +50,8 @@ def store_path(out: str, batch_id: int) -> str:
 
 def apply_micro_batch(spark: SparkSession, lines: DataFrame, batch_id: int, out: str) -> None:
     """Apply one micro-batch of landed lines to the store of the previous batch."""
-    classified = feed.classify_lines(lines).withColumn(DAY, F.to_date("landed_at")).persist()
+    staged = stage_classified(lines, f"{out}/classified/batch_id={batch_id}")
+    classified = staged.withColumn(DAY, F.to_date("landed_at"))
     write_parquet(feed.rejected_lines(classified), f"{out}/rejects/batch_id={batch_id}")
     previous = read_parquet(spark, store_path(out, batch_id - 1), CASE_SCHEMA)
     # Every store folder holds one row per key (the first is deduplicated), so
@@ -72,7 +73,6 @@ def apply_micro_batch(spark: SparkSession, lines: DataFrame, batch_id: int, out:
     )
     write_parquet(audit, f"{out}/audit/batch_id={batch_id}")
     running.unpersist()
-    classified.unpersist()
 
 
 def start_store(spark: SparkSession, store: DataFrame, out: str) -> None:

@@ -54,7 +54,8 @@ def test_daily_run_writes_every_step(spark, sf0001, tmp_path):
     assert {r["split"] for r in metrics} <= {"validation", "test"}
     for sub in ("ingest/store", "ingest/rejects", "ingest/audit", "reports/resolution_by_category",
                 "reports/volume_by_neighborhood", "reports/monthly_seasonality",
-                "reports/resolution_by_neighborhood", "map", "features", "training/model", "training/metrics"):
+                "reports/resolution_by_neighborhood", "map", "feature_job/codes", "feature_job/features",
+                "training/model", "training/metrics"):
         assert (out / sub).exists(), sub
     store = read_parquet(spark, str(out / "ingest" / "store"), CASE_SCHEMA)
     assert store.select("case_id").distinct().count() == store.count()
