@@ -57,16 +57,26 @@ def _one_row_per_column(wide: DataFrame, names: Sequence[str], key: str) -> Data
     return wide.select(F.inline(rows))
 
 
+def column_aggregates(columns: dict[str, Column], accuracy: int = DEFAULT_ACCURACY) -> list[Column]:
+    """The aggregates behind ``describe_columns``, for use in a wider ``agg``."""
+    aggs = []
+    for i, expr in enumerate(columns.values()):
+        aggs.extend(_stats(expr.cast("double"), f"c{i}_", accuracy))
+    return aggs
+
+
+def summary_rows(wide: DataFrame, names: Sequence[str], key: str = "column") -> DataFrame:
+    """One row per column from a one-row result of ``column_aggregates``."""
+    return _one_row_per_column(wide, list(names), key)
+
+
 def describe_columns(
     df: DataFrame, columns: dict[str, Column], key: str = "column", accuracy: int = DEFAULT_ACCURACY
 ) -> DataFrame:
     """count, mean, sample stddev, min, approximate quartiles and max of each
     named column expression, one row per column in the given order."""
-    aggs = []
-    for i, expr in enumerate(columns.values()):
-        aggs.extend(_stats(expr.cast("double"), f"c{i}_", accuracy))
-    wide = df.agg(*aggs)
-    return _one_row_per_column(wide, list(columns), key)
+    wide = df.agg(*column_aggregates(columns, accuracy))
+    return summary_rows(wide, list(columns), key)
 
 
 def target_summary(features: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
@@ -87,9 +97,34 @@ def feature_summary(features: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> Da
 
 def describe_features(features: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """The target, then each slot: one row of summary statistics per column."""
-    cols = {"resolution_hours": F.col("resolution_hours")}
-    cols.update(slot_columns())
-    return describe_columns(features, cols, "column", accuracy)
+    return describe_columns(features, profile_columns(), "column", accuracy)
+
+
+def feature_profile(features: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """Everything the profile reports, in one pass: a single row with the row
+    count (``rows``), the statistics of the target and each slot, and the
+    target quantiles (``target_q``)."""
+    return features.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *column_aggregates(profile_columns(), accuracy),
+        quantile_aggregate("resolution_hours", TARGET_PROBABILITIES, accuracy).alias("target_q"),
+    )
+
+
+def quantile_aggregate(
+    col: str, probabilities: Sequence[float] = TARGET_PROBABILITIES, accuracy: int = DEFAULT_ACCURACY
+) -> Column:
+    return F.percentile_approx(col, list(probabilities), accuracy)
+
+
+def quantile_rows(wide: DataFrame, q: str, probabilities: Sequence[float] = TARGET_PROBABILITIES) -> DataFrame:
+    """probability, hours and days from a one-row result holding quantiles ``q``."""
+    pairs = F.arrays_zip(
+        F.array(*[F.lit(float(p)) for p in probabilities]).alias("probability"), F.col(q).alias("hours")
+    )
+    return wide.select(F.inline(pairs)).select(
+        F.col("probability"), F.col("hours"), (F.col("hours") / F.lit(24.0)).alias("days")
+    )
 
 
 def approx_quantiles(
@@ -99,11 +134,15 @@ def approx_quantiles(
     accuracy: int = DEFAULT_ACCURACY,
 ) -> DataFrame:
     """Sketch quantiles of ``col`` in hours and days, one row per probability."""
-    q = df.agg(F.percentile_approx(col, list(probabilities), accuracy).alias("q"))
-    pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probabilities]).alias("probability"), F.col("q").alias("hours"))
-    return q.select(F.inline(pairs)).select(
-        F.col("probability"), F.col("hours"), (F.col("hours") / F.lit(24.0)).alias("days")
-    )
+    wide = df.agg(quantile_aggregate(col, probabilities, accuracy).alias("q"))
+    return quantile_rows(wide, "q", probabilities)
+
+
+def profile_columns() -> dict[str, Column]:
+    """The target, then each slot, as profiled by ``describe_features``."""
+    cols = {"resolution_hours": F.col("resolution_hours")}
+    cols.update(slot_columns())
+    return cols
 
 
 def _target_rank(p: float, n: int) -> int:

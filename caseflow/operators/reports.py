@@ -111,3 +111,40 @@ def top_k(report: DataFrame, measure: str, group: str, k: int = 10) -> DataFrame
     top = report.orderBy(*order).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     return ranked.select("rank", *[c for c in report.columns]).orderBy("rank")
+
+
+# Age buckets of open cases, in whole days since opening: (label, first day, last day).
+BACKLOG_BUCKETS = [
+    ("0-7", 0, 7),
+    ("8-30", 8, 30),
+    ("31-90", 31, 90),
+    ("91-365", 91, 365),
+    ("over 365", 366, None),
+]
+
+
+def open_case_backlog(cases: DataFrame, as_of: Column) -> DataFrame:
+    """Open cases (no close time, with an open time) per neighborhood and age
+    bucket, age being calendar days from opening to ``as_of``; null
+    neighborhoods form one group. Largest groups first."""
+    age = days_between("opened", as_of)
+    bucket = F.lit(None).cast("string")
+    for label, lo, hi in reversed(BACKLOG_BUCKETS):
+        cond = age >= lo if hi is None else age.between(lo, hi)
+        bucket = F.when(cond, F.lit(label)).otherwise(bucket)
+    bucket = F.when(age < 0, F.lit("opened after export")).otherwise(bucket)
+    open_cases = cases.filter(F.col("closed").isNull() & F.col("opened").isNotNull())
+    return (
+        open_cases.groupBy("neighborhood", bucket.alias("age_bucket"))
+        .agg(F.count("case_id").alias("open_cases"))
+        .orderBy(F.desc("open_cases"), F.asc_nulls_last("neighborhood"), F.asc("age_bucket"))
+    )
+
+
+def agency_resolution_trend(cases: DataFrame) -> DataFrame:
+    """Average days to close per responsible agency and month opened, over
+    cases with both times, with the number of cases."""
+    both = cases.filter(F.col("opened").isNotNull() & F.col("closed").isNotNull())
+    return both.groupBy(
+        "responsible_agency", F.year("opened").alias("year"), F.month("opened").alias("month")
+    ).agg(_avg_days().alias("avg_days_to_close"), F.count("case_id").alias("total_cases"))

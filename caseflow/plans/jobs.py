@@ -281,10 +281,12 @@ def training_dev_run(spark: SparkSession, root: str, out: str | None = None) ->
 def describe_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Profile the feature table; also write its row count and target quantiles."""
     path = _out(spark, out, "describe_features")
-    table = read_feature_table(spark, root)
-    write_parquet(table.agg(F.count(F.lit(1)).alias("rows")), f"{path}/row_count")
-    write_parquet(profile.approx_quantiles(table, "resolution_hours"), f"{path}/target_quantiles")
-    write_parquet(profile.describe_features(table), f"{path}/summary")
+    # One pass over the table; the three reports are cut from its single row.
+    write_parquet(profile.feature_profile(read_feature_table(spark, root)), f"{path}/profile")
+    wide = read_parquet(spark, f"{path}/profile")
+    write_parquet(wide.select("rows"), f"{path}/row_count")
+    write_parquet(profile.quantile_rows(wide, "target_q"), f"{path}/target_quantiles")
+    write_parquet(profile.summary_rows(wide, list(profile.profile_columns())), f"{path}/summary")
     return read_parquet(spark, f"{path}/summary")
 
 

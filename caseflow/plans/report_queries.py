@@ -172,3 +172,36 @@ ROW_COUNTS_SQL = WITH_TYPED + (
     "UNION ALL SELECT 'validation', count(*) FROM feature_rows WHERE TRY_CAST(trunc(features[8]) AS INTEGER) = 2022 "
     "UNION ALL SELECT 'test', count(*) FROM feature_rows WHERE TRY_CAST(trunc(features[8]) AS INTEGER) >= 2023"
 )
+
+
+def export_time(cases: DataFrame):
+    """The store's export time: the latest load time of any stored row."""
+    return cases.agg(F.max("data_loaded_at")).first()[0]
+
+
+def open_case_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Open cases per neighborhood and age bucket as of the store's export time."""
+    cases = typed_cases(spark, root)
+    as_of = export_time(cases)
+    return reports.open_case_backlog(cases, F.lit(as_of).cast("timestamp_ntz"))
+
+
+OPEN_CASE_BACKLOG_SQL = WITH_TYPED + (
+    ", aged AS (SELECT neighborhood, case_id, "
+    "date_diff('day', opened::DATE, (SELECT max(data_loaded_at) FROM typed)::DATE) AS age "
+    "FROM typed WHERE closed IS NULL AND opened IS NOT NULL) "
+    "SELECT neighborhood, CASE WHEN age < 0 THEN 'opened after export' WHEN age <= 7 THEN '0-7' "
+    "WHEN age <= 30 THEN '8-30' WHEN age <= 90 THEN '31-90' WHEN age <= 365 THEN '91-365' "
+    "ELSE 'over 365' END AS age_bucket, count(case_id) AS open_cases FROM aged GROUP BY 1, 2"
+)
+
+
+def agency_resolution_trend(spark: SparkSession, root: str) -> DataFrame:
+    return reports.agency_resolution_trend(typed_cases(spark, root))
+
+
+AGENCY_RESOLUTION_TREND_SQL = WITH_TYPED + (
+    f"SELECT responsible_agency, CAST(year(opened) AS INTEGER) AS year, CAST(month(opened) AS INTEGER) AS month, "
+    f"{half_up_ratio_sql(f'sum({_DAYS})', f'count({_DAYS})')} AS avg_days_to_close, count(case_id) AS total_cases "
+    "FROM typed WHERE opened IS NOT NULL AND closed IS NOT NULL GROUP BY 1, 2, 3"
+)

@@ -45,6 +45,8 @@ CASES = [
     (rq.slowest_neighborhoods_top10, rq.SLOWEST_NEIGHBORHOODS_TOP10_SQL),
     (rq.sql_case_view, rq.RESOLUTION_BY_NEIGHBORHOOD_SQL),
     (rq.row_counts, rq.ROW_COUNTS_SQL),
+    (rq.open_case_backlog, rq.OPEN_CASE_BACKLOG_SQL),
+    (rq.agency_resolution_trend, rq.AGENCY_RESOLUTION_TREND_SQL),
     (dq.scan_change_feed, dq.SCAN_CHANGE_FEED_SQL),
     (dq.changed_since, dq.CHANGED_SINCE_SQL),
     (dq.feed_rejects, dq.FEED_REJECTS_SQL),
