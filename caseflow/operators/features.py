@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.timefmt import calendar_parts
 from caseflow.operators.cleaning import fill_defaults, resolved_only
-from caseflow.schema import CATEGORICAL_FEATURES, CODE_SUFFIX, FEATURE_SLOTS, NUMERIC_FEATURES
+from caseflow.schema import CATEGORICAL_FEATURES, CODE_SUFFIX, FEATURE_SLOTS
 
 # Code tables with at most this many labels are broadcast to the join; larger
 # ones are joined with a shuffle.
@@ -85,7 +85,8 @@ def feature_array(slots: Sequence[str] = tuple(FEATURE_SLOTS)) -> Column:
 
 def assemble_features(df: DataFrame, codes: DataFrame | None = None) -> DataFrame:
     """case_id and the 14-slot features of typed cases, without filtering or
-    filling; codes are fitted on ``df`` unless given."""
+    filling; codes are fitted on ``df`` unless given (pass a stored code table
+    so the six joins share one fit)."""
     codes = codes if codes is not None else fit_codes(df)
     coded = apply_codes(with_calendar_parts(df), codes)
     return coded.select("case_id", feature_array().alias("features"))
@@ -102,7 +103,8 @@ def feature_table(cases: DataFrame, codes: DataFrame | None = None) -> DataFrame
     """The feature table of typed cases: case_id, features and resolution_hours.
 
     Keeps cases whose duration is above 0, fills defaults, fits the category
-    codes on the kept rows (unless ``codes`` is given) and packs the slots.
+    codes on the kept rows (unless ``codes`` is given; pass a stored code table
+    so the six joins share one fit) and packs the slots.
     """
     rows = prepare_feature_rows(cases)
     codes = codes if codes is not None else fit_codes(rows)
@@ -118,5 +120,3 @@ def expand_features(features: DataFrame, slots: Sequence[str] = tuple(FEATURE_SL
         cols.append((v.try_cast("int") if name == "year" else v).alias(name))
     return features.select("case_id", *cols, "resolution_hours")
 
-
-NUMERIC_SLOTS = NUMERIC_FEATURES

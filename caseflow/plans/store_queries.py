@@ -17,6 +17,7 @@ from caseflow.operators.ordering import with_positions
 from caseflow.operators.reports import neighborhood_counts as _neighborhood_counts
 from caseflow.plans.sql_fragments import WITH_TYPED, parse_time_sql
 from caseflow.schema import CASE_COLUMNS, CATEGORICAL_FEATURES, CODE_SUFFIX, MAP_COLUMNS
+from caseflow.sources.storage import new_run_folder, read_parquet, write_parquet
 from caseflow.sources.tables import read_case_documents
 
 MAP_DAY = "2025-02-10"
@@ -268,10 +269,22 @@ def _filled(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.fill_defaults(typed_cases(spark, root))
 
 
+def written_codes(rows: DataFrame, job: str) -> DataFrame:
+    """Fit the code table on ``rows``, write it to a run folder and read it back.
+
+    The table is small (one row per label); reading it back means the six
+    code joins broadcast a stored table instead of refitting it six times.
+    """
+    spark = rows.sparkSession
+    path = f"{new_run_folder(spark, job)}/codes"
+    write_parquet(features.fit_codes(rows), path)
+    return read_parquet(spark, path)
+
+
 def index_categories(spark: SparkSession, root: str) -> DataFrame:
     """Six category codes per stored row, fitted on all filled store rows."""
     rows = _filled(spark, root)
-    coded = features.apply_codes(rows, features.fit_codes(rows))
+    coded = features.apply_codes(rows, written_codes(rows, "index_categories"))
     return coded.select("case_id", *[c + CODE_SUFFIX for c in CATEGORICAL_FEATURES])
 
 
@@ -302,4 +315,5 @@ CATEGORY_CODE_MAP_SQL = (
 
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
     """The 14-slot array of every stored row, unfilled, codes fitted on them."""
-    return features.assemble_features(typed_cases(spark, root))
+    cases = typed_cases(spark, root)
+    return features.assemble_features(cases, written_codes(cases, "assemble_features"))
