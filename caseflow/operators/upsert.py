@@ -77,9 +77,28 @@ def folded_rows(folded: DataFrame, side: str = "after") -> DataFrame:
     return folded.filter(F.col(side).isNotNull()).select(*_row_from(side))
 
 
-def upsert_cases(store: DataFrame, changes: DataFrame) -> DataFrame:
+def upsert_cases(
+    store: DataFrame,
+    changes: DataFrame,
+    store_unique: bool = False,
+    bound: int | None = None,
+    limit: int = keysets.BROADCAST_KEYS,
+) -> DataFrame:
     """The store after upserting ``changes``: whole rows replaced or inserted,
-    nothing merged field by field and nothing deleted."""
+    nothing merged field by field and nothing deleted.
+
+    With ``store_unique`` (the store already holds one row per key, as every
+    store this library writes does) and few enough changed keys (``bound`` or
+    a count, at most ``limit``), only the changed keys are folded and every
+    other stored row is kept where it lies: the store is not shuffled.
+    """
+    if store_unique:
+        touched = changes.select("case_id").distinct()
+        fits = bound <= limit if bound is not None else keysets.small_enough(touched, limit)
+        if fits:
+            keyed = F.broadcast(touched)
+            changed = folded_rows(fold(store.join(keyed, "case_id", "left_semi"), changes))
+            return store.join(keyed, "case_id", "left_anti").select(*CASE_COLUMNS).unionByName(changed)
     return folded_rows(fold(store, changes))
 
 

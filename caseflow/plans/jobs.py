@@ -103,6 +103,7 @@ def ingest_batch(
     out: str,
     as_of: str,
     lookback_days: int = LOOKBACK_DAYS,
+    store_unique: bool = False,
 ) -> tuple[str, DataFrame]:
     """Apply one batch of landed lines to a typed store.
 
@@ -110,12 +111,17 @@ def ingest_batch(
     than the cutoff are dropped; the rest are folded into the store, which is
     written to ``out/store``; the counts go to ``out/audit``. Returns the new
     store's folder and the audit read back.
+
+    A store exported with repeated documents is reduced in the same
+    aggregation. Pass ``store_unique`` when the store is an earlier output of
+    this job (one row per key): then only the batch's keys are folded and the
+    store is never shuffled.
     """
     classified = stage_classified(lines, f"{out}/classified")
     write_parquet(feed.rejected_lines(classified), f"{out}/rejects")
     received, rejected = line_counts(classified)
     recent = feed.changed_since(feed.valid_changes(classified), as_of, lookback_days)
-    write_parquet(upsert.upsert_cases(store, recent), f"{out}/store")
+    write_parquet(upsert.upsert_cases(store, recent, store_unique, bound=received), f"{out}/store")
     # The counts need only the keys the batch touches.
     folded = upsert.touched_fold(store, recent, bound=received)
     write_parquet(upsert.upsert_audit(folded, received, rejected), f"{out}/audit")

@@ -50,3 +50,13 @@ def test_positions_match_row_number_with_ties(spark):
     want = df.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("position"), "a", "b")
     assert _rows(got) == _rows(want)
     assert got.count() == 3000
+
+
+def test_upsert_on_unique_store_touches_only_changed_keys(spark, sf0001):
+    store = upsert.dedupe_store(typed_cases(spark, sf0001))
+    changes = dq.valid_changes(spark, sf0001)
+    whole = upsert.upsert_cases(store, changes)
+    touched = upsert.upsert_cases(store, changes, store_unique=True)
+    assert _rows(whole) == _rows(touched)
+    plan = touched._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
