@@ -14,6 +14,7 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseflow.functions.timefmt import day_range
 from caseflow.operators import cleaning, feed, features, model, points, profile, reports, upsert
 from caseflow.plans.feed_queries import (
     AS_OF,
@@ -92,8 +93,10 @@ def labelled_splits_from(feature_table: DataFrame) -> DataFrame:
 
 
 def landed_on(lines: DataFrame, day: str) -> DataFrame:
-    """Lines whose landing time falls on ``day``."""
-    return lines.filter(F.to_date("landed_at") == F.lit(day).cast("date"))
+    """Lines whose landing time falls on ``day``: a half-open time range, so
+    the filter reaches the Parquet scan and other days' row groups are skipped."""
+    start, end = day_range(day)
+    return lines.filter((F.col("landed_at") >= start) & (F.col("landed_at") < end))
 
 
 def ingest_batch(

@@ -77,3 +77,10 @@ def test_day_filter_reaches_parquet_scan(spark, sf001, tmp_path):
 
     plan = _plan(cases_on_day(snap, "2025-02-10"))
     assert "PushedFilters: [IsNotNull(opened), GreaterThanOrEqual(opened" in plan
+
+
+def test_landing_day_filter_reaches_parquet_scan(spark, sf001):
+    from caseflow.sources.tables import read_feed_lines
+
+    plan = _plan(jobs.landed_on(read_feed_lines(spark, sf001), "2027-01-06"))
+    assert "PushedFilters: [IsNotNull(landed_at), GreaterThanOrEqual(landed_at" in plan
