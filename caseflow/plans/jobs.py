@@ -152,12 +152,21 @@ DAILY_INGEST_SQL = WITH_TYPED + winner_sql(
 
 REPORT_NAMES = ("resolution_by_category", "volume_by_neighborhood", "monthly_seasonality", "resolution_by_neighborhood")
 
+# The columns the four reports read.
+REPORT_COLUMNS = ["case_id", "opened", "closed", "category", "neighborhood", "latitude", "longitude"]
+
 
 def write_reports(cases: DataFrame, out: str) -> None:
-    """The four reports over cases that have a neighborhood, each to its folder."""
-    with_place = cleaning.require_present(cases, ["neighborhood"])
+    """The four reports over cases that have a neighborhood, each to its folder.
+
+    The narrow report input is written once, so the times are parsed and the
+    neighborhood filter applied in one pass, and each report scans only that.
+    """
+    with_place = cleaning.require_present(cases, ["neighborhood"]).select(*REPORT_COLUMNS)
+    write_parquet(with_place, f"{out}/report_input")
+    staged = read_parquet(cases.sparkSession, f"{out}/report_input")
     for name in REPORT_NAMES:
-        write_parquet(getattr(reports, name)(with_place), f"{out}/{name}")
+        write_parquet(getattr(reports, name)(staged), f"{out}/{name}")
 
 
 def daily_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

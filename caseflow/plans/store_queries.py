@@ -313,6 +313,29 @@ CATEGORY_CODE_MAP_SQL = (
 )
 
 
+def _code_of(col: str, alias: str) -> str:
+    return (
+        f"coalesce({alias}.code, (SELECT CAST(count(*) AS DOUBLE) FROM codes WHERE \"column\" = '{col}')) "
+        f"AS {col}{CODE_SUFFIX}"
+    )
+
+
+INDEX_CATEGORIES_SQL = (
+    WITH_TYPED
+    + ", filled AS (SELECT case_id, responsible_agency, category, request_type, "
+    "coalesce(neighborhood, 'Unknown') AS neighborhood, coalesce(police_district, 'Unknown') AS police_district, "
+    "coalesce(source, 'Unknown') AS source FROM typed), "
+    f"codes AS ({code_map_sql('filled')}) "
+    "SELECT f.case_id, "
+    + ", ".join(_code_of(c, f"c{i}") for i, c in enumerate(CATEGORICAL_FEATURES))
+    + " FROM filled f "
+    + " ".join(
+        f"LEFT JOIN codes c{i} ON c{i}.\"column\" = '{c}' AND c{i}.label = f.{c}"
+        for i, c in enumerate(CATEGORICAL_FEATURES)
+    )
+)
+
+
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
     """The 14-slot array of every stored row, unfilled, codes fitted on them."""
     cases = typed_cases(spark, root)
