@@ -6,6 +6,8 @@ import json
 import math
 from collections import defaultdict
 
+import pytest
+from conftest import data_root
 from pyspark.sql import functions as F
 
 from caseflow.operators import feed, upsert
@@ -98,14 +100,16 @@ def _rows(df):
     return out
 
 
-def test_stream_matches_python_replay(spark, sf0001):
-    store, audit = _python_replay(spark, sf0001)
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stream_matches_python_replay(spark, folder):
+    root = f"{data_root()}/{folder}"
+    store, audit = _python_replay(spark, root)
     got_audit = {
         r["landed_day"]: (r["received"], r["rejected"], r["matched"], r["modified"], r["inserted"])
-        for r in refresh.stream_audit_per_batch(spark, sf0001).collect()
+        for r in refresh.stream_audit_per_batch(spark, root).collect()
     }
     assert got_audit == audit
-    got_store = _rows(refresh.incremental_refresh(spark, sf0001))
+    got_store = _rows(refresh.incremental_refresh(spark, root))
     assert set(got_store) == set(store)
     for k, (_, row) in store.items():
         assert _same(got_store[k], row), k
