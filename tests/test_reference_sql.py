@@ -77,3 +77,24 @@ CASES = [
 def test_query_equals_reference_sql(spark, folder, query, sql):
     root = f"{data_root()}/{folder}"
     assert_same_rows(query(spark, root), root, sql)
+
+
+TIME_SENSITIVE = [
+    (sq.parse_timestamps, sq.PARSE_TIMESTAMPS_SQL),
+    (sq.resolution_hours, sq.RESOLUTION_HOURS_SQL),
+    (sq.cases_on_day, sq.CASES_ON_DAY_SQL),
+    (sq.map_points, sq.MAP_POINTS_SQL),
+    (dq.changed_since, dq.CHANGED_SINCE_SQL),
+    (jobs.daily_ingest, jobs.DAILY_INGEST_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", TIME_SENSITIVE, ids=[f.__name__ for f, _ in TIME_SENSITIVE])
+def test_results_do_not_depend_on_session_time_zone(spark, query, sql):
+    root = f"{data_root()}/sf0.01"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same_rows(query(spark, root), root, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
