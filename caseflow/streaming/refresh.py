@@ -19,6 +19,7 @@ state is the store itself.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,7 +77,13 @@ def apply_micro_batch(spark: SparkSession, lines: DataFrame, batch_id: int, out:
 
 
 def start_store(spark: SparkSession, store: DataFrame, out: str) -> None:
-    """Write the reduced starting store as batch -1."""
+    """Write the reduced starting store as batch -1, unless a restarted run
+    finds it completely written (Spark leaves ``_SUCCESS`` only then)."""
+    try:
+        spark.read.text(f"{store_path(out, INITIAL_BATCH)}/_SUCCESS").collect()
+        return
+    except AnalysisException:
+        pass
     write_parquet(upsert.dedupe_store(store), store_path(out, INITIAL_BATCH))
 
 
