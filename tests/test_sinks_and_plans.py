@@ -84,3 +84,25 @@ def test_landing_day_filter_reaches_parquet_scan(spark, sf001):
 
     plan = _plan(jobs.landed_on(read_feed_lines(spark, sf001), "2027-01-06"))
     assert "PushedFilters: [IsNotNull(landed_at), GreaterThanOrEqual(landed_at" in plan
+
+
+def test_store_scan_same_with_inferred_schema(spark, sf001):
+    from caseflow.sources.tables import read_case_documents
+
+    explicit = read_case_documents(spark, sf001)
+    inferred = read_case_documents(spark, sf001, infer=True)
+    assert [f.name for f in explicit.schema.fields] == [f.name for f in inferred.schema.fields]
+    assert sorted(map(repr, explicit.collect())) == sorted(map(repr, inferred.collect()))
+
+
+def test_documents_read_back_with_inferred_schema(spark, sf0001, tmp_path):
+    from caseflow.schema import FEATURE_TABLE_SCHEMA
+    from caseflow.sources.storage import read_documents, write_documents
+    from caseflow.sources.tables import read_feature_table
+
+    path = str(tmp_path / "docs")
+    table = read_feature_table(spark, sf0001)
+    write_documents(table, path)
+    inferred = read_documents(spark, path, None).select("case_id", "features", "resolution_hours")
+    typed = read_documents(spark, path, FEATURE_TABLE_SCHEMA)
+    assert sorted(map(repr, inferred.collect())) == sorted(map(repr, typed.collect()))
