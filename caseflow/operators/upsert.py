@@ -153,10 +153,15 @@ def fold_in_batches(store: DataFrame, changes: DataFrame, batch_col: str) -> Dat
     and batch (partial aggregation), so the per-key window spans at most the
     number of batches plus one rows, however many records a key has.
     """
+    # Records are reduced per key and batch first (map-side partial
+    # aggregation), then the reduced rows are clustered by case_id alone, the
+    # partitioning the stored side already has: the per-key window then needs
+    # no shuffle of the store.
     per_batch = (
         change_candidates(changes, batch_col)
         .groupBy("case_id", batch_col)
         .agg(F.max("cand").alias("cand"), F.count(F.lit(1)).alias("records"))
+        .repartition("case_id")
     )
     batch_type = per_batch.schema[batch_col].dataType
     stored = (
