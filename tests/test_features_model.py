@@ -147,3 +147,30 @@ def test_regression_metrics_against_direct_formulas(spark):
 def test_predict_open_cases_in_range(spark, sf0001):
     rows = jobs.predict_open_cases(spark, sf0001).collect()
     assert rows and all(0 <= r["predicted_hours"] <= 8760 for r in rows)
+
+
+def test_clipped_log_label_matches_python(spark, odd):
+    rows = fq.clipped_log_label(spark, odd).collect()
+    assert len(rows) == fq.feature_rows(spark, odd).count()
+    for r in rows:
+        h = r["resolution_hours"]
+        if h is None or h <= -1:
+            assert r["label"] is None
+        else:
+            assert r["label"] == pytest.approx(math.log1p(min(h, 8760.0)), rel=1e-12, abs=1e-15)
+
+
+def test_baseline_metrics_against_python(spark, sf001):
+    labelled = [r.asDict() for r in fq.labelled_splits(spark, sf001).collect()]
+    labelled = [r for r in labelled if r["label"] is not None and r["split"] is not None]
+    train = [r["label"] for r in labelled if r["split"] == "train"]
+    m = sum(train) / len(train)
+    got = {r["split"]: r for r in fq.baseline_metrics(spark, sf001).collect()}
+    for split in {r["split"] for r in labelled}:
+        ys = [r["label"] for r in labelled if r["split"] == split]
+        mean = sum(ys) / len(ys)
+        sse = sum((y - m) ** 2 for y in ys)
+        sst = sum((y - mean) ** 2 for y in ys)
+        assert got[split]["rmse"] == pytest.approx(math.sqrt(sse / len(ys)), rel=1e-9)
+        assert got[split]["mae"] == pytest.approx(sum(abs(y - m) for y in ys) / len(ys), rel=1e-9)
+        assert got[split]["r2"] == pytest.approx(1 - sse / sst, rel=1e-9)
