@@ -208,18 +208,21 @@ def fold_batches(
     batch_col: str,
     store_unique: bool = False,
     limit: int = keysets.BROADCAST_KEYS,
+    bound: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Fold ``changes`` batch by batch into ``store``: (running, new store).
 
     ``running`` is the ``fold_in_batches`` result for the keys involved. When
     the store already holds one row per key and the changed keys number at most
-    ``limit`` (counted first), only the changed keys' stored rows are taken out
+    ``limit`` (``bound`` if known, such as the batch's line count, else a
+    capped count), only the changed keys' stored rows are taken out
     with a broadcast semi join; every other row is kept where it lies with a
     broadcast anti join, so the store itself is never shuffled. Otherwise the
     whole store takes part in one aggregation on case_id.
     """
     touched = changes.select("case_id").distinct()
-    if store_unique and keysets.small_enough(touched, limit):
+    fits = store_unique and (bound <= limit if bound is not None else keysets.small_enough(touched, limit))
+    if fits:
         keyed = F.broadcast(touched)
         running = fold_in_batches(store.join(keyed, "case_id", "left_semi"), changes, batch_col)
         kept = store.join(keyed, "case_id", "left_anti").select(*CASE_COLUMNS)

@@ -51,13 +51,19 @@ def store_path(out: str, batch_id: int) -> str:
 
 def apply_micro_batch(spark: SparkSession, lines: DataFrame, batch_id: int, out: str) -> None:
     """Apply one micro-batch of landed lines to the store of the previous batch."""
-    staged = stage_classified(lines, f"{out}/classified/batch_id={batch_id}")
+    staged_path = f"{out}/classified/batch_id={batch_id}"
+    staged = stage_classified(lines, staged_path)
+    # The batch has no more changed keys than lines; the count comes from the
+    # staged files' footers.
+    lines_in_batch = spark.read.parquet(staged_path).count()
     classified = staged.withColumn(DAY, F.to_date("landed_at"))
     write_parquet(feed.rejected_lines(classified), f"{out}/rejects/batch_id={batch_id}")
     previous = read_parquet(spark, store_path(out, batch_id - 1), CASE_SCHEMA)
     # Every store folder holds one row per key (the first is deduplicated), so
     # only the keys this batch touches are folded.
-    running, new_store = upsert.fold_batches(previous, feed.valid_changes(classified), DAY, store_unique=True)
+    running, new_store = upsert.fold_batches(
+        previous, feed.valid_changes(classified), DAY, store_unique=True, bound=lines_in_batch
+    )
     running = running.persist()
     write_parquet(new_store, store_path(out, batch_id))
     lines_per_day = classified.groupBy(DAY).agg(
@@ -74,6 +80,12 @@ def apply_micro_batch(spark: SparkSession, lines: DataFrame, batch_id: int, out:
     )
     write_parquet(audit, f"{out}/audit/batch_id={batch_id}")
     running.unpersist()
+    mark_applied(spark, out, batch_id)
+
+
+def mark_applied(spark: SparkSession, out: str, batch_id: int) -> None:
+    """Record that ``batch_id``'s store is complete: one tiny row per batch."""
+    write_parquet(spark.range(1).select(F.lit(batch_id).cast("long").alias("applied")), f"{out}/batches/batch_id={batch_id}")
 
 
 def start_store(spark: SparkSession, store: DataFrame, out: str) -> None:
@@ -81,10 +93,9 @@ def start_store(spark: SparkSession, store: DataFrame, out: str) -> None:
     finds it completely written (Spark leaves ``_SUCCESS`` only then)."""
     try:
         spark.read.text(f"{store_path(out, INITIAL_BATCH)}/_SUCCESS").collect()
-        return
     except AnalysisException:
-        pass
-    write_parquet(upsert.dedupe_store(store), store_path(out, INITIAL_BATCH))
+        write_parquet(upsert.dedupe_store(store), store_path(out, INITIAL_BATCH))
+    mark_applied(spark, out, INITIAL_BATCH)
 
 
 def run_refresh(spark: SparkSession, landing: str, out: str, pattern: str = "*") -> list[int]:
@@ -111,10 +122,10 @@ def run_refresh(spark: SparkSession, landing: str, out: str, pattern: str = "*")
 
 
 def latest_store(spark: SparkSession, out: str) -> DataFrame:
-    """The store written by the last applied batch."""
-    batches = spark.read.parquet(f"{out}/store").select("batch_id").distinct().collect()
-    last = max(int(r["batch_id"]) for r in batches)
-    return read_parquet(spark, store_path(out, last), CASE_SCHEMA)
+    """The store written by the last applied batch, found from the batch
+    markers (one tiny row each), not by scanning store versions."""
+    last = spark.read.parquet(f"{out}/batches").agg(F.max("applied")).first()[0]
+    return read_parquet(spark, store_path(out, int(last)), CASE_SCHEMA)
 
 
 def _refresh_from_tables(spark: SparkSession, root: str, out: str | None) -> str:
