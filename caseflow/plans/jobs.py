@@ -52,10 +52,17 @@ def _out(spark: SparkSession, out: str | None, job: str) -> str:
 # ---------------------------------------------------------------- sinks
 
 
+def store_layout(cases: DataFrame) -> DataFrame:
+    """Rows sorted by open time inside each partition (a local sort, no
+    shuffle), so each Parquet row group covers a narrow time range and day
+    filters on the written table skip most row groups."""
+    return cases.sortWithinPartitions("opened")
+
+
 def typed_case_snapshot(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Parse the exported store into the typed case table and write it."""
     path = _out(spark, out, "typed_case_snapshot")
-    write_parquet(typed_cases(spark, root), path)
+    write_parquet(store_layout(typed_cases(spark, root)), path)
     return read_parquet(spark, path, CASE_SCHEMA)
 
 
@@ -124,7 +131,8 @@ def ingest_batch(
     write_parquet(feed.rejected_lines(classified), f"{out}/rejects")
     received, rejected = line_counts(classified)
     recent = feed.changed_since(feed.valid_changes(classified), as_of, lookback_days)
-    write_parquet(upsert.upsert_cases(store, recent, store_unique, bound=received), f"{out}/store")
+    new_store = upsert.upsert_cases(store, recent, store_unique, bound=received)
+    write_parquet(store_layout(new_store), f"{out}/store")
     # The counts need only the keys the batch touches.
     folded = upsert.touched_fold(store, recent, bound=received)
     write_parquet(upsert.upsert_audit(folded, received, rejected), f"{out}/audit")
