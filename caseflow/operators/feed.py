@@ -198,3 +198,19 @@ def latest_change_per_case(changes: DataFrame) -> DataFrame:
         F.col("w.status").alias("status"),
         "records",
     )
+
+
+def feed_lag(changes: DataFrame, lookback_days: int = 2) -> DataFrame:
+    """Per landing day: valid lines, the smallest and largest lag (whole
+    seconds from updated to landed_at, in hours) and the lines a daily ingest
+    with ``lookback_days`` would drop (updated before midnight of the landing
+    day minus the lookback). One grouped aggregation with partial counts."""
+    day = F.to_date("landed_at")
+    lag = F.timestamp_diff("SECOND", F.col("updated"), F.col("landed_at")).cast("double") / F.lit(3600.0)
+    cutoff = F.date_sub(day, lookback_days).cast("timestamp_ntz")
+    return changes.groupBy(day.alias("landed_day")).agg(
+        F.count(F.lit(1)).alias("valid_lines"),
+        F.min(lag).alias("min_lag_hours"),
+        F.max(lag).alias("max_lag_hours"),
+        F.count_if(F.col("updated") < cutoff).alias("outside_lookback"),
+    )

@@ -236,3 +236,18 @@ UPSERT_AUDIT_SQL = (
     "count(*) FILTER (WHERE s.case_id IS NULL) AS inserted "
     "FROM keys k LEFT JOIN stored s ON s.case_id = k.case_id JOIN after a ON a.case_id = k.case_id"
 )
+
+
+def feed_lag(spark: SparkSession, root: str, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """How late valid feed lines land, per landing day, and how many a daily
+    ingest with the lookback would drop."""
+    return feed.feed_lag(valid_changes(spark, root), lookback_days)
+
+
+FEED_LAG_SQL = (
+    "SELECT CAST(landed_at AS DATE) AS landed_day, count(*) AS valid_lines, "
+    "min(CAST(date_sub('second', updated, landed_at) AS DOUBLE) / 3600.0) AS min_lag_hours, "
+    "max(CAST(date_sub('second', updated, landed_at) AS DOUBLE) / 3600.0) AS max_lag_hours, "
+    "count(*) FILTER (WHERE updated < CAST(CAST(landed_at AS DATE) - INTERVAL 2 DAY AS TIMESTAMP)) AS outside_lookback "
+    f"FROM ({VALID_FEED_SQL}) GROUP BY 1"
+)

@@ -56,6 +56,7 @@ CASES = [
     (dq.dedupe_store, dq.DEDUPE_STORE_SQL),
     (dq.upsert_cases, dq.UPSERT_CASES_SQL),
     (dq.upsert_audit, dq.UPSERT_AUDIT_SQL),
+    (dq.feed_lag, dq.FEED_LAG_SQL),
     (fq.scan_feature_table, fq.SCAN_FEATURE_TABLE_SQL),
     (fq.expand_features, fq.EXPAND_FEATURES_SQL),
     (fq.temporal_split, fq.TEMPORAL_SPLIT_SQL),
