@@ -91,8 +91,11 @@ def resolution_by_neighborhood(cases: DataFrame) -> DataFrame:
     )
 
 
-def neighborhood_counts(documents: DataFrame) -> DataFrame:
-    """Stored documents per neighborhood, null as one group; largest first."""
+def neighborhood_counts(documents: DataFrame, drop_missing: bool = False) -> DataFrame:
+    """Stored documents per neighborhood, null as one group (or left out with
+    ``drop_missing``); largest first."""
+    if drop_missing:
+        documents = documents.filter(F.col("neighborhood").isNotNull())
     return (
         documents.groupBy("neighborhood")
         .agg(F.count(F.lit(1)).alias("count"))

@@ -134,3 +134,12 @@ def test_unit_hash_is_stable_and_uniform(spark):
     assert all(0.0 <= u < 1.0 for u in a)
     assert sum(a) / len(a) == pytest.approx(0.5, abs=0.02)
     assert sorted(a) == sorted(b)
+
+
+def test_neighborhood_counts_can_leave_out_missing(spark):
+    from caseflow.operators.reports import neighborhood_counts
+
+    # Invented documents: two in one neighborhood, one without.
+    df = spark.createDataFrame([("A",), ("A",), (None,)], "neighborhood string")
+    assert {r[0]: r[1] for r in neighborhood_counts(df).collect()} == {"A": 2, None: 1}
+    assert {r[0]: r[1] for r in neighborhood_counts(df, drop_missing=True).collect()} == {"A": 2}
