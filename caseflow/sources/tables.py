@@ -28,8 +28,13 @@ def spread(df: DataFrame) -> DataFrame:
     A round-robin repartition spreads the rows once. A large table already has
     more partitions than cores and is returned unchanged, with no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
 
