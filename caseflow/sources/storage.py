@@ -24,15 +24,18 @@ def shared_root(spark: SparkSession) -> str:
     folder (as tests need); a cluster session must name one.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Sessions without a local context (Spark Connect) must name the folder.
+        context = None
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"set {CHECKPOINT_CONF} to a folder every executor can reach"
-            )
+        if context is None or not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="caseflow-")
         spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+    if context is not None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
