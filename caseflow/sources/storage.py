@@ -29,11 +29,18 @@ def shared_root(spark: SparkSession) -> str:
     except Exception:
         # Sessions without a local context (Spark Connect) must name the folder.
         context = None
+    if not root and context is not None and context.getCheckpointDir():
+        return context.getCheckpointDir().rstrip("/")
     if not root:
         if context is None or not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="caseflow-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        try:
+            spark.conf.set(CHECKPOINT_CONF, root)
+        except Exception:
+            # Some sessions refuse core settings at run time; the context's
+            # checkpoint folder set below is then the record of it.
+            pass
     if context is not None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
