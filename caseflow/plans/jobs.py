@@ -24,11 +24,10 @@ from caseflow.plans.feed_queries import (
     stage_classified,
     winner_sql,
 )
+from caseflow.plans.feature_queries import fitted_forest, labelled_splits, scored_splits
 from caseflow.plans.report_queries import RESOLUTION_BY_CATEGORY_SQL
 from caseflow.plans.sql_fragments import TYPED_CASES_SELECT, WITH_TYPED
-from caseflow.plans.store_queries import MAP_POINTS_SQL, code_map_sql
-from caseflow.plans.feature_queries import fitted_forest, labelled_splits, scored_splits
-from caseflow.plans.store_queries import MAP_DAY, typed_cases
+from caseflow.plans.store_queries import MAP_DAY, MAP_POINTS_SQL, code_map_sql, typed_cases
 from caseflow.schema import CASE_COLUMNS, CASE_SCHEMA, FEATURE_TABLE_SCHEMA
 from caseflow.sources.storage import (
     new_run_folder,
