@@ -24,28 +24,49 @@ PAYLOAD = [c for c in CASE_COLUMNS if c != "case_id"]
 STORED = 0
 CHANGE = 1
 
+# Where a stored row came from, kept beside the 25 columns in stores the fold
+# writes: 1 with the change's body when a change record won, else 0 and null.
+# A later fold then ranks the row exactly as the record it came from, so the
+# result does not depend on how the changes were split into batches.
+PROVENANCE = ["from_change", "change_body"]
 
-def _candidate(src: int, body: Column) -> Column:
+
+def _candidate(src: Column, body: Column) -> Column:
     return F.struct(
         F.col("updated").alias("_updated"),
-        F.lit(src).alias("_src"),
+        src.cast("int").alias("_src"),
         body.cast("string").alias("_body"),
         *[F.col(c) for c in PAYLOAD],
     )
 
 
+def with_provenance(store: DataFrame) -> DataFrame:
+    """The store with provenance columns; rows without them are plain stored rows."""
+    if all(c in store.columns for c in PROVENANCE):
+        return store.select(*CASE_COLUMNS, *PROVENANCE)
+    return store.select(
+        *CASE_COLUMNS,
+        F.lit(STORED).cast("int").alias("from_change"),
+        F.lit(None).cast("string").alias("change_body"),
+    )
+
+
 def stored_candidates(store: DataFrame) -> DataFrame:
-    """Typed store rows as (case_id, candidate)."""
-    return store.select("case_id", _candidate(STORED, F.lit(None)).alias("cand"))
+    """Typed store rows as (case_id, candidate), ranked by their provenance."""
+    marked = with_provenance(store)
+    return marked.select("case_id", _candidate(F.col("from_change"), F.col("change_body")).alias("cand"))
 
 
 def change_candidates(changes: DataFrame, *extra: str) -> DataFrame:
     """Valid conformed change records as (case_id, candidate, extra columns...)."""
-    return changes.select("case_id", _candidate(CHANGE, F.col("body")).alias("cand"), *extra)
+    return changes.select("case_id", _candidate(F.lit(CHANGE), F.col("body")).alias("cand"), *extra)
 
 
-def _row_from(cand: str) -> list[Column]:
-    return [F.col("case_id")] + [F.col(f"{cand}.{c}").alias(c) for c in PAYLOAD]
+def _row_from(cand: str, keep_provenance: bool = False) -> list[Column]:
+    cols = [F.col("case_id")] + [F.col(f"{cand}.{c}").alias(c) for c in PAYLOAD]
+    if keep_provenance:
+        cols += [F.col(f"{cand}._src").alias("from_change"), F.col(f"{cand}._body").alias("change_body")]
+    return cols
 
 
 def dedupe_store(store: DataFrame) -> DataFrame:
@@ -63,18 +84,20 @@ def fold(store: DataFrame, changes: DataFrame) -> DataFrame:
     winner, null for a new key), ``after`` (the winner among the stored row and
     the records) and ``records`` (the key's number of records).
     """
-    cands = stored_candidates(store).unionByName(change_candidates(changes))
-    is_stored = F.col("cand._src") == F.lit(STORED)
+    stored = stored_candidates(store).withColumn("is_record", F.lit(False))
+    records = change_candidates(changes).withColumn("is_record", F.lit(True))
+    cands = stored.unionByName(records)
+    is_record = F.col("is_record")
     return cands.groupBy("case_id").agg(
-        F.max(F.when(is_stored, F.col("cand"))).alias("before"),
+        F.max(F.when(~is_record, F.col("cand"))).alias("before"),
         F.max("cand").alias("after"),
-        F.count_if(~is_stored).alias("records"),
+        F.count_if(is_record).alias("records"),
     )
 
 
-def folded_rows(folded: DataFrame, side: str = "after") -> DataFrame:
-    """The 25 typed columns of one side of a fold."""
-    return folded.filter(F.col(side).isNotNull()).select(*_row_from(side))
+def folded_rows(folded: DataFrame, side: str = "after", keep_provenance: bool = False) -> DataFrame:
+    """The 25 typed columns of one side of a fold (plus provenance if asked)."""
+    return folded.filter(F.col(side).isNotNull()).select(*_row_from(side, keep_provenance))
 
 
 def upsert_cases(
@@ -83,6 +106,7 @@ def upsert_cases(
     store_unique: bool = False,
     bound: int | None = None,
     limit: int = keysets.BROADCAST_KEYS,
+    keep_provenance: bool = False,
 ) -> DataFrame:
     """The store after upserting ``changes``: whole rows replaced or inserted,
     nothing merged field by field and nothing deleted.
@@ -91,15 +115,19 @@ def upsert_cases(
     store this library writes does) and few enough changed keys (``bound`` or
     a count, at most ``limit``), only the changed keys are folded and every
     other stored row is kept where it lies: the store is not shuffled.
+    ``keep_provenance`` adds the provenance columns for a store that later
+    folds will read.
     """
+    out_cols = CASE_COLUMNS + (PROVENANCE if keep_provenance else [])
     if store_unique:
         touched = changes.select("case_id").distinct()
         fits = bound <= limit if bound is not None else keysets.small_enough(touched, limit)
         if fits:
             keyed = F.broadcast(touched)
-            changed = folded_rows(fold(store.join(keyed, "case_id", "left_semi"), changes))
-            return store.join(keyed, "case_id", "left_anti").select(*CASE_COLUMNS).unionByName(changed)
-    return folded_rows(fold(store, changes))
+            changed = folded_rows(fold(store.join(keyed, "case_id", "left_semi"), changes), "after", keep_provenance)
+            kept = with_provenance(store.join(keyed, "case_id", "left_anti")).select(*out_cols)
+            return kept.unionByName(changed)
+    return folded_rows(fold(store, changes), "after", keep_provenance)
 
 
 def payload_differs(before: str, after: str) -> Column:
@@ -197,9 +225,9 @@ def batch_audit(running: DataFrame, batch_col: str) -> DataFrame:
     )
 
 
-def final_rows(running: DataFrame) -> DataFrame:
+def final_rows(running: DataFrame, keep_provenance: bool = False) -> DataFrame:
     """Each key's row after the last batch, from a ``fold_in_batches`` result."""
-    return running.filter(F.col("is_last")).select(*_row_from("after"))
+    return running.filter(F.col("is_last")).select(*_row_from("after", keep_provenance))
 
 
 def fold_batches(
@@ -209,6 +237,7 @@ def fold_batches(
     store_unique: bool = False,
     limit: int = keysets.BROADCAST_KEYS,
     bound: int | None = None,
+    keep_provenance: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Fold ``changes`` batch by batch into ``store``: (running, new store).
 
@@ -222,10 +251,11 @@ def fold_batches(
     """
     touched = changes.select("case_id").distinct()
     fits = store_unique and (bound <= limit if bound is not None else keysets.small_enough(touched, limit))
+    out_cols = CASE_COLUMNS + (PROVENANCE if keep_provenance else [])
     if fits:
         keyed = F.broadcast(touched)
         running = fold_in_batches(store.join(keyed, "case_id", "left_semi"), changes, batch_col)
-        kept = store.join(keyed, "case_id", "left_anti").select(*CASE_COLUMNS)
-        return running, kept.unionByName(final_rows(running))
+        kept = with_provenance(store.join(keyed, "case_id", "left_anti")).select(*out_cols)
+        return running, kept.unionByName(final_rows(running, keep_provenance))
     running = fold_in_batches(store, changes, batch_col)
-    return running, final_rows(running)
+    return running, final_rows(running, keep_provenance)

@@ -130,7 +130,7 @@ def ingest_batch(
     write_parquet(feed.rejected_lines(classified), f"{out}/rejects")
     received, rejected = line_counts(classified)
     recent = feed.changed_since(feed.valid_changes(classified), as_of, lookback_days)
-    new_store = upsert.upsert_cases(store, recent, store_unique, bound=received)
+    new_store = upsert.upsert_cases(store, recent, store_unique, bound=received, keep_provenance=True)
     write_parquet(store_layout(new_store), f"{out}/store")
     # The counts need only the keys the batch touches.
     folded = upsert.touched_fold(store, recent, bound=received)

@@ -1,7 +1,8 @@
 """Incremental refresh: fold landed feed lines into the case store as a stream.
 
-The landing folder is read with Structured Streaming (an explicit schema, one
-file per trigger) and each micro-batch is applied with ``foreachBatch``:
+The landing folder is read with Structured Streaming (an explicit schema; by
+default all files landed since the last run per micro-batch) and each
+micro-batch is applied with ``foreachBatch``:
 
 * rejected lines go to ``rejects/batch_id=N`` with their reason;
 * valid lines are folded, landed day by landed day, into the store left by
@@ -22,6 +23,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from caseflow.operators import feed, upsert
 from caseflow.plans.feed_queries import UPSERT_CASES_SQL, stage_classified
@@ -31,18 +33,32 @@ from caseflow.sources.storage import new_run_folder, read_parquet, write_parquet
 from caseflow.sources.tables import FEED_TABLE
 
 DAY = "landed_day"
+
+STORE_WITH_PROVENANCE = T.StructType(
+    CASE_SCHEMA.fields
+    + [T.StructField("from_change", T.IntegerType(), True), T.StructField("change_body", T.StringType(), True)]
+)
 INITIAL_BATCH = -1
 
 
-def landed_lines_stream(spark: SparkSession, landing: str, pattern: str = "*") -> DataFrame:
-    """Landed feed lines as a stream, one file per micro-batch, oldest first."""
-    return (
+def landed_lines_stream(
+    spark: SparkSession, landing: str, pattern: str = "*", files_per_batch: int | None = None
+) -> DataFrame:
+    """Landed feed lines as a stream, oldest files first.
+
+    By default every file landed since the last run forms one micro-batch:
+    each micro-batch rewrites the store once, and the landing days inside it
+    are still applied in order, so catching up a backlog costs one rewrite.
+    ``files_per_batch`` caps the files per micro-batch instead.
+    """
+    reader = (
         spark.readStream.schema(FEED_LINE_SCHEMA)
         .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", 1)
         .option("latestFirst", "false")
-        .parquet(landing)
     )
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def store_path(out: str, batch_id: int) -> str:
@@ -58,11 +74,12 @@ def apply_micro_batch(spark: SparkSession, lines: DataFrame, batch_id: int, out:
     lines_in_batch = spark.read.parquet(staged_path).count()
     classified = staged.withColumn(DAY, F.to_date("landed_at"))
     write_parquet(feed.rejected_lines(classified), f"{out}/rejects/batch_id={batch_id}")
-    previous = read_parquet(spark, store_path(out, batch_id - 1), CASE_SCHEMA)
+    # Stores written here keep the winners' provenance next to the 25 columns.
+    previous = read_parquet(spark, store_path(out, batch_id - 1), STORE_WITH_PROVENANCE)
     # Every store folder holds one row per key (the first is deduplicated), so
     # only the keys this batch touches are folded.
     running, new_store = upsert.fold_batches(
-        previous, feed.valid_changes(classified), DAY, store_unique=True, bound=lines_in_batch
+        previous, feed.valid_changes(classified), DAY, store_unique=True, bound=lines_in_batch, keep_provenance=True
     )
     running = running.persist()
     write_parquet(new_store, store_path(out, batch_id))
@@ -94,11 +111,13 @@ def start_store(spark: SparkSession, store: DataFrame, out: str) -> None:
     try:
         spark.read.text(f"{store_path(out, INITIAL_BATCH)}/_SUCCESS").collect()
     except AnalysisException:
-        write_parquet(upsert.dedupe_store(store), store_path(out, INITIAL_BATCH))
+        write_parquet(upsert.with_provenance(upsert.dedupe_store(store)), store_path(out, INITIAL_BATCH))
     mark_applied(spark, out, INITIAL_BATCH)
 
 
-def run_refresh(spark: SparkSession, landing: str, out: str, pattern: str = "*") -> list[int]:
+def run_refresh(
+    spark: SparkSession, landing: str, out: str, pattern: str = "*", files_per_batch: int | None = None
+) -> list[int]:
     """Fold every line landed so far; returns the batch ids applied in this run.
 
     Restarting with the same ``out`` resumes from its checkpoint: lines already
@@ -111,7 +130,7 @@ def run_refresh(spark: SparkSession, landing: str, out: str, pattern: str = "*")
         applied.append(batch_id)
 
     query = (
-        landed_lines_stream(spark, landing, pattern)
+        landed_lines_stream(spark, landing, pattern, files_per_batch)
         .writeStream.foreachBatch(each)
         .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(availableNow=True)

@@ -166,3 +166,26 @@ def test_fold_prefers_change_on_equal_updated(spark):
     ch_df = ch_df.select(*[F.col(c).cast("timestamp_ntz") if c in ("opened", "closed", "updated", "data_as_of", "data_loaded_at") else F.col(c) for c in CASE_COLUMNS], "body")
     got = {r["case_id"]: r["status"] for r in upsert.upsert_cases(store_df, ch_df).collect()}
     assert got == {1: "Closed", 2: "Open", 3: "Open"}
+
+
+def test_stream_one_day_per_micro_batch(spark, sf0001, tmp_path):
+    landing = str(tmp_path / "landing")
+    lines = spark.read.parquet(f"{sf0001}/feed_records.parquet")
+    days = sorted(r[0] for r in lines.select(F.to_date("landed_at")).distinct().collect())
+    for day in days:
+        lines.filter(F.to_date("landed_at") == F.lit(day)).coalesce(1).write.mode("append").parquet(landing)
+    out = str(tmp_path / "refresh")
+    refresh.start_store(spark, typed_cases(spark, sf0001), out)
+    applied = refresh.run_refresh(spark, landing, out, pattern="*.parquet", files_per_batch=1)
+    assert len(applied) == len(days)
+    got = _rows(refresh.latest_store(spark, out))
+    want = _rows(dq.upsert_cases(spark, sf0001))
+    assert set(got) == set(want)
+    for k in want:
+        assert _same(got[k], want[k]), k
+    _, audit = _python_replay(spark, sf0001)
+    got_audit = {
+        r["landed_day"]: (r["received"], r["rejected"], r["matched"], r["modified"], r["inserted"])
+        for r in spark.read.parquet(f"{out}/audit").collect()
+    }
+    assert got_audit == audit
