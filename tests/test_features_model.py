@@ -174,3 +174,27 @@ def test_baseline_metrics_against_python(spark, sf001):
         assert got[split]["rmse"] == pytest.approx(math.sqrt(sse / len(ys)), rel=1e-9)
         assert got[split]["mae"] == pytest.approx(sum(abs(y - m) for y in ys) / len(ys), rel=1e-9)
         assert got[split]["r2"] == pytest.approx(1 - sse / sst, rel=1e-9)
+
+
+def _exact_quantile(values, p):
+    from fractions import Fraction
+
+    ordered = sorted(values, key=lambda v: (math.isnan(v), v))
+    k = max(1, math.ceil(Fraction(str(p)) * len(ordered)))
+    return ordered[k - 1]
+
+
+@pytest.mark.parametrize("buckets,gather", [(4096, 50_000), (3, 2)])
+def test_exact_quantiles_brute_force_with_odd_values(spark, buckets, gather):
+    # Invented values: repeats, a hot value, infinities, NaN and the largest doubles.
+    values = [1.0, 1.0, 2.5, -3.0, 7.0] * 40 + [5.0] * 300 + [float("inf"), float("-inf"), float("nan")] * 3
+    values += [1.7e308, -1.7e308, 0.0, -0.0]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double")
+    probs = (0.001, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99, 0.999, 1.0)
+    got = profile.exact_quantiles(df, "x", probs, buckets=buckets, gather_limit=gather).collect()
+    for r in got:
+        want = _exact_quantile(values, r["probability"])
+        if math.isnan(want):
+            assert math.isnan(r["hours"])
+        else:
+            assert r["hours"] == want, r["probability"]
