@@ -1,0 +1 @@
+"""Column expressions: time parsing, durations, labels and small helpers."""

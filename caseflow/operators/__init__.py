@@ -1,0 +1 @@
+"""DataFrame -> DataFrame operators for cases, feed lines and features."""

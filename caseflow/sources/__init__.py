@@ -1,0 +1 @@
+"""Table readers and writers, and the shared output folder."""

@@ -1,0 +1 @@
+"""The incremental refresh of the case store from landed feed lines."""
