@@ -139,12 +139,27 @@ def ingest_batch(
 
 
 def daily_ingest(
-    spark: SparkSession, root: str, as_of: str = AS_OF, lookback_days: int = LOOKBACK_DAYS, out: str | None = None
+    spark: SparkSession,
+    root: str,
+    as_of: str = AS_OF,
+    lookback_days: int = LOOKBACK_DAYS,
+    out: str | None = None,
+    store: str | None = None,
 ) -> DataFrame:
-    """Apply the lines landed on ``as_of`` to the reduced store; return the new store."""
+    """Apply the lines landed on ``as_of`` to the store; return the new store.
+
+    The store is the exported one in ``root``, reduced to one row per key, or
+    with ``store`` the folder of an earlier ingest's store: that one already
+    holds one row per key with its provenance, so only the day's keys are
+    folded and it is never shuffled.
+    """
     path = _out(spark, out, "daily_ingest")
     batch = landed_on(read_feed_lines(spark, root), as_of)
-    store_path, _ = ingest_batch(spark, typed_cases(spark, root), batch, path, as_of, lookback_days)
+    if store is None:
+        current, unique = typed_cases(spark, root), False
+    else:
+        current, unique = read_parquet(spark, store), True
+    store_path, _ = ingest_batch(spark, current, batch, path, as_of, lookback_days, store_unique=unique)
     return read_parquet(spark, store_path, CASE_SCHEMA)
 
 

@@ -106,3 +106,23 @@ def test_documents_read_back_with_inferred_schema(spark, sf0001, tmp_path):
     inferred = read_documents(spark, path, None).select("case_id", "features", "resolution_hours")
     typed = read_documents(spark, path, FEATURE_TABLE_SCHEMA)
     assert sorted(map(repr, inferred.collect())) == sorted(map(repr, typed.collect()))
+
+
+def test_ingest_chains_days_through_written_stores(spark, sf001, tmp_path):
+    from caseflow.operators import feed, upsert
+    from caseflow.plans.store_queries import typed_cases
+    from caseflow.sources.tables import read_feed_lines
+
+    first = str(tmp_path / "day1")
+    jobs.daily_ingest(spark, sf001, as_of="2027-01-05", out=first)
+    second = jobs.daily_ingest(spark, sf001, as_of="2027-01-06", out=str(tmp_path / "day2"), store=f"{first}/store")
+    # The same two batches folded in one go from the export.
+    lines = read_feed_lines(spark, sf001)
+    batches = [
+        feed.changed_since(feed.valid_changes(feed.classify_lines(jobs.landed_on(lines, day))), day, 2)
+        for day in ("2027-01-05", "2027-01-06")
+    ]
+    want = upsert.upsert_cases(typed_cases(spark, sf001), batches[0].unionByName(batches[1]))
+    assert sorted(map(repr, second.collect())) == sorted(map(repr, want.collect()))
+    plan = _plan(upsert.upsert_cases(read_parquet(spark, f"{first}/store"), batches[1], store_unique=True))
+    assert "BroadcastHashJoin" in plan
