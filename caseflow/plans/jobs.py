@@ -385,13 +385,23 @@ def predict_open_cases(spark: SparkSession, root: str, out: str | None = None) -
 
 
 def daily_run(
-    spark: SparkSession, root: str, as_of: str = AS_OF, day: str = MAP_DAY, out: str | None = None
+    spark: SparkSession,
+    root: str,
+    as_of: str = AS_OF,
+    day: str = MAP_DAY,
+    out: str | None = None,
+    store: str | None = None,
 ) -> DataFrame:
     """Ingest the day's changes, write reports and map points from the new
-    store, rebuild features from it, then train and evaluate."""
+    store, rebuild features from it, then train and evaluate. ``store`` names
+    an earlier run's store to ingest into (see ``daily_ingest``)."""
     path = _out(spark, out, "daily_run")
     batch = landed_on(read_feed_lines(spark, root), as_of)
-    store_path, _ = ingest_batch(spark, typed_cases(spark, root), batch, f"{path}/ingest", as_of)
+    if store is None:
+        current, unique = typed_cases(spark, root), False
+    else:
+        current, unique = read_parquet(spark, store), True
+    store_path, _ = ingest_batch(spark, current, batch, f"{path}/ingest", as_of, store_unique=unique)
     store = read_parquet(spark, store_path, CASE_SCHEMA)
     write_reports(store, f"{path}/reports")
     write_day_map(store, day, f"{path}/map")

@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", default=None, help="output folder for this run")
     parser.add_argument("--as-of", default=None, help="ingest day, yyyy-MM-dd")
     parser.add_argument("--day", default=None, help="map day, yyyy-MM-dd")
-    parser.add_argument("--store", default=None, help="daily_ingest: folder of an earlier ingest's store")
+    parser.add_argument("--store", default=None, help="daily_ingest, daily_run: folder of an earlier run's store")
     args = parser.parse_args(argv)
 
     spark = build_session(f"caseflow-{args.job}")
@@ -48,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
         kwargs["as_of"] = args.as_of
     if args.day and args.job in ("day_map", "daily_run"):
         kwargs["day"] = args.day
-    if args.store and args.job == "daily_ingest":
+    if args.store and args.job in ("daily_ingest", "daily_run"):
         kwargs["store"] = args.store
     result = JOBS[args.job](spark, args.root, **kwargs)
     if args.job in PRINTED:
