@@ -336,6 +336,39 @@ INDEX_CATEGORIES_SQL = (
 )
 
 
+def _nan_if_null(expr: str) -> str:
+    return f"coalesce(CAST({expr} AS DOUBLE), 'NaN'::DOUBLE)"
+
+
+# The 14-slot array of every typed row, unfilled, codes fitted on all rows;
+# null slots are NaN.
+ASSEMBLE_FEATURES_SQL = (
+    WITH_TYPED
+    + f", codes AS ({code_map_sql('typed')}) "
+    "SELECT t.case_id, ["
+    + ", ".join(
+        _nan_if_null(e)
+        for e in (
+            "t.latitude",
+            "t.longitude",
+            "t.supervisor_district",
+            "t.bos_2012",
+            "hour(t.opened)",
+            "dayofweek(t.opened) + 1",
+            "month(t.opened)",
+            "year(t.opened)",
+        )
+    )
+    + ", "
+    + ", ".join(_code_of(c, f"c{i}").replace(f" AS {c}{CODE_SUFFIX}", "") for i, c in enumerate(CATEGORICAL_FEATURES))
+    + "] AS features FROM typed t "
+    + " ".join(
+        f"LEFT JOIN codes c{i} ON c{i}.\"column\" = '{c}' AND c{i}.label = t.{c}"
+        for i, c in enumerate(CATEGORICAL_FEATURES)
+    )
+)
+
+
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
     """The 14-slot array of every stored row, unfilled, codes fitted on them."""
     cases = typed_cases(spark, root)

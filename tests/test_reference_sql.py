@@ -36,6 +36,7 @@ CASES = [
     (sq.scatter_points, sq.SCATTER_POINTS_SQL),
     (sq.category_code_map, sq.CATEGORY_CODE_MAP_SQL),
     (sq.index_categories, sq.INDEX_CATEGORIES_SQL),
+    (sq.assemble_features, sq.ASSEMBLE_FEATURES_SQL),
     (rq.resolution_by_category, rq.RESOLUTION_BY_CATEGORY_SQL),
     (rq.volume_by_neighborhood, rq.VOLUME_BY_NEIGHBORHOOD_SQL),
     (rq.year_month_counts, rq.YEAR_MONTH_COUNTS_SQL),
