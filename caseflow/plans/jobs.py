@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.functions.timefmt import day_range
-from caseflow.operators import cleaning, feed, features, model, points, profile, reports, upsert
+from caseflow.operators import cleaning, feed, features, keysets, model, points, profile, reports, upsert
 from caseflow.plans.feed_queries import (
     AS_OF,
     CONFORMED_VALID_FEED_SQL,
@@ -130,11 +130,18 @@ def ingest_batch(
     write_parquet(feed.rejected_lines(classified), f"{out}/rejects")
     received, rejected = line_counts(classified)
     recent = feed.changed_since(feed.valid_changes(classified), as_of, lookback_days)
-    new_store = upsert.upsert_cases(store, recent, store_unique, bound=received, keep_provenance=True)
+    # The fold of the keys the batch touches is small: it is written once and
+    # gives both the audit and, for a one-row-per-key store, the changed rows.
+    write_parquet(upsert.touched_fold(store, recent, bound=received), f"{out}/touched")
+    touched = read_parquet(spark, f"{out}/touched")
+    write_parquet(upsert.upsert_audit(touched, received, rejected), f"{out}/audit")
+    if store_unique and received <= keysets.BROADCAST_KEYS:
+        keys = F.broadcast(touched.select("case_id"))
+        kept = upsert.with_provenance(store.join(keys, "case_id", "left_anti"))
+        new_store = kept.unionByName(upsert.folded_rows(touched, "after", keep_provenance=True))
+    else:
+        new_store = upsert.upsert_cases(store, recent, keep_provenance=True)
     write_parquet(store_layout(new_store), f"{out}/store")
-    # The counts need only the keys the batch touches.
-    folded = upsert.touched_fold(store, recent, bound=received)
-    write_parquet(upsert.upsert_audit(folded, received, rejected), f"{out}/audit")
     return f"{out}/store", read_parquet(spark, f"{out}/audit")
 
 
