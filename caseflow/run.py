@@ -40,6 +40,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--as-of", default=None, help="ingest day, yyyy-MM-dd")
     parser.add_argument("--day", default=None, help="map day, yyyy-MM-dd")
     parser.add_argument("--store", default=None, help="daily_ingest, daily_run: folder of an earlier run's store")
+    parser.add_argument("--landing", default=None, help="incremental_refresh: folder where feed files land")
+    parser.add_argument("--files-per-batch", type=int, default=None, help="incremental_refresh: files per micro-batch")
     args = parser.parse_args(argv)
 
     spark = build_session(f"caseflow-{args.job}")
@@ -50,7 +52,14 @@ def main(argv: list[str] | None = None) -> None:
         kwargs["day"] = args.day
     if args.store and args.job in ("daily_ingest", "daily_run"):
         kwargs["store"] = args.store
-    result = JOBS[args.job](spark, args.root, **kwargs)
+    if args.job == "incremental_refresh" and args.landing:
+        if not args.out:
+            parser.error("--landing needs --out, the folder that keeps the store and progress")
+        result = refresh.refresh_from_landing(
+            spark, args.root, args.landing, args.out, files_per_batch=args.files_per_batch
+        )
+    else:
+        result = JOBS[args.job](spark, args.root, **kwargs)
     if args.job in PRINTED:
         result.show(50, truncate=False)
     spark.stop()

@@ -154,6 +154,17 @@ def _refresh_from_tables(spark: SparkSession, root: str, out: str | None) -> str
     return out
 
 
+def refresh_from_landing(
+    spark: SparkSession, root: str, landing: str, out: str, pattern: str = "*", files_per_batch: int | None = None
+) -> DataFrame:
+    """Fold every file landed in ``landing`` since the last run into the store
+    kept under ``out``; the first run starts from the export in ``root``.
+    Returns the newest store."""
+    start_store(spark, typed_cases(spark, root), out)
+    run_refresh(spark, landing, out, pattern=pattern, files_per_batch=files_per_batch)
+    return latest_store(spark, out)
+
+
 def incremental_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The store after folding every landed feed line, read as a stream."""
     path = _refresh_from_tables(spark, root, out)

@@ -15,3 +15,17 @@ def test_cli_runs_report_job(spark, sf0001, tmp_path, monkeypatch):
     assert saved.count() > 0
     for name in ("volume_by_neighborhood", "monthly_seasonality", "resolution_by_neighborhood"):
         assert (out / name).exists()
+
+
+def test_cli_refresh_resumes_from_landing(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(run, "build_session", lambda name: spark)
+    monkeypatch.setattr(spark, "stop", lambda: None)
+    landing = tmp_path / "landing"
+    lines = spark.read.parquet(f"{sf0001}/feed_records.parquet")
+    lines.coalesce(1).write.parquet(str(landing / "all"))
+    out = str(tmp_path / "state")
+    args = ["incremental_refresh", "--root", sf0001, "--landing", str(landing / "all"), "--out", out]
+    run.main(args)
+    first = read_parquet(spark, f"{out}/batches").count()
+    run.main(args)
+    assert read_parquet(spark, f"{out}/batches").count() == first
