@@ -295,12 +295,13 @@ def load_forest(path: str) -> RandomForestRegressionModel:
 def train_and_evaluate(spark: SparkSession, feature_table: DataFrame, out: str, **forest) -> DataFrame:
     """Fit the forest on the train years, save it to ``out/model``, write the
     validation and test metrics to ``out/metrics`` as JSON; return them."""
-    labelled = labelled_splits_from(feature_table).persist()
+    # Each split is read once (MLlib caches its own copy of the train rows),
+    # so nothing is persisted here.
+    labelled = labelled_splits_from(feature_table)
     fitted = fitted_forest(labelled, **forest)
     save_forest(fitted, f"{out}/model")
     metrics = model.regression_metrics(scored_splits(labelled, fitted))
     write_json(metrics, f"{out}/metrics")
-    labelled.unpersist()
     return read_json(spark, f"{out}/metrics", METRICS_SCHEMA)
 
 
@@ -313,7 +314,7 @@ def training_dev_run(spark: SparkSession, root: str, out: str | None = None) ->
     """Train and score on a reproducible sample of about 5,000 rows per split."""
     path = _out(spark, out, "training_dev_run")
     split = model.temporal_split(read_feature_table(spark, root))
-    sample = model.with_label(model.sample_per_split(split)).persist()
+    sample = model.with_label(model.sample_per_split(split))
     fitted = fitted_forest(sample)
     save_forest(fitted, f"{path}/model")
     scored = scored_splits(sample, fitted)
@@ -321,7 +322,6 @@ def training_dev_run(spark: SparkSession, root: str, out: str | None = None) ->
     rows = sample.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
     result = rows.join(metrics, "split").select("split", "rows", "rmse", "mae", "r2")
     write_json(result, f"{path}/metrics")
-    sample.unpersist()
     return read_json(spark, f"{path}/metrics", DEV_METRICS_SCHEMA)
 
 
