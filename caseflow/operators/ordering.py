@@ -21,9 +21,19 @@ _PARTITION_BITS = 33
 
 
 def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """``df`` sorted by ``order`` with a 1-based ``position`` column."""
+    """``df`` sorted by ``order`` with a 1-based ``position`` column.
+
+    Rows tied on the whole of ``order`` take any order among themselves; a
+    per-row id is added as the last sort key so that the range partitioner can
+    split a large group of tied rows over several tasks.
+    """
     shared_root(df.sparkSession)
-    tagged = df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id())
+    salted = df.withColumn("__tie", F.monotonically_increasing_id())
+    tagged = (
+        salted.orderBy(*order, F.col("__tie"))
+        .drop("__tie")
+        .withColumn("__mid", F.monotonically_increasing_id())
+    )
     tagged = tagged.checkpoint(eager=True)
     part = F.shiftright(F.col("__mid"), _PARTITION_BITS)
     counts = (
