@@ -16,10 +16,12 @@ from caseflow.sources.tables import read_feature_table
 
 
 def feature_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table with its explicit schema."""
     return read_feature_table(spark, root)
 
 
 def scan_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table as stored: case_id, features, resolution_hours."""
     return read_feature_table(spark, root)
 
 
@@ -27,18 +29,22 @@ SCAN_FEATURE_TABLE_SQL = "SELECT case_id, features, resolution_hours FROM featur
 
 
 def target_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, sample deviation, extremes and approximate quartiles of the target."""
     return profile.target_summary(feature_rows(spark, root))
 
 
 def feature_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The same statistics for each of the 14 slots, named by their content."""
     return profile.feature_summary(feature_rows(spark, root))
 
 
 def target_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch quantiles of the target (rank error at most 1/10,000), in hours and days."""
     return profile.approx_quantiles(feature_rows(spark, root), "resolution_hours")
 
 
 def target_quantiles_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Exact quantiles of the target, in hours and days, by distributed selection."""
     return profile.exact_quantiles(feature_rows(spark, root), "resolution_hours")
 
 
@@ -55,11 +61,13 @@ FROM p JOIN v ON v.r = greatest(1, CAST(ceil(probability * v.n) AS BIGINT))
 
 
 def clipped_log_label(spark: SparkSession, root: str) -> DataFrame:
+    """The training label ln(1 + min(hours, 8760)) beside the hours."""
     rows = feature_rows(spark, root)
     return model.with_label(rows).select("case_id", "resolution_hours", "label")
 
 
 def expand_features(spark: SparkSession, root: str) -> DataFrame:
+    """The 14 slots as named columns, year as an integer."""
     return feats.expand_features(feature_rows(spark, root))
 
 
@@ -74,6 +82,7 @@ EXPAND_FEATURES_SQL = (
 
 
 def temporal_split(spark: SparkSession, root: str) -> DataFrame:
+    """Year and train/validation/test split of each feature row."""
     return model.temporal_split(feature_rows(spark, root)).select("case_id", "year", "split")
 
 
@@ -85,11 +94,13 @@ TEMPORAL_SPLIT_SQL = (
 
 
 def sample_per_split(spark: SparkSession, root: str) -> DataFrame:
+    """A reproducible sample of about 5,000 rows per split."""
     split = model.temporal_split(feature_rows(spark, root))
     return model.sample_per_split(split).select("case_id", "split")
 
 
 def array_vector_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Feature arrays through dense vectors and back."""
     return model.array_vector_roundtrip(feature_rows(spark, root))
 
 
@@ -102,6 +113,7 @@ def labelled_splits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def baseline_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of predicting the train split's mean label, per split."""
     return model.baseline_metrics(labelled_splits(spark, root))
 
 
@@ -118,12 +130,14 @@ def scored_splits(labelled: DataFrame, forest) -> DataFrame:
 
 
 def predict_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Validation and test rows scored by the forest fitted on the train split."""
     labelled = labelled_splits(spark, root)
     scored = scored_splits(labelled, fitted_forest(labelled))
     return scored.select("case_id", "split", "label", "prediction")
 
 
 def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """RMSE, MAE and R² of the forest per held-out split."""
     labelled = labelled_splits(spark, root)
     scored = scored_splits(labelled, fitted_forest(labelled))
     return model.regression_metrics(scored)

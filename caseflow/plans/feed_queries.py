@@ -21,6 +21,7 @@ LOOKBACK_DAYS = 2
 
 
 def classified_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed line, conformed, with the first check it fails."""
     return feed.classify_lines(read_feed_lines(spark, root))
 
 
@@ -41,14 +42,17 @@ def valid_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Landed JSON objects under the feed's own field names, as text."""
     return feed.feed_fields(read_feed_lines(spark, root))
 
 
 def conform_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Feed records renamed to store names and typed, with the extra fields."""
     return feed.conform_feed(read_feed_lines(spark, root))
 
 
 def changed_since(spark: SparkSession, root: str, as_of: str = AS_OF, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Valid changes updated at or after the as-of day minus the lookback."""
     recent = feed.changed_since(valid_changes(spark, root), as_of, lookback_days)
     return recent.select("record_id", "case_id", "updated")
 
@@ -62,6 +66,7 @@ def feed_rejects(spark: SparkSession, root: str, quarantine: str | None = None)
 
 
 def latest_change_per_case(spark: SparkSession, root: str) -> DataFrame:
+    """Each case's winning feed record and its number of records."""
     return feed.latest_change_per_case(valid_changes(spark, root))
 
 
@@ -104,6 +109,7 @@ def inserted_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_store(spark: SparkSession, root: str) -> DataFrame:
+    """The exported store reduced to one typed row per case key."""
     return upsert.dedupe_store(typed_cases(spark, root))
 
 
@@ -186,6 +192,7 @@ _PAYLOAD_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in CASE_COLUMNS if c !=
 
 
 def winner_sql(candidates: str) -> str:
+    """DuckDB SQL keeping, per case_id, the greatest row of ``candidates``."""
     return (
         f"SELECT {', '.join(CASE_COLUMNS)} FROM (SELECT *, row_number() OVER (PARTITION BY case_id "
         f"ORDER BY updated DESC NULLS LAST, src DESC, body DESC NULLS LAST, {_PAYLOAD_ORDER}) AS rn "

@@ -92,6 +92,7 @@ def write_metrics_json(spark: SparkSession, root: str, out: str | None = None) -
 
 
 def labelled_splits_from(feature_table: DataFrame) -> DataFrame:
+    """Feature rows with year, split and label."""
     return model.with_label(model.temporal_split(feature_table))
 
 
@@ -211,6 +212,7 @@ DAILY_REPORTS_SQL = RESOLUTION_BY_CATEGORY_SQL.replace(
 
 
 def write_day_map(cases: DataFrame, day: str, out: str) -> None:
+    """Write the map markers of the cases opened on ``day``."""
     write_parquet(points.map_points(points.opened_on(cases, day), keep_key=False), out)
 
 
@@ -285,10 +287,12 @@ FEATURE_JOB_SQL = (
 
 
 def save_forest(forest: RandomForestRegressionModel, path: str) -> None:
+    """Save a fitted forest, replacing any earlier one."""
     forest.write().overwrite().save(path)
 
 
 def load_forest(path: str) -> RandomForestRegressionModel:
+    """Load a saved forest."""
     return RandomForestRegressionModel.load(path)
 
 
@@ -306,6 +310,7 @@ def train_and_evaluate(spark: SparkSession, feature_table: DataFrame, out: str,
 
 
 def training_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Train the forest on the feature table's train years; save model and metrics."""
     path = _out(spark, out, "training_job")
     return train_and_evaluate(spark, read_feature_table(spark, root), path)
 
@@ -362,6 +367,7 @@ def save_bundle(forest: RandomForestRegressionModel, codes: DataFrame, path: str
 
 
 def load_bundle(spark: SparkSession, path: str) -> tuple[RandomForestRegressionModel, DataFrame]:
+    """Load a forest and its category codes saved by ``save_bundle``."""
     return load_forest(f"{path}/forest"), read_parquet(spark, f"{path}/codes")
 
 

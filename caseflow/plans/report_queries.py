@@ -22,6 +22,7 @@ _DAYS = "date_diff('day', opened::DATE, closed::DATE)"
 
 
 def resolution_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Average days to close and cases per category; slowest first."""
     return reports.resolution_by_category(typed_cases(spark, root))
 
 
@@ -33,6 +34,7 @@ RESOLUTION_BY_CATEGORY_SQL = WITH_TYPED + (
 
 
 def volume_by_neighborhood(spark: SparkSession, root: str) -> DataFrame:
+    """Cases, average days to close and a representative point per neighborhood."""
     return reports.volume_by_neighborhood(typed_cases(spark, root))
 
 
@@ -50,6 +52,7 @@ VOLUME_BY_NEIGHBORHOOD_SQL = WITH_TYPED + (
 
 
 def year_month_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Cases opened per calendar year and month."""
     return reports.year_month_counts(typed_cases(spark, root))
 
 
@@ -60,6 +63,7 @@ YEAR_MONTH_COUNTS_SQL = WITH_TYPED + (
 
 
 def monthly_seasonality(spark: SparkSession, root: str) -> DataFrame:
+    """Average cases opened per calendar month over the years it has cases."""
     return reports.monthly_seasonality(typed_cases(spark, root))
 
 
@@ -72,6 +76,7 @@ MONTHLY_SEASONALITY_SQL = WITH_TYPED + (
 
 
 def resolution_by_neighborhood(spark: SparkSession, root: str) -> DataFrame:
+    """Average days to close and cases per neighborhood; slowest first."""
     return reports.resolution_by_neighborhood(typed_cases(spark, root))
 
 
@@ -95,6 +100,7 @@ REPORT_TOP_K_SQL = (
 
 
 def busiest_neighborhoods_top10(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ten neighborhoods with the most cases."""
     return reports.top_k(volume_by_neighborhood(spark, root), "total_cases", "neighborhood", k)
 
 
@@ -106,6 +112,7 @@ BUSIEST_NEIGHBORHOODS_TOP10_SQL = (
 
 
 def slowest_neighborhoods_top10(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ten neighborhoods with the highest average days to close."""
     return reports.top_k(resolution_by_neighborhood(spark, root), "avg_days_to_close", "neighborhood", k)
 
 
@@ -197,6 +204,7 @@ OPEN_CASE_BACKLOG_SQL = WITH_TYPED + (
 
 
 def agency_resolution_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Average days to close per agency and month opened."""
     return reports.agency_resolution_trend(typed_cases(spark, root))
 
 

@@ -35,6 +35,7 @@ def typed_cases(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_case_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The exported store as stored, times still text."""
     return case_documents(spark, root)
 
 
@@ -54,6 +55,7 @@ PARSE_TIMESTAMPS_SQL = (
 
 
 def days_to_close(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar days from open date to close date per stored row."""
     return typed_cases(spark, root).select("case_id", days_between("opened", "closed").alias("days"))
 
 
@@ -63,6 +65,7 @@ DAYS_TO_CLOSE_SQL = WITH_TYPED + (
 
 
 def resolution_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Elapsed wall-clock hours from open to close per stored row."""
     return typed_cases(spark, root).select(
         "case_id", elapsed_hours("opened", "closed").alias("resolution_hours")
     )
@@ -74,6 +77,7 @@ RESOLUTION_HOURS_SQL = WITH_TYPED + (
 
 
 def calendar_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Hour, day of week (1 = Sunday), month and year of each open time."""
     parts = _calendar_parts("opened")
     return typed_cases(spark, root).select("case_id", *[v.alias(k) for k, v in parts.items()])
 
@@ -86,6 +90,7 @@ CALENDAR_PARTS_SQL = WITH_TYPED + (
 
 
 def require_present(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows that have a neighborhood."""
     return cleaning.require_present(typed_cases(spark, root), ["neighborhood"])
 
 
@@ -93,6 +98,7 @@ REQUIRE_PRESENT_SQL = WITH_TYPED + "SELECT * FROM typed WHERE neighborhood IS NO
 
 
 def complete_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows complete in the six map columns."""
     return cleaning.complete_rows(typed_cases(spark, root), MAP_COLUMNS).select("case_id", *MAP_COLUMNS)
 
 
@@ -104,6 +110,7 @@ COMPLETE_ROWS_SQL = WITH_TYPED + (
 
 
 def resolved_only(spark: SparkSession, root: str) -> DataFrame:
+    """Rows with a positive resolution time, with that time."""
     return cleaning.resolved_only(typed_cases(spark, root)).select("case_id", "resolution_hours")
 
 
@@ -114,6 +121,7 @@ RESOLVED_ONLY_SQL = WITH_TYPED + (
 
 
 def drop_non_features(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows without identifier, free-text and outcome columns."""
     return cleaning.drop_non_features(typed_cases(spark, root))
 
 
@@ -140,6 +148,7 @@ FILL_DEFAULT_COLUMNS = [
 
 
 def fill_defaults(spark: SparkSession, root: str) -> DataFrame:
+    """The ten filled columns after the feature job's defaults."""
     return cleaning.fill_defaults(typed_cases(spark, root)).select(*FILL_DEFAULT_COLUMNS)
 
 
@@ -210,10 +219,12 @@ STORE_DUPLICATE_KEYS_SQL = (
 
 
 def dedupe_store(spark: SparkSession, root: str) -> DataFrame:
+    """The exported store reduced to one typed row per case key."""
     return upsert.dedupe_store(typed_cases(spark, root))
 
 
 def neighborhood_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stored documents per neighborhood, missing ones as one group."""
     return _neighborhood_counts(read_case_documents(spark, root).select("neighborhood"))
 
 
@@ -223,6 +234,7 @@ NEIGHBORHOOD_COUNTS_SQL = (
 
 
 def cases_on_day(spark: SparkSession, root: str, day: str = MAP_DAY) -> DataFrame:
+    """The six map columns of the cases opened on the map day."""
     return points.cases_on_day(typed_cases(spark, root), day)
 
 
@@ -233,6 +245,7 @@ CASES_ON_DAY_SQL = WITH_TYPED + (
 
 
 def map_points(spark: SparkSession, root: str) -> DataFrame:
+    """One map marker per complete case: coordinates and an escaped popup."""
     return points.map_points(typed_cases(spark, root))
 
 
@@ -255,6 +268,7 @@ MAP_POINTS_SQL = WITH_TYPED + (
 
 
 def scatter_points(spark: SparkSession, root: str, day: str = MAP_DAY) -> DataFrame:
+    """Coordinates of the cases opened on the map day."""
     return points.scatter_points(typed_cases(spark, root), day)
 
 
