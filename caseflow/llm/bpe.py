@@ -45,7 +45,7 @@ WORDS = re.compile(
 # library itself splits the text.
 OTHER_CLASSES = re.compile("[^\x00-\x1b\x20-\u0557\u2010-\u2027\u2030-\u205e\u20a0-\u20bf]")
 
-WORD_ENTRIES = 800_000
+WORD_ENTRIES = 400_000
 PAIR_ENTRIES = 1_000_000
 
 
