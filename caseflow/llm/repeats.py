@@ -159,15 +159,15 @@ def _repeated_ranges(window: int):
     return run
 
 
-def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_words``, ``n_removed`` and ``kept_text``.
+def drop_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """One row per document of ``docs`` (doc_id long, text): ``doc_id``, ``n_words``, ``n_removed`` and ``kept_text``.
 
     Removes every word covered by a ``window`` of words that also starts earlier: in a
     document with a smaller id, or before it in the same one. ``kept_text`` joins the
     other words by single spaces. A null or empty text has no words. Ids are unique;
     a document with a null id keeps all its words and is not compared.
     """
-    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    docs = docs.select("doc_id", "text")
     known = docs.where("doc_id is not null")
     runs = known.mapInPandas(_anchored(window), STRETCH)
     repeated = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.max("inner").alias("inner"))
@@ -196,7 +196,10 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
             rows.append((len(words), len(words) - int(keep.sum()), left.decode("utf-8", "replace")))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_text"])
 
-    return docs.join(ranges, "doc_id", "left").withColumn("kept", kept("text", "ranges")).select("doc_id", "kept.*")
+    # Both joins read the same rows by the same key, so texts are shuffled once.
+    ranged = known.join(ranges, "doc_id", "left")
+    unknown = docs.where("doc_id is null").withColumn("ranges", F.lit(None).cast(ranged.schema["ranges"].dataType))
+    return ranged.unionByName(unknown).withColumn("kept", kept("text", "ranges")).select("doc_id", "kept.*")
 
 
 def repeat_report(spark: SparkSession, root: str) -> DataFrame:
