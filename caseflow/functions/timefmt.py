@@ -63,7 +63,10 @@ def days_between(opened: Column | str, closed: Column | str) -> Column:
 
 def elapsed_hours(opened: Column | str, closed: Column | str) -> Column:
     """Whole elapsed wall-clock seconds from open to close, divided by 3600."""
-    secs = F.timestamp_diff("SECOND", as_column(opened), as_column(closed))
+    # Subtracting zone-less times never passes through the session's time zone.
+    elapsed = as_column(closed) - as_column(opened)
+    part = lambda unit: F.extract(F.lit(unit), elapsed).cast("long")
+    secs = ((part("DAY") * 24 + part("HOUR")) * 60 + part("MINUTE")) * 60 + part("SECOND")
     return secs.cast("double") / F.lit(3600.0)
 
 

@@ -39,16 +39,14 @@ _FIELDS_SCHEMA = T.StructType(
 
 
 def _fields(body: Column) -> Column:
-    return F.from_json(body, _FIELDS_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
+    return F.from_json(body, _FIELDS_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"})
 
 
 def _is_object(body: Column, fields: Column) -> Column:
-    # The parser stops after the first value, so text after it is refused here.
-    return (
-        fields.isNotNull()
-        & fields.getField(_CORRUPT).isNull()
-        & F.regexp_replace(body, r"\s+$", "").endswith("}")
-    )
+    # The parser stops after the first value. As the only element of an array, an
+    # object with anything after it gives two elements or no array at all.
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return fields.isNotNull() & fields.getField(_CORRUPT).isNull() & F.coalesce(alone, F.lit(False))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

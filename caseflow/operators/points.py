@@ -15,7 +15,8 @@ from caseflow.functions.timefmt import day_range
 from caseflow.operators.cleaning import complete_rows
 from caseflow.schema import MAP_COLUMNS
 
-POPUP_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Characters of yyyy-MM-dd HH:mm:ss, how a zone-less time is written as text.
+POPUP_TIME_LENGTH = 19
 
 
 def opened_on(cases: DataFrame, day: str) -> DataFrame:
@@ -37,9 +38,9 @@ def popup_html() -> F.Column:
         F.lit("</b><br>"),
         html_escape("neighborhood"),
         F.lit("<br>"),
-        F.date_format("opened", POPUP_TIME_FORMAT),
+        F.substring(F.col("opened").cast("string"), 1, POPUP_TIME_LENGTH),
         F.lit("<br>"),
-        F.date_format("closed", POPUP_TIME_FORMAT),
+        F.substring(F.col("closed").cast("string"), 1, POPUP_TIME_LENGTH),
     )
 
 

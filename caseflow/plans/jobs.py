@@ -14,6 +14,7 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseflow.functions.labels import HOURS_CAP
 from caseflow.functions.timefmt import day_range
 from caseflow.operators import cleaning, feed, features, keysets, model, points, profile, reports, upsert
 from caseflow.plans.feed_queries import (
@@ -203,7 +204,8 @@ def daily_reports(spark: SparkSession, root: str, out: str | None = None) -> Dat
     """Write the four reports; return the saved category report."""
     path = _out(spark, out, "daily_reports")
     write_reports(typed_cases(spark, root), path)
-    return read_parquet(spark, f"{path}/resolution_by_category")
+    saved = read_parquet(spark, f"{path}/resolution_by_category")
+    return saved.orderBy(F.desc_nulls_last("avg_days_to_close"), F.asc_nulls_last("category"))
 
 
 DAILY_REPORTS_SQL = RESOLUTION_BY_CATEGORY_SQL.replace(
@@ -391,7 +393,7 @@ def predict_open_cases(spark: SparkSession, root: str, out: str | None = None) -
     )
     coded = features.apply_codes(features.with_calendar_parts(open_cases), saved_codes)
     scored = model.predict(forest, coded.select("case_id", features.feature_array().alias("features")))
-    return scored.select("case_id", (F.exp("prediction") - F.lit(1.0)).alias("predicted_hours"))
+    return scored.select("case_id", F.least(F.expm1("prediction"), F.lit(HOURS_CAP)).alias("predicted_hours"))
 
 
 # ---------------------------------------------------------------- the whole day

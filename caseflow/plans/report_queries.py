@@ -182,8 +182,8 @@ ROW_COUNTS_SQL = WITH_TYPED + (
 
 
 def export_time(cases: DataFrame):
-    """The store's export time: the latest load time of any stored row."""
-    return cases.agg(F.max("data_loaded_at")).first()[0]
+    """The store's export time as text: the latest load time of any stored row."""
+    return cases.agg(F.max("data_loaded_at").cast("string")).first()[0]
 
 
 def open_case_backlog(spark: SparkSession, root: str) -> DataFrame:

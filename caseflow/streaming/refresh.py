@@ -150,7 +150,9 @@ def latest_store(spark: SparkSession, out: str) -> DataFrame:
 def _refresh_from_tables(spark: SparkSession, root: str, out: str | None) -> str:
     out = out or new_run_folder(spark, "incremental_refresh")
     start_store(spark, typed_cases(spark, root), out)
-    run_refresh(spark, root, out, pattern=f"{FEED_TABLE}.parquet")
+    # Braces make the path a pattern, which reads the table whether it is one file or a
+    # folder of part files; a stream refuses the plain path of a file.
+    run_refresh(spark, f"{root.rstrip('/')}/{{{FEED_TABLE}}}.parquet", out, pattern="*")
     return out
 
 
