@@ -45,8 +45,9 @@ WORDS = re.compile(
 # library itself splits the text.
 OTHER_CLASSES = re.compile("[^\x00-\x1b\x20-\u0557\u2010-\u2027\u2030-\u205e\u20a0-\u20bf]")
 
-WORD_ENTRIES = 400_000
-PAIR_ENTRIES = 1_000_000
+# Bounds of what each Python worker remembers, some 50 MB for either.
+WORD_ENTRIES = 200_000
+PAIR_ENTRIES = 400_000
 
 
 class Remembered(dict):
@@ -224,7 +225,7 @@ def encoded(text: Column, vocabulary: Broadcast) -> Column:
     @F.pandas_udf(ArrayType(IntegerType()))
     def run(texts: pd.Series) -> pd.Series:
         v = _built(vocabulary)
-        return pd.Series([np.array(v.encode(t), dtype=np.int32) if t else np.empty(0, np.int32) for t in texts])
+        return pd.Series([np.array(v.encode(t or ""), dtype=np.int32) for t in texts], dtype=object)
 
     return run(text)
 
@@ -242,6 +243,22 @@ def decoded(ids: Column, vocabulary: Broadcast) -> Column:
     return run(F.coalesce(ids, F.array().cast("array<int>")))
 
 
+def round_trip(text: Column, vocabulary: Broadcast) -> Column:
+    """Struct of ``token_ids`` and ``decoded``, the text that those ids give back.
+
+    Both directions run in one Python worker: separate columns would take two for
+    each task, each with a vocabulary of its own. A null text counts as an empty one.
+    """
+
+    @F.pandas_udf("struct<token_ids:array<int>,decoded:string>")
+    def run(texts: pd.Series) -> pd.DataFrame:
+        v = _built(vocabulary)
+        ids = [np.array(v.encode(t or ""), dtype=np.int32) for t in texts]
+        return pd.DataFrame({"token_ids": pd.Series(ids, dtype=object), "decoded": pd.Series(map(v.decode, ids), dtype=object)})
+
+    return run(text)
+
+
 def encode_documents(docs: DataFrame, vocabulary: Broadcast, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of every whole text in column ``ids``.
 
@@ -253,11 +270,10 @@ def encode_documents(docs: DataFrame, vocabulary: Broadcast, text: str = "text",
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Encode and decode every document: token count and digests of ids and text."""
-    vocabulary = load_vocabulary(spark)
-    docs = encode_documents(read(spark, root, "documents").select("doc_id", "text"), vocabulary)
-    return docs.select(
+    found = round_trip(F.col("text"), load_vocabulary(spark)).alias("found")
+    return read(spark, root, "documents").select("doc_id", found).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        joined_sha256(F.col("token_ids")).alias("ids_sha256"),
-        F.sha2(decoded(F.col("token_ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.size("found.token_ids").cast("long").alias("n_tokens"),
+        joined_sha256(F.col("found.token_ids")).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"),
     )
