@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import chain
 from typing import Any
@@ -24,10 +24,11 @@ from typing import Any
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from tokenizers.pre_tokenizers import ByteLevel
 
 from caseflow.llm.common import joined_sha256, per_worker, read
@@ -48,6 +49,7 @@ OTHER_CLASSES = re.compile("[^\x00-\x1b\x20-\u0557\u2010-\u2027\u2030-\u205e\u20
 # Bounds of what each Python worker remembers, some 50 MB for either.
 WORD_ENTRIES = 200_000
 PAIR_ENTRIES = 400_000
+ROWS_AT_ONCE = 200
 
 
 class Remembered(dict):
@@ -216,20 +218,6 @@ def _built(source: Broadcast) -> Vocabulary:
     return per_worker(("vocabulary", hash(source.value)), lambda: Vocabulary(source.value))
 
 
-def encoded(text: Column, vocabulary: Broadcast) -> Column:
-    """Token ids of a text column, as the tokenizers library gives them.
-
-    A null or empty text has no tokens.
-    """
-
-    @F.pandas_udf(ArrayType(IntegerType()))
-    def run(texts: pd.Series) -> pd.Series:
-        v = _built(vocabulary)
-        return pd.Series([np.array(v.encode(t or ""), dtype=np.int32) for t in texts], dtype=object)
-
-    return run(text)
-
-
 def decoded(ids: Column, vocabulary: Broadcast) -> Column:
     """The text of an array of token ids; a null array gives an empty text."""
 
@@ -238,42 +226,45 @@ def decoded(ids: Column, vocabulary: Broadcast) -> Column:
         v = _built(vocabulary)
         return pd.Series([v.decode(a) for a in arrays], dtype=object)
 
-    # Besides filling nulls, coalesce keeps the ids of an encoder before this step
-    # from being worked out a second time inside it.
     return run(F.coalesce(ids, F.array().cast("array<int>")))
 
 
-def round_trip(text: Column, vocabulary: Broadcast) -> Column:
-    """Struct of ``token_ids`` and ``decoded``, the text that those ids give back.
+def encode_documents(
+    docs: DataFrame, vocabulary: Broadcast, text: str = "text", ids: str = "token_ids", back: str | None = None
+) -> DataFrame:
+    """``docs`` with the token ids of every whole text in column ``ids``.
 
-    Both directions run in one Python worker: separate columns would take two for
-    each task, each with a vocabulary of its own. A null text counts as an empty one.
+    With ``back``, a column of that name holds the text that the ids decode to; both
+    directions then share one Python worker and its vocabulary. Results leave the
+    worker every few rows, so its memory does not follow the size of Arrow batches.
+    A null text counts as an empty one. All rows and other columns stay, repeated
+    rows included; earlier columns of these names are replaced.
     """
+    kept = docs.drop(*[c for c in (ids, back) if c])
+    added = [StructField(ids, ArrayType(IntegerType()))] + ([StructField(back, StringType())] if back else [])
+    schema = StructType(kept.schema.fields + added)
+    at_text = kept.columns.index(text)
 
-    @F.pandas_udf("struct<token_ids:array<int>,decoded:string>")
-    def run(texts: pd.Series) -> pd.DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = _built(vocabulary)
-        ids = [np.array(v.encode(t or ""), dtype=np.int32) for t in texts]
-        return pd.DataFrame({"token_ids": pd.Series(ids, dtype=object), "decoded": pd.Series(map(v.decode, ids), dtype=object)})
-
-    return run(text)
-
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                found = [v.encode(t or "") for t in part.column(at_text).to_pylist()]
+                new = [pa.array(found, pa.list_(pa.int32()))]
+                if back:
+                    new.append(pa.array([v.decode(f) for f in found], pa.string()))
+                yield pa.RecordBatch.from_arrays([*part.columns, *new], schema.names)
 
-def encode_documents(docs: DataFrame, vocabulary: Broadcast, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """``docs`` with the token ids of every whole text in column ``ids``.
-
-    All rows and other columns stay, repeated rows included; an earlier column
-    named ``ids`` is replaced.
-    """
-    return docs.withColumn(ids, encoded(F.col(text), vocabulary))
+    return kept.mapInArrow(run, schema)
 
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Encode and decode every document: token count and digests of ids and text."""
-    found = round_trip(F.col("text"), load_vocabulary(spark)).alias("found")
-    return read(spark, root, "documents").select("doc_id", found).select(
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    return encode_documents(docs, load_vocabulary(spark), back="decoded").select(
         "doc_id",
-        F.size("found.token_ids").cast("long").alias("n_tokens"),
-        joined_sha256(F.col("found.token_ids")).alias("ids_sha256"),
-        F.sha2("found.decoded", 256).alias("decoded_sha256"),
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        joined_sha256(F.col("token_ids")).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -37,9 +37,8 @@ def test_encoding_keeps_rows_and_round_trips(spark, docs, none, texts):
     out = bpe.encode_documents(docs, vocabulary).withColumn("back", bpe.decoded(F.col("token_ids"), vocabulary)).collect()
     assert {r["doc_id"]: r["back"] for r in out} == {i: t or "" for i, t in enumerate(texts)}
     assert all(r["items"] == "own" for r in out)
-    both = docs.select("doc_id", bpe.round_trip(F.col("text"), vocabulary).alias("r")).select("doc_id", "r.*").collect()
-    assert {r["doc_id"]: (r["token_ids"], r["decoded"]) for r in both} == {r["doc_id"]: (r["token_ids"], r["back"]) for r in out}
-    assert none.select(bpe.round_trip(F.col("text"), vocabulary)).count() == 0
+    both = bpe.encode_documents(docs, vocabulary, back="items").collect()
+    assert {r["doc_id"]: (r["token_ids"], r["items"]) for r in both} == {r["doc_id"]: (r["token_ids"], r["back"]) for r in out}
     assert bpe.encode_documents(none, vocabulary).count() == 0
 
 
