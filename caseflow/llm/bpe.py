@@ -46,9 +46,9 @@ WORDS = re.compile(
 # library itself splits the text.
 OTHER_CLASSES = re.compile("[^\x00-\x1b\x20-\u0557\u2010-\u2027\u2030-\u205e\u20a0-\u20bf]")
 
-# Bounds of what each Python worker remembers, some 50 MB for either.
-WORD_ENTRIES = 200_000
-PAIR_ENTRIES = 400_000
+# Bounds of what each Python worker remembers, some 100 MB for either.
+WORD_ENTRIES = 400_000
+PAIR_ENTRIES = 1_000_000
 ROWS_AT_ONCE = 200
 
 
