@@ -5,8 +5,9 @@ names, cloud access keys and long hexadecimal runs. A sliding window finds
 strings that no pattern names: over each long run of key characters it keeps the
 Shannon entropy of the last ``WINDOW`` characters, updated by the one character
 that enters and the one that leaves, and reports where it exceeds what the run's
-character class allows in ordinary text. An allow list then suppresses strings
-that look random but are no secrets.
+character class allows in ordinary text and the neighbouring characters are not
+those of words. Words are told by their letter pairs, so a key of letters alone is
+found. An allow list then suppresses strings that look random but are no secrets.
 
 Spans count Unicode characters from 0, the end exclusive.
 """
@@ -15,7 +16,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from math import log2
+from math import inf, log2
+from string import ascii_letters, digits
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,39 +42,77 @@ CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}")
 # A window of 20 distinct characters has 4.3 bits; 20 random hex digits have about 3.3.
 CLASSES = (
     ("random_hex", re.compile(r"[0-9A-Fa-f]+"), 3.0),
+    ("random_letters", re.compile(r"[A-Za-z]+"), 3.2),
     ("random_alnum", re.compile(r"[A-Za-z0-9]+"), 3.7),
     ("random_base64", re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9),
 )
 ENTROPY_KINDS = tuple(kind for kind, _, _ in CLASSES)
 KINDS = PATTERN_KINDS + ENTROPY_KINDS
-# Strings that score high without being secrets: identifiers in UUID form, words and
-# path parts joined by signs or capitals, ordered alphabets, and documented examples.
+# Strings that score high without being secrets: identifiers in UUID form and documented examples.
 ALLOWED = re.compile(
     r"""[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}
-    |[+/_=-]*(?:[A-Za-z]+[+/_=-]+)*[A-Za-z]*(?:[+/_=-]+[0-9]{1,8})*[+/_=-]*
     |.*(?:EXAMPLE|example|0123456789|abcdefghij|ABCDEFGHIJ).*""",
     re.VERBOSE,
 )
 
+# How much likelier than by chance a letter follows another in words of English, German,
+# French, Spanish, Italian, Portuguese and Dutch: powers of two from -4 (0) to 4 (8), a row
+# for each first letter and a digit for each second one.
+LETTER_PAIRS = """
+    34451243424556130655332032 72116012620511610532502030 60305006504300600425400000 61027012620211610331411011
+    33443332413546231664231312 61136521710412620534401020 62126034502324520542602010 70016001601323600424502010
+    53545340023546531455141113 72136222614123520231521012 71016114503312620344503020 62136222611521520034420030
+    75116110600241550132401010 61465362523113510156320022 23443231313556341654432011 60226113501510640634500010
+    51223111411212322222812111 62346131603343520444421021 51516114603321541156511031 60217104600311510544401021
+    54435231523556240655122122 71117110600202610321310010 71126123601214510321401020 63535222612222461236422232
+    72225131512344540354512011 72216123621222511222513024
+""".split()
+
+
+def _pair_score(a: str, b: str) -> int:
+    """Above 0 for neighbours usual in words and ordered alphabets, below 0 for unusual ones."""
+    if not (a.isalnum() and b.isalnum()):
+        return 0
+    if ord(b) == ord(a) + 1:
+        return 1 if a.isdigit() else 3
+    if a.isdigit() or b.isdigit():
+        return -1 if a.isdigit() and b.isdigit() else -2
+    if a.islower() and b.isupper():
+        return -2
+    return int(LETTER_PAIRS[ord(a.lower()) - 97][ord(b.lower()) - 97]) - 4
+
+
+# Pair scores of a window of words and ordered characters add up to this or more.
+WORDLIKE = -4
+KEY_CHARACTERS = ascii_letters + digits + "+/_=-"
+PAIR_SCORES = {a + b: _pair_score(a, b) for a in KEY_CHARACTERS for b in KEY_CHARACTERS}
+
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 Span = tuple[str, int, int]
 
 
-def _entropy_spans(run: str, offset: int, kind: str, least: float) -> Iterator[Span]:
-    """Stretches of a run covered by windows whose entropy is at least ``least``."""
+def _entropy_spans(run: str, offset: int, kind: str, least: float, wordlike: float = inf) -> Iterator[Span]:
+    """Stretches of a run covered by windows whose entropy is at least ``least``.
+
+    Windows whose pair scores add up to ``wordlike`` or more do not count.
+    """
     counts: dict[str, int] = {}
     total = 0.0  # of c * log2(c) over the characters in the window
+    pairs = [0, *(PAIR_SCORES[run[i : i + 2]] for i in range(len(run) - 1))]
+    score = 0  # of the pairs in the window
     begun = ended = -1
     for i, char in enumerate(run):
         c = counts.get(char, 0)
         counts[char] = c + 1
         total += (c + 1) * log2(c + 1) - (c * log2(c) if c else 0)
+        score += pairs[i]
         if i >= WINDOW:
             old = run[i - WINDOW]
             c = counts[old]
             counts[old] = c - 1
             total += ((c - 1) * log2(c - 1) if c > 1 else 0) - c * log2(c)
-        if i >= WINDOW - 1 and log2(WINDOW) - total / WINDOW >= least:
+            score -= pairs[i - WINDOW + 1]
+        if i >= WINDOW - 1 and score < wordlike and log2(WINDOW) - total / WINDOW >= least:
             if begun >= 0 and i - WINDOW + 1 > ended:
                 yield kind, offset + begun, offset + ended
                 begun = -1
@@ -95,7 +135,7 @@ def find_spans(text: str) -> list[Span]:
         run = m[0]
         if not ALLOWED.fullmatch(run):
             kind, _, least = next(c for c in CLASSES if c[1].fullmatch(run))
-            found += _entropy_spans(run, m.start(), kind, least)
+            found += _entropy_spans(run, m.start(), kind, least, WORDLIKE)
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from string import ascii_letters, ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pytest
@@ -59,6 +60,17 @@ def test_secrets_found_masked_and_allowed(spark, docs, none):
     assert secrets.mask_secrets(none).count() == 0
 
 
+def test_random_letters_are_secrets_and_words_are_not():
+    # Made-up keys.
+    chance = random.Random(8)
+    for letters in (ascii_letters, ascii_lowercase, ascii_uppercase):
+        keys = ["".join(chance.choices(letters, k=32)) for _ in range(200)]
+        assert sum(("random_letters", 0, 32) in secrets.find_spans(key) for key in keys) > 150
+        assert all(secrets.find_spans(key) for key in keys)
+    for words in ("getHttpResponseHeaderFromServer", "Donaudampfschifffahrtsgesellschaft", "internationalization_and_localization", ascii_letters):
+        assert secrets.find_spans(words) == []
+
+
 def test_entropy_is_that_of_every_window():
     chance = random.Random(3)
     run = "".join(chance.choices("abcdefgh0123", k=80)) + "".join(chance.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=80))
