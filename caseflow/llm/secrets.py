@@ -7,7 +7,8 @@ Shannon entropy of the last ``WINDOW`` characters, updated by the one character
 that enters and the one that leaves, and reports where it exceeds what the run's
 character class allows in ordinary text and the neighbouring characters are not
 those of words. Words are told by their letter pairs, so a key of letters alone is
-found. An allow list then suppresses strings that look random but are no secrets.
+found, and so is one inside a path of words. An allow list cuts out strings that look
+random but are no secrets; what stands beside them is still searched.
 
 Spans count Unicode characters from 0, the end exclusive.
 """
@@ -48,10 +49,12 @@ CLASSES = (
 )
 ENTROPY_KINDS = tuple(kind for kind, _, _ in CLASSES)
 KINDS = PATTERN_KINDS + ENTROPY_KINDS
-# Strings that score high without being secrets: identifiers in UUID form and documented examples.
+PIECE = re.compile(rf"[A-Za-z0-9]{{{WINDOW},}}")
+# Strings that score high without being secrets: identifiers in UUID form, and keys that
+# end in EXAMPLE or EXAMPLEKEY as cloud manuals print them.
 ALLOWED = re.compile(
-    r"""[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}
-    |.*(?:EXAMPLE|example|0123456789|abcdefghij|ABCDEFGHIJ).*""",
+    r"""(?<![0-9A-Za-z])[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}(?![0-9A-Za-z])
+    |(?<![0-9A-Za-z+/])(?:A[KS]IA[A-Z0-9]{9}EXAMPLE|[0-9A-Za-z+/]{29,30}[0-9A-Za-z]EXAMPLEKEY)(?![0-9A-Za-z+/])""",
     re.VERBOSE,
 )
 
@@ -122,6 +125,25 @@ def _entropy_spans(run: str, offset: int, kind: str, least: float, wordlike: flo
         yield kind, offset + begun, offset + ended
 
 
+def _random_spans(run: str, offset: int) -> Iterator[Span]:
+    """Random stretches of a run, and of its pieces between signs by their own class."""
+    cuts = [0, *(end for m in ALLOWED.finditer(run) for end in m.span()), len(run)]
+    for begin, end in zip(cuts[::2], cuts[1::2]):
+        part = run[begin:end]
+        if len(part) < WINDOW:
+            continue
+        whole: list[Span] = []
+        if not part.isalnum():
+            kind, _, least = CLASSES[-1]
+            whole = list(_entropy_spans(part, offset + begin, kind, least, WORDLIKE))
+            yield from whole
+        for m in PIECE.finditer(part):
+            kind, _, least = next(c for c in CLASSES if c[1].fullmatch(m[0]))
+            for span in _entropy_spans(m[0], offset + begin + m.start(), kind, least, WORDLIKE):
+                if not any(a <= span[1] and span[2] <= b for _, a, b in whole):
+                    yield span
+
+
 def find_spans(text: str) -> list[Span]:
     """Every secret in a text, by start and then kind."""
     found: list[Span] = []
@@ -132,10 +154,7 @@ def find_spans(text: str) -> list[Span]:
         found += [("access", *m.span()) for m in ACCESS_KEY.finditer(text)]
     found += [("hex", *m.span()) for m in HEX_RUN.finditer(text)]
     for m in CANDIDATE.finditer(text):
-        run = m[0]
-        if not ALLOWED.fullmatch(run):
-            kind, _, least = next(c for c in CLASSES if c[1].fullmatch(run))
-            found += _entropy_spans(run, m.start(), kind, least, WORDLIKE)
+        found += _random_spans(m[0], m.start())
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 

@@ -71,6 +71,16 @@ def test_random_letters_are_secrets_and_words_are_not():
         assert secrets.find_spans(words) == []
 
 
+def test_secrets_beside_allowed_strings():
+    # Made-up keys; the last harmless string is the one that cloud manuals print.
+    key, uuid = "zQ8vK2mX9pL4rT7wB1nC6yH3", "123e4567-e89b-12d3-a456-426614174000"
+    for text in (f"/example/v1/{key}", f"{key}/EXAMPLE", f"0123456789-{key}", f"abcdefghij_{key}", f"{uuid}/{key}", f"/users/{uuid}/keys/{key}"):
+        at = text.index(key)
+        assert any(a <= at and b >= at + len(key) for _, a, b in secrets.find_spans(text)), text
+    for harmless in (f"/example/{uuid}/some/words", f"{ascii_letters}0123456789+/", "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY"):
+        assert secrets.find_spans(harmless) == []
+
+
 def test_entropy_is_that_of_every_window():
     chance = random.Random(3)
     run = "".join(chance.choices("abcdefgh0123", k=80)) + "".join(chance.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=80))
