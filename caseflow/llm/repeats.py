@@ -10,6 +10,11 @@ Each shard reads its stretches in document order. An exact copy of an earlier
 stretch is repeated as a whole. The distinct ones form an FM-index, and a backward
 search for every window in it finds where the window first occurs.
 
+A line that many documents hold gives each of them its own stretch under one anchor.
+Windows of such crowded anchors are compared by a hash of all their words instead:
+the first document of each is found before anything is shuffled by it, so no index
+holds more than about twice ``INDEX_WORDS``.
+
 Words are compared by 32-bit hashes: two windows that differ only in words with
 equal hashes (one in four billion for one changed word) count as equal.
 """
@@ -24,12 +29,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm.common import read
+from caseflow.llm.common import read, staged
 from caseflow.llm.fm_index import FMIndex
 
 WINDOW_WORDS = 20
 PART_WORDS = 8
-# Words of distinct stretches in one index, about; an anchor's stretches stay together.
+# Words of distinct stretches in one index, about; an anchor with more is crowded.
 INDEX_WORDS = 1_000_000
 
 STRETCH = "anchor long, doc_id long, start int, windows int, inner boolean"
@@ -44,6 +49,17 @@ def word_codes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, words), dtype=np.uint32, count=len(words))
 
 
+def sequence_hashes(codes: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of every ``size`` words in a row."""
+    wide = codes.astype(np.uint64) + np.uint64(1)
+    n = len(codes) - size + 1
+    hashes = np.zeros(n, dtype=np.uint64)
+    for i in range(size):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + wide[i : i + n]
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ (hashes >> np.uint64(29))
+
+
 def stretches(codes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """Each run of windows with one anchor: the anchor, the first window, the number of
     windows, and whether the run may repeat a window within itself.
@@ -51,13 +67,8 @@ def stretches(codes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     part = min(PART_WORDS, window)
     if len(codes) < window:
         return tuple(np.empty(0, kind) for kind in (np.int64, np.int64, np.int64, bool))
-    wide = codes.astype(np.uint64) + np.uint64(1)
     n = len(codes) - part + 1
-    parts = np.zeros(n, dtype=np.uint64)
-    for i in range(part):
-        parts = parts * np.uint64(0x9E3779B97F4A7C15) + wide[i : i + n]
-    parts = (parts ^ (parts >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    parts ^= parts >> np.uint64(29)
+    parts = sequence_hashes(codes, part)
     count = len(codes) - window + 1
     anchors = parts[:count].copy()
     for i in range(1, window - part + 1):
@@ -88,6 +99,46 @@ def _anchored(window: int):
     return run
 
 
+def shared_anchors(runs: DataFrame, window: int) -> DataFrame:
+    """Anchors that may hold a repeated window, with the words of all their stretches."""
+    words = F.sum(F.col("windows") + (window - 1)).alias("words")
+    found = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.max("inner").alias("inner"), words)
+    return found.where("n > 1 or inner").select("anchor", "words")
+
+
+def _crowded_windows(window: int, crowded: np.ndarray):
+    """Every window of the crowded anchors, and whether its document held it before."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for docs in batches:
+            found = []
+            for doc_id, text in zip(docs["doc_id"], docs["text"]):
+                codes = word_codes(words_of(text))
+                anchor, first, windows, _ = stretches(codes, window)
+                at = np.flatnonzero(np.repeat(np.isin(anchor, crowded), windows))
+                if len(at):
+                    keys = sequence_hashes(codes, window)[at].view(np.int64)
+                    again = np.ones(len(at), dtype=bool)
+                    again[np.unique(keys, return_index=True)[1]] = False
+                    found.append(pd.DataFrame({"key": keys, "doc_id": doc_id, "start": at, "again": again}))
+            if found:
+                yield pd.concat(found)
+
+    return run
+
+
+def _crowded_ranges(known: DataFrame, window: int, crowded: list[int]) -> DataFrame:
+    """Word ranges of the crowded anchors' windows that occurred earlier."""
+    search = _crowded_windows(window, np.array(crowded, dtype=np.int64))
+    found = staged(known.mapInPandas(search, "key long, doc_id long, start int, again boolean"), "repeats")
+    firsts = found.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return (
+        found.join(firsts, "key")
+        .where("again or doc_id > first")
+        .select("doc_id", F.col("start").cast("long").alias("from_word"), (F.col("start") + window).cast("long").alias("to_word"))
+    )
+
+
 def _cut_out(window: int):
     """The words of each stretch listed for a document."""
 
@@ -159,19 +210,22 @@ def _repeated_ranges(window: int):
     return run
 
 
-def drop_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def drop_repeats(docs: DataFrame, window: int = WINDOW_WORDS, index_words: int = INDEX_WORDS) -> DataFrame:
     """One row per document of ``docs`` (doc_id long, text): ``doc_id``, ``n_words``, ``n_removed`` and ``kept_text``.
 
     Removes every word covered by a ``window`` of words that also starts earlier: in a
     document with a smaller id, or before it in the same one. ``kept_text`` joins the
     other words by single spaces. A null or empty text has no words. Ids are unique;
-    a document with a null id keeps all its words and is not compared.
+    a document with a null id keeps all its words and is not compared. Anchors with more
+    than ``index_words`` words are searched without an index.
     """
     docs = docs.select("doc_id", "text")
     known = docs.where("doc_id is not null")
     runs = known.mapInPandas(_anchored(window), STRETCH)
-    repeated = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.max("inner").alias("inner"))
-    repeated = repeated.where("n > 1 or inner").select("anchor")
+    shared = staged(shared_anchors(runs, window), "repeats")
+    # Few: each stands for more than ``index_words`` words of the texts.
+    crowded = [r[0] for r in shared.where(F.col("words") > index_words).select("anchor").collect()]
+    repeated = shared.where(F.col("words") <= index_words).select("anchor")
     listed = runs.join(repeated, "anchor").groupBy("doc_id").agg(
         F.collect_list(F.struct("anchor", "start", "windows", "inner")).alias("stretches")
     )
@@ -180,9 +234,10 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         cut.repartition("anchor")
         .sortWithinPartitions("anchor", "doc_id", "start")
         .mapInPandas(_repeated_ranges(window), "doc_id long, from_word long, to_word long")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("from_word", "to_word")).alias("ranges"))
     )
+    if crowded:
+        ranges = ranges.unionByName(_crowded_ranges(known, window, crowded))
+    ranges = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("from_word", "to_word")).alias("ranges"))
 
     @F.pandas_udf("struct<n_words:long,n_removed:long,kept_text:string>")
     def kept(texts: pd.Series, removed: pd.Series) -> pd.DataFrame:

@@ -39,12 +39,13 @@ def test_near_duplicate_groups_equal_all_pairs(spark, docs, none, texts):
     assert near_duplicates.near_duplicate_groups(none).count() == 0
 
 
-def test_repeats_equal_a_plain_search(spark, docs, none, texts):
+@pytest.mark.parametrize("index_words", [repeats.INDEX_WORDS, 300, 0])
+def test_repeats_equal_a_plain_search(spark, docs, none, texts, index_words):
     chance = random.Random(6)
     parts = [" ".join(chance.choices([f"v{j}" for j in range(50)], k=k)) for k in (15, 20, 30, 55)]
     made = [*texts, *[" ".join(chance.choices([*parts, "a", "b c"], k=12)) for _ in range(60)], "a b " * 60, "z " * 21]
     rows = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
-    found = {r["doc_id"]: r for r in repeats.drop_repeats(rows).collect()}
+    found = {r["doc_id"]: r for r in repeats.drop_repeats(rows, index_words=index_words).collect()}
     seen: set[tuple] = set()
     for i, text in enumerate(made):
         words = (text or "").split()
