@@ -100,16 +100,17 @@ def reshard(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
     )
 
 
-def rewrite_shards(docs: DataFrame, placement: DataFrame, path: str) -> list[int]:
+def rewrite_shards(placed: DataFrame, path: str) -> list[int]:
     """Write the shards that gain or lose rows to ``path``, one ``shard=N`` folder each.
 
-    Shards outside the returned list hold what they held, and their files stay valid.
-    ``placement`` has doc_id, old_shard and shard.
+    ``placed`` is what ``reshard`` returns for documents with all their columns. Each
+    row is written once, whatever its id. Shards outside the returned list hold what
+    they held, and their files stay valid.
     """
-    moved = placement.where("old_shard != shard").select(F.explode(F.array("old_shard", "shard")).alias("shard"))
+    moved = placed.where("old_shard != shard").select(F.explode(F.array("old_shard", "shard")).alias("shard"))
     affected = sorted(r[0] for r in moved.distinct().collect())
-    rows = docs.join(placement.select("doc_id", "shard").where(F.col("shard").isin(affected)), "doc_id")
-    rows.repartition("shard", F.pmod(F.xxhash64("doc_id"), F.lit(8))).write.partitionBy("shard").parquet(path)
+    rows = placed.where(F.col("shard").isin(affected)).repartition("shard", F.pmod("slot", F.lit(8)))
+    rows.drop("size", "old_shard", "slot").write.partitionBy("shard").parquet(path)
     return affected
 
 

@@ -72,11 +72,23 @@ def test_shards_are_even_and_few_bytes_move(spark, tmp_path):
     old = placed.groupby("old_shard")["size"].sum()
     least = sum(max(0, size - sizes.sum() / 4) for size in old)
     assert placed[placed.shard != placed.old_shard]["size"].sum() <= least + 500
-    affected = reshard.rewrite_shards(rows.select("doc_id"), spark.createDataFrame(placed), f"{tmp_path}/new")
+    affected = reshard.rewrite_shards(spark.createDataFrame(placed), f"{tmp_path}/new")
     assert affected == [0, 1, 2, 3] and spark.read.parquet(f"{tmp_path}/new").count() == 3_000
     assert reshard.reshard(rows.limit(0), 4).count() == 0
 
 
+def test_rewritten_shards_hold_every_row_once(spark, tmp_path):
+    ids = [None] * 20 + [7] * 30 + list(range(100, 250))
+    rows = spark.createDataFrame([(i, f"text {n}", 20, 0) for n, i in enumerate(ids)], "doc_id long, text string, size long, old_shard int")
+    placed = reshard.reshard(rows, 4)
+    assert reshard.rewrite_shards(placed, f"{tmp_path}/new") == [0, 1, 2, 3]
+    written = spark.read.parquet(f"{tmp_path}/new")
+    assert set(written.columns) == {"doc_id", "text", "shard"}
+    columns = ["text", "doc_id", "shard"]
+    assert sorted(written.select(columns).collect()) == sorted(placed.select(columns).collect())
+    assert written.count() == written.select("text").distinct().count() == len(ids)
+
+
 def test_url_rules_and_learnt_verdicts(spark):
     urls = [None, "no scheme", "http://A.Example.COM/en/1?x#y", "http://www.example.com/en/", "http://x.com?/en/", "http://x.com/a", "http://b.net/es/9"]
     more = [f"http://h{i}.net/fr/{i}" for i in range(40)] + [f"http://h{i}.com/fr/{i}" for i in range(40)] + ["http://q.org/en/1"]
