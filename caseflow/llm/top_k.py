@@ -90,22 +90,29 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, pivots: int = PIVOTS)
 
     Both tables have ``vec_id`` and ``vector`` (numbers). Returns query_id, rank (from
     1), vec_id and score; ties go to the smaller id, and a query has fewer rows if
-    there are fewer vectors. Rows with a null id, with unusable vectors, or with
-    another dimension than the first pivot take no part. Repeated rows each count.
+    there are fewer vectors. Rows with a null id or with unusable vectors take no part.
+    A query is compared with the vectors of its own dimension. Repeated rows each count.
     """
-    spark = vectors.sparkSession
     clean = lambda df: df.select("vec_id", F.col("vector").cast("array<double>").alias("vector")).where(
         usable(F.col("vector")) & F.col("vec_id").isNotNull()
     )
     vectors, queries = clean(vectors), clean(queries)
+    found = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    for size in sorted(r[0] for r in queries.select(F.size("vector")).distinct().collect()):
+        alike = F.size("vector") == size
+        found = found.unionByName(_top_k_alike(vectors.where(alike), queries.where(alike), k, pivots))
+    return found
+
+
+def _top_k_alike(vectors: DataFrame, queries: DataFrame, k: int, pivots: int) -> DataFrame:
+    """``top_k`` of usable vectors and queries of one dimension."""
+    spark = vectors.sparkSession
     chosen = [r[0] for r in vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).select("vector").collect()]
     if not chosen:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    size = len(chosen[0])
-    vectors, queries = vectors.where(F.size("vector") == size), queries.where(F.size("vector") == size)
     squares = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
     longest = vectors.agg(F.max(squares)).first()[0]
-    points = np.array([c for c in chosen if len(c) == size])
+    points = np.array(chosen)
     lifted = np.column_stack([points, np.sqrt(np.maximum(0, longest - (points**2).sum(axis=1)))])
 
     def distances(column: pd.Series, is_query: bool) -> np.ndarray:

@@ -119,6 +119,13 @@ def test_top_k_is_exact(spark):
     assert top_k.top_k(vectors.limit(0), vectors, 5).count() == 0
 
 
+def test_top_k_of_each_dimension(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(4)] + [(i, [float(i), 1.0, 1.0]) for i in range(10, 13)]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = top_k.top_k(vectors, vectors, 1).collect()
+    assert {r["query_id"]: r["vec_id"] for r in found} == {0: 1, 1: 3, 2: 3, 3: 2, 10: 12, 11: 12, 12: 11}
+
+
 @pytest.mark.parametrize("rows", ["odd", "none"])
 def test_pipeline_keeps_clean_documents(spark, odd, rows):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
