@@ -42,8 +42,55 @@ appear in all copies."""
 CC_BY = """This work is licensed under a Creative Commons Attribution 4.0 International License. To
 view a copy of this license, visit http://creativecommons.org/licenses/by/4.0/"""
 
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
+copy of the MPL was not distributed with this file, You can obtain one at
+https://mozilla.org/MPL/2.0/."""
+
+CC0 = """To the extent possible under law, the author(s) have dedicated all copyright and related and
+neighboring rights to this software to the public domain worldwide. This software is distributed
+without any warranty. You should have received a copy of the CC0 Public Domain Dedication along with
+this software. If not, see http://creativecommons.org/publicdomain/zero/1.0/."""
+
+UNLICENSE = """This is free and unencumbered software released into the public domain. Anyone is free to
+copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or
+as a compiled binary, for any purpose, commercial or non-commercial, and by any means. In jurisdictions
+that recognize copyright laws, the author or authors of this software dedicate any and all copyright
+interest in the software to the public domain. We make this dedication for the benefit of the public at
+large and to the detriment of our heirs and successors. We intend this dedication to be an overt act of
+relinquishment in perpetuity of all present and future rights to this software under copyright law."""
+
+ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the
+authors be held liable for any damages arising from the use of this software. Permission is granted to
+anyone to use this software for any purpose, including commercial applications, and to alter it and
+redistribute it freely, subject to the following restrictions: 1. The origin of this software must not
+be misrepresented; you must not claim that you wrote the original software. If you use this software in
+a product, an acknowledgment in the product documentation would be appreciated but is not required. 2.
+Altered source versions must be plainly marked as such, and must not be misrepresented as being the
+original software. 3. This notice may not be removed or altered from any source distribution."""
+
+BOOST = """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of
+the software and accompanying documentation covered by this license (the "Software") to use, reproduce,
+display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software,
+and to permit third-parties to whom the Software is furnished to do so, all subject to the following: The
+copyright notices in the Software and this entire statement, including the above license grant, this
+restriction and the following disclaimer, must be included in all copies of the Software, in whole or in
+part, and all derivative works of the Software, unless such copies or derivative works are solely in the
+form of machine-executable object code generated by a source language processor."""
+
 #: (label, text) of each template.
-TEMPLATES = (("mit", MIT), ("bsd", BSD), ("apache", APACHE), ("gpl", GPL), ("isc", ISC), ("cc-by", CC_BY))
+TEMPLATES = (
+    ("mit", MIT),
+    ("bsd", BSD),
+    ("apache", APACHE),
+    ("gpl", GPL),
+    ("isc", ISC),
+    ("cc-by", CC_BY),
+    ("mpl", MPL),
+    ("cc0", CC0),
+    ("unlicense", UNLICENSE),
+    ("zlib", ZLIB),
+    ("boost", BOOST),
+)
 #: (label, phrase) of names that mark a licence on their own.
 PHRASES = (
     ("gpl", "gnu general public license"),

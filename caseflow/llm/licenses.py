@@ -8,6 +8,8 @@ across small gaps such as changed names, into the span a template covers.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,15 +139,18 @@ class LicenceAutomaton:
         return sorted(spans, key=lambda s: (s["start"], s["end"], s["label"]))
 
 
-def licences_found(text: Column) -> Column:
+def licences_found(text: Column, templates: Iterable[tuple[str, str]] = TEMPLATES) -> Column:
     """Word count, phrase places and template spans of a text column.
 
+    ``templates`` are (label, text) pairs, such as the collected rows of a table.
     A null or empty text has no words and nothing found.
     """
 
+    templates = tuple((label, words) for label, words in templates)
+
     @F.pandas_udf(FOUND)
     def run(texts: pd.Series) -> pd.DataFrame:
-        automaton = per_worker("licences", LicenceAutomaton)
+        automaton = per_worker(("licences", templates), lambda: LicenceAutomaton(templates))
         return pd.DataFrame([automaton.find(t) for t in texts], columns=["n_words", "phrases", "spans"])
 
     return run(text)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from caseflow.llm import bpe, decontaminate, licenses, secrets, toxicity
-from caseflow.llm.license_texts import MIT, PHRASES
+from caseflow.llm.license_texts import MIT, PHRASES, TEMPLATES
 
 
 @pytest.fixture(scope="module")
@@ -130,6 +130,16 @@ def test_licences(spark, docs, none):
     assert none.select(licenses.licences_found(F.col("text"))).count() == 0
 
 
+def test_each_licence_text_has_its_own_label(spark):
+    automaton = licenses.LicenceAutomaton()
+    assert {"mpl", "cc0", "unlicense", "zlib", "boost"} <= {label for label, _ in TEMPLATES}
+    for label, text in TEMPLATES:
+        assert [s["label"] for s in automaton.find(f"before {text} after")["spans"]] == [label]
+    own = spark.createDataFrame([("house", "you may read this text at home on any day")], "label string, text string")
+    found = own.select(licenses.licences_found(F.col("text"), own.collect()).alias("f")).first()["f"]
+    assert [s["label"] for s in found["spans"]] == ["house"]
+
+
 def test_toxicity_learns_from_positives_and_keeps_clean_rows(spark, docs, none):
     # Invented documents; "grumblefoot" stands for an insult.
     chance = random.Random(1)
