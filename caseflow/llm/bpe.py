@@ -46,9 +46,9 @@ WORDS = re.compile(
 # library itself splits the text.
 OTHER_CLASSES = re.compile("[^\x00-\x1b\x20-\u0557\u2010-\u2027\u2030-\u205e\u20a0-\u20bf]")
 
-# Bounds of what each Python worker remembers, some 100 MB for either.
-WORD_ENTRIES = 400_000
-PAIR_ENTRIES = 1_000_000
+# Bounds of what each Python worker remembers, some 50 MB for either.
+WORD_ENTRIES = 200_000
+PAIR_ENTRIES = 400_000
 ROWS_AT_ONCE = 200
 
 
@@ -56,15 +56,21 @@ class Remembered(dict):
     """Results by key, worked out when first asked for.
 
     At most ``most`` are held, and none for text keys over ``longest`` characters.
+    Half of them are the latest; once these are full they replace the other half, so
+    keys in steady use stay.
     """
 
     def __init__(self, work: Callable[[Any], Any], most: int, longest: int | None = None):
         self.work, self.most, self.longest = work, most, longest
+        self.earlier: dict[Any, Any] = {}
 
     def __missing__(self, key: Any) -> Any:
-        result = self.work(key)
+        result = self.earlier.get(key)
+        if result is None:
+            result = self.work(key)
         if self.longest is None or len(key) <= self.longest:
-            if len(self) >= self.most:
+            if len(self) >= self.most // 2:
+                self.earlier = dict(self)
                 self.clear()
             self[key] = result
         return result
@@ -230,7 +236,12 @@ def decoded(ids: Column, vocabulary: Broadcast) -> Column:
 
 
 def encode_documents(
-    docs: DataFrame, vocabulary: Broadcast, text: str = "text", ids: str = "token_ids", back: str | None = None
+    docs: DataFrame,
+    vocabulary: Broadcast,
+    text: str = "text",
+    ids: str = "token_ids",
+    back: str | None = None,
+    keep_text: bool = True,
 ) -> DataFrame:
     """``docs`` with the token ids of every whole text in column ``ids``.
 
@@ -238,12 +249,14 @@ def encode_documents(
     directions then share one Python worker and its vocabulary. Results leave the
     worker every few rows, so its memory does not follow the size of Arrow batches.
     A null text counts as an empty one. All rows and other columns stay, repeated
-    rows included; earlier columns of these names are replaced.
+    rows included; earlier columns of these names are replaced. Without ``keep_text``
+    the text itself does not travel back from the worker.
     """
     kept = docs.drop(*[c for c in (ids, back) if c])
     added = [StructField(ids, ArrayType(IntegerType()))] + ([StructField(back, StringType())] if back else [])
-    schema = StructType(kept.schema.fields + added)
     at_text = kept.columns.index(text)
+    returned = [i for i in range(len(kept.columns)) if keep_text or i != at_text]
+    schema = StructType([kept.schema.fields[i] for i in returned] + added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = _built(vocabulary)
@@ -254,7 +267,7 @@ def encode_documents(
                 new = [pa.array(found, pa.list_(pa.int32()))]
                 if back:
                     new.append(pa.array([v.decode(f) for f in found], pa.string()))
-                yield pa.RecordBatch.from_arrays([*part.columns, *new], schema.names)
+                yield pa.RecordBatch.from_arrays([*map(part.column, returned), *new], schema.names)
 
     return kept.mapInArrow(run, schema)
 
@@ -262,7 +275,7 @@ def encode_documents(
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Encode and decode every document: token count and digests of ids and text."""
     docs = read(spark, root, "documents").select("doc_id", "text")
-    return encode_documents(docs, load_vocabulary(spark), back="decoded").select(
+    return encode_documents(docs, load_vocabulary(spark), back="decoded", keep_text=False).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         joined_sha256(F.col("token_ids")).alias("ids_sha256"),
