@@ -8,6 +8,10 @@ store after several batches equals the store after their union, in any order
 and however often a batch is replayed. Every fold is therefore one aggregation
 on ``case_id`` with map-side partial aggregation, and a key holding a large
 share of the rows is reduced inside each task before anything is shuffled.
+
+Most stored rows are the only one of their key and no change names them. The keys
+that repeat or change are found first, from the key column, and only their rows
+take part in the aggregation.
 """
 
 from __future__ import annotations
@@ -69,11 +73,28 @@ def _row_from(cand: str, keep_provenance: bool = False) -> list[Column]:
     return cols
 
 
-def dedupe_store(store: DataFrame) -> DataFrame:
+def repeated_keys(store: DataFrame) -> DataFrame:
+    """Keys that more than one stored row has, found from the key column alone."""
+    counted = store.groupBy("case_id").agg(F.count(F.lit(1)).alias("n"))
+    return counted.filter((F.col("n") > 1) & F.col("case_id").isNotNull()).select("case_id")
+
+
+def dedupe_store(store: DataFrame, limit: int = keysets.BROADCAST_KEYS) -> DataFrame:
     """One typed row per case key: latest updated wins, then the greatest row
-    column by column in table order (text by code point, nulls lowest)."""
-    best = stored_candidates(store).groupBy("case_id").agg(F.max("cand").alias("w"))
-    return best.select(*_row_from("w"))
+    column by column in table order (text by code point, nulls lowest).
+
+    Only rows whose key repeats are shuffled; the others stay where they lie. With
+    more than ``limit`` repeated keys the whole store is. A row without a key stays.
+    """
+    best = lambda rows: stored_candidates(rows).groupBy("case_id").agg(F.max("cand").alias("w")).select(*_row_from("w"))
+    repeated = repeated_keys(store)
+    if not keysets.small_enough(repeated, limit):
+        return best(store.filter(F.col("case_id").isNotNull())).unionByName(
+            store.filter(F.col("case_id").isNull()).select(*CASE_COLUMNS)
+        )
+    keys = F.broadcast(repeated)
+    alone = store.join(keys, "case_id", "left_anti").select(*CASE_COLUMNS)
+    return alone.unionByName(best(store.join(keys, "case_id", "left_semi")))
 
 
 def fold(store: DataFrame, changes: DataFrame) -> DataFrame:
@@ -111,22 +132,24 @@ def upsert_cases(
     """The store after upserting ``changes``: whole rows replaced or inserted,
     nothing merged field by field and nothing deleted.
 
-    With ``store_unique`` (the store already holds one row per key, as every
-    store this library writes does) and few enough changed keys (``bound`` or
-    a count, at most ``limit``), only the changed keys are folded and every
-    other stored row is kept where it lies: the store is not shuffled.
-    ``keep_provenance`` adds the provenance columns for a store that later
-    folds will read.
+    Only rows whose key changes or repeats are folded; every other stored row is
+    kept where it lies, so the store is not shuffled. Repeated keys are looked up
+    first, unless ``store_unique`` says that the store holds one row per key (as
+    every store this library writes does); ``bound`` is then an upper bound of the
+    number of changed keys, if known. With more than ``limit`` such keys the whole
+    store is folded. ``keep_provenance`` adds the provenance columns for a store
+    that later folds will read.
     """
     out_cols = CASE_COLUMNS + (PROVENANCE if keep_provenance else [])
-    if store_unique:
-        touched = changes.select("case_id").distinct()
-        fits = bound <= limit if bound is not None else keysets.small_enough(touched, limit)
-        if fits:
-            keyed = F.broadcast(touched)
-            changed = folded_rows(fold(store.join(keyed, "case_id", "left_semi"), changes), "after", keep_provenance)
-            kept = with_provenance(store.join(keyed, "case_id", "left_anti")).select(*out_cols)
-            return kept.unionByName(changed)
+    moving = changes.select("case_id")
+    if not store_unique:
+        moving, bound = moving.unionByName(repeated_keys(store)), None
+    moving = moving.distinct()
+    if bound <= limit if bound is not None else keysets.small_enough(moving, limit):
+        keyed = F.broadcast(moving)
+        changed = folded_rows(fold(store.join(keyed, "case_id", "left_semi"), changes), "after", keep_provenance)
+        kept = with_provenance(store.join(keyed, "case_id", "left_anti")).select(*out_cols)
+        return kept.unionByName(changed)
     return folded_rows(fold(store, changes), "after", keep_provenance)
 
 

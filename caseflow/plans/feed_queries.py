@@ -72,7 +72,8 @@ def latest_change_per_case(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_cases(spark: SparkSession, root: str) -> DataFrame:
     """The store, reduced to one row per key, after upserting every valid line."""
-    return upsert.upsert_cases(typed_cases(spark, root), valid_changes(spark, root))
+    classified = stage_classified(read_feed_lines(spark, root), f"{new_run_folder(spark, 'upsert_cases')}/classified")
+    return upsert.upsert_cases(typed_cases(spark, root), feed.valid_changes(classified))
 
 
 def line_counts(classified: DataFrame) -> tuple[int, int]:
@@ -108,11 +109,6 @@ def inserted_keys(spark: SparkSession, root: str) -> DataFrame:
     return keysets.drop_keys(changes, known, bound=bound)
 
 
-def dedupe_store(spark: SparkSession, root: str) -> DataFrame:
-    """The exported store reduced to one typed row per case key."""
-    return upsert.dedupe_store(typed_cases(spark, root))
-
-
 # Valid feed lines in DuckDB: JSON objects with a 1-18 digit key and a parseable
 # updated time.
 _PARSED_LINES = (

@@ -54,7 +54,7 @@ CASES = [
     (dq.feed_rejects, dq.FEED_REJECTS_SQL),
     (dq.latest_change_per_case, dq.LATEST_CHANGE_PER_CASE_SQL),
     (dq.inserted_keys, dq.INSERTED_KEYS_SQL),
-    (dq.dedupe_store, dq.DEDUPE_STORE_SQL),
+    (sq.dedupe_store, dq.DEDUPE_STORE_SQL),
     (dq.upsert_cases, dq.UPSERT_CASES_SQL),
     (dq.upsert_audit, dq.UPSERT_AUDIT_SQL),
     (dq.feed_lag, dq.FEED_LAG_SQL),

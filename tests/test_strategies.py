@@ -60,3 +60,26 @@ def test_upsert_on_unique_store_touches_only_changed_keys(spark, sf0001):
     assert _rows(whole) == _rows(touched)
     plan = touched._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def _under_exchange(df, marker: str) -> bool:
+    """Whether a plan node naming ``marker`` feeds a hash exchange of rows."""
+    path: list[tuple[int, str]] = []
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        path = [step for step in path if step[0] < depth] + [(depth, line)]
+        if marker in line and any("Exchange hashpartitioning" in above for _, above in path[:-1]):
+            return True
+    return False
+
+
+def test_single_unchanged_rows_are_not_shuffled(spark, sf0001):
+    store, changes = typed_cases(spark, sf0001), dq.valid_changes(spark, sf0001)
+    for narrow, whole in (
+        (upsert.dedupe_store(store), upsert.dedupe_store(store, limit=0)),
+        (upsert.upsert_cases(store, changes), upsert.upsert_cases(store, changes, limit=0)),
+    ):
+        assert _rows(narrow) == _rows(whole)
+        # The rows that stay come from the anti join; those that are folded from the semi join.
+        assert "LeftAnti" in narrow._jdf.queryExecution().executedPlan().toString()
+        assert _under_exchange(narrow, "LeftSemi") and not _under_exchange(narrow, "LeftAnti")
