@@ -3,18 +3,18 @@
 Statistics are computed as one wide aggregation (a single pass, partial
 aggregation in every task, a handful of bytes per task shuffled) and then
 turned into one row per measured column. Approximate quartiles use Spark's
-mergeable quantile sketch. Exact quantiles use a distributed selection by
-value buckets, which never gathers the column in one place.
+mergeable quantile sketch. Exact quantiles use a distributed selection, which
+never gathers the column in one place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseflow.operators.quantiles import group_quantiles
 from caseflow.schema import FEATURE_SLOTS
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -145,135 +145,20 @@ def profile_columns() -> dict[str, Column]:
     return cols
 
 
-def _target_rank(p: float, n: int) -> int:
-    # Smallest k with k >= p*n, computed on the decimal text of p so that
-    # 0.1 * 5010 is exactly 501.
-    k = Fraction(str(p)) * n
-    return max(1, -(-k.numerator // k.denominator))
-
-
 def exact_quantiles(
     df: DataFrame,
     col: str,
     probabilities: Sequence[float] = TARGET_PROBABILITIES,
-    buckets: int = 4096,
-    gather_limit: int = 50_000,
+    slices: int | None = None,
 ) -> DataFrame:
     """For each p, the smallest value v with at least p*n of the n non-null values
-    at or below v; in hours and days.
-
-    Distributed selection: each pass counts rows per value bucket inside the
-    current range of every probability (a grouped count, aggregated partially
-    in each task), then narrows each range to the bucket holding the wanted
-    rank. Buckets are built from the bucket's own min and max, so a narrowed
-    range holds exactly that bucket's rows. Once a range holds at most
-    ``gather_limit`` rows, or a single value, it is resolved directly. Only
-    bucket histograms (at most ``buckets`` rows per probability) reach the
-    driver, never the column itself.
+    at or below v; in hours and days. Null hours when there are no values.
+
+    One pass for all probabilities (see ``caseflow.operators.quantiles``).
     """
-    spark = df.sparkSession
-    present = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    # Non-finite values sit at the ends of the order (NaN above +inf, as Spark
-    # orders them) and are counted, not bucketed.
-    finite = ~F.isnan("v") & (F.abs(F.col("v")) < F.lit(float("inf")))
-    stats = present.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("v") == F.lit(float("-inf"))).alias("neg_inf"),
-        F.count_if(F.col("v") == F.lit(float("inf"))).alias("pos_inf"),
-        F.count_if(F.isnan("v")).alias("nan"),
-        F.min(F.when(finite, F.col("v"))).alias("lo"),
-        F.max(F.when(finite, F.col("v"))).alias("hi"),
-    ).first()
-    values = present.filter(finite)
-    n = int(stats["n"])
-    below_finite = int(stats["neg_inf"])
-    finite_n = n - below_finite - int(stats["pos_inf"]) - int(stats["nan"])
-    results: dict[float, float | None] = {}
-    state = {}
-    for p in probabilities:
-        if n == 0:
-            results[p] = None
-            continue
-        k = _target_rank(p, n)
-        if k <= below_finite:
-            results[p] = float("-inf")
-        elif k > below_finite + finite_n:
-            results[p] = float("inf") if k <= n - int(stats["nan"]) else float("nan")
-        else:
-            # state per probability: (lo, hi, rows below lo, rank wanted, rows in range)
-            state[p] = (stats["lo"], stats["hi"], below_finite, k, finite_n)
-    while state:
-        done = {}
-        for p, (lo, hi, below, k, size) in state.items():
-            if lo == hi:
-                done[p] = lo
-        for p in done:
-            results[p] = done[p]
-            del state[p]
-        if not state:
-            break
-        # Small ranges, and ranges too narrow to split in floating point, are
-        # resolved from their distinct values.
-        small = {
-            p: s for p, s in state.items() if s[4] <= gather_limit or s[1] / 2 - s[0] / 2 == 0
-        }
-        for p, (lo, hi, below, k, size) in small.items():
-            vals = (
-                values.filter((F.col("v") >= lo) & (F.col("v") <= hi))
-                .groupBy("v")
-                .agg(F.count(F.lit(1)).alias("c"))
-                .orderBy("v")
-                .collect()
-            )
-            run = below
-            for r in vals:
-                run += r["c"]
-                if run >= k:
-                    results[p] = r["v"]
-                    break
-            del state[p]
-        if not state:
-            break
-        probs = list(state)
-        tagged = values.select(
-            "v",
-            F.explode(
-                F.array(
-                    *[
-                        F.when(
-                            (F.col("v") >= state[p][0]) & (F.col("v") <= state[p][1]), F.lit(i)
-                        )
-                        for i, p in enumerate(probs)
-                    ]
-                )
-            ).alias("pi"),
-        ).filter(F.col("pi").isNotNull())
-        lo_col = F.element_at(F.array(*[F.lit(float(state[p][0])) for p in probs]), F.col("pi") + 1)
-        hi_col = F.element_at(F.array(*[F.lit(float(state[p][1])) for p in probs]), F.col("pi") + 1)
-        # Halves keep the span finite even for the largest doubles.
-        span = hi_col / F.lit(2.0) - lo_col / F.lit(2.0)
-        bucket = F.least(
-            F.floor((F.col("v") / F.lit(2.0) - lo_col / F.lit(2.0)) / span * F.lit(float(buckets))),
-            F.lit(buckets - 1),
-        )
-        hist = (
-            tagged.groupBy("pi", bucket.alias("b"))
-            .agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("bmin"), F.max("v").alias("bmax"))
-            .collect()
-        )
-        by_p: dict[int, list] = {}
-        for r in hist:
-            by_p.setdefault(r["pi"], []).append(r)
-        new_state = {}
-        for i, p in enumerate(probs):
-            lo, hi, below, k, size = state[p]
-            run = below
-            for r in sorted(by_p.get(i, []), key=lambda r: r["b"]):
-                if run + r["c"] >= k:
-                    new_state[p] = (r["bmin"], r["bmax"], run, k, r["c"])
-                    break
-                run += r["c"]
-        state = new_state
-    rows = [(float(p), results.get(p)) for p in probabilities]
-    out = spark.createDataFrame(rows, "probability double, hours double")
-    return out.select("probability", "hours", (F.col("hours") / F.lit(24.0)).alias("days"))
+    rows = df.select(F.lit(0).alias("every"), F.col(col).cast("double").alias("v"))
+    found = group_quantiles(rows, "every", "v", probabilities, slices).select("probability", F.col("quantile").alias("hours"))
+    asked = df.sparkSession.createDataFrame([(float(p),) for p in probabilities], "probability double")
+    return asked.join(F.broadcast(found), "probability", "left").select(
+        "probability", "hours", (F.col("hours") / F.lit(24.0)).alias("days")
+    )

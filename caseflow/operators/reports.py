@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.functions.columns import is_missing, round_half_up_ratio
-from caseflow.functions.timefmt import days_between
+from caseflow.functions.timefmt import days_between, elapsed_hours
+from caseflow.operators.quantiles import group_quantiles
 
 
 def _days() -> Column:
@@ -151,3 +152,45 @@ def agency_resolution_trend(cases: DataFrame) -> DataFrame:
     return both.groupBy(
         "responsible_agency", F.year("opened").alias("year"), F.month("opened").alias("month")
     ).agg(_avg_days().alias("avg_days_to_close"), F.count("case_id").alias("total_cases"))
+
+
+def category_resolution_quantiles(cases: DataFrame, slices: int | None = None) -> DataFrame:
+    """Per category (null is its own group), over cases with both times: the exact
+    median and 90th percentile of elapsed hours, each a value that occurs, and the
+    number of cases. Repeated rows count each time."""
+    both = cases.filter(F.col("opened").isNotNull() & F.col("closed").isNotNull())
+    hours = both.select("category", elapsed_hours("opened", "closed").alias("hours"))
+    found = group_quantiles(hours, "category", "hours", (0.5, 0.9), slices)
+    of = lambda p: F.max(F.when(F.col("probability") == p, F.col("quantile")))
+    return found.groupBy("category").agg(
+        of(0.5).alias("median_hours"), of(0.9).alias("p90_hours"), F.first("n").alias("total_cases")
+    )
+
+
+def closure_curve(cases: DataFrame, as_of: Column) -> DataFrame:
+    """Share of each category's cases still open after each number of days.
+
+    ``cases`` holds one row per case. Open cases count for as long as they have been
+    open on the date ``as_of``: they are at risk of closing up to then and say nothing
+    about later days. One row per category and number of days on which a case closed:
+    ``at_risk`` (cases with at least that many days), ``closed_cases`` and
+    ``share_open``, the running product of the shares that did not close.
+
+    Cases are counted per category and day first, so each category's running
+    product covers at most one row per day however many cases it has.
+    """
+    days = F.datediff(F.coalesce(F.to_date("closed"), as_of), F.to_date("opened"))
+    counted = (
+        cases.filter(F.col("opened").isNotNull())
+        .select("category", days.alias("days"), F.col("closed").isNotNull().alias("is_closed"))
+        .filter(F.col("days") >= 0)
+        .groupBy("category", "days")
+        .agg(F.count(F.lit(1)).alias("cases"), F.count_if("is_closed").alias("closed_cases"))
+    )
+    longest_first = Window.partitionBy("category").orderBy(F.desc("days"))
+    shortest_first = Window.partitionBy("category").orderBy("days")
+    at_risk = counted.withColumn("at_risk", F.sum("cases").over(longest_first)).filter(F.col("closed_cases") > 0)
+    stayed = F.lit(1.0) - F.col("closed_cases") / F.col("at_risk")
+    return at_risk.select(
+        "category", "days", "at_risk", "closed_cases", F.product(stayed).over(shortest_first).alias("share_open")
+    )

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.operators import reports
+from caseflow.operators import reports, upsert
 from caseflow.operators.model import TEST, TRAIN, VALIDATION, temporal_split
 from caseflow.operators.points import opened_on
-from caseflow.plans.sql_fragments import WITH_TYPED, half_up_ratio_sql
+from caseflow.plans.feed_queries import DEDUPE_STORE_SQL
+from caseflow.plans.sql_fragments import TYPED_CASES_SELECT, WITH_TYPED, half_up_ratio_sql
 from caseflow.plans.store_queries import MAP_DAY, typed_cases
 from caseflow.sources.tables import read_feature_table
 
@@ -213,3 +214,41 @@ AGENCY_RESOLUTION_TREND_SQL = WITH_TYPED + (
     f"{half_up_ratio_sql(f'sum({_DAYS})', f'count({_DAYS})')} AS avg_days_to_close, count(case_id) AS total_cases "
     "FROM typed WHERE opened IS NOT NULL AND closed IS NOT NULL GROUP BY 1, 2, 3"
 )
+
+
+def category_resolution_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median and 90th percentile of hours to close per category, which a few
+    very long cases cannot skew."""
+    return reports.category_resolution_quantiles(typed_cases(spark, root))
+
+
+CATEGORY_RESOLUTION_QUANTILES_SQL = WITH_TYPED + (
+    ", h AS (SELECT category, CAST(date_sub('second', opened, closed) AS DOUBLE) / 3600.0 AS hours "
+    "FROM typed WHERE opened IS NOT NULL AND closed IS NOT NULL), "
+    "r AS (SELECT category, hours, row_number() OVER (PARTITION BY category ORDER BY hours) AS r, "
+    "count(*) OVER (PARTITION BY category) AS n FROM h) "
+    "SELECT category, max(hours) FILTER (r = (n + 1) // 2) AS median_hours, "
+    "max(hours) FILTER (r = (9 * n + 9) // 10) AS p90_hours, max(n) AS total_cases FROM r GROUP BY category"
+)
+
+
+def closure_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Share of cases still open after each number of days, per category. Cases that
+    are still open count up to the store's last load."""
+    cases = typed_cases(spark, root)
+    loaded = cases.agg(F.to_date(F.max("data_loaded_at"))).first()[0]
+    one_each = upsert.dedupe_store(cases).select("category", "opened", "closed")
+    return reports.closure_curve(one_each, F.lit(loaded).cast("date"))
+
+
+CLOSURE_CURVE_SQL = (
+    f"WITH one_each AS ({DEDUPE_STORE_SQL}), typed AS ({TYPED_CASES_SELECT}), "
+    "d AS (SELECT category, closed IS NOT NULL AS done, CAST(coalesce(closed, (SELECT max(data_loaded_at) FROM typed)) AS DATE) "
+    "- CAST(opened AS DATE) AS days FROM one_each WHERE opened IS NOT NULL), "
+    "c AS (SELECT category, CAST(days AS INTEGER) AS days, count(*) AS cases, count(*) FILTER (done) AS closed_cases "
+    "FROM d WHERE days >= 0 GROUP BY ALL), "
+    "r AS (SELECT *, CAST(sum(cases) OVER (PARTITION BY category ORDER BY days DESC) AS BIGINT) AS at_risk FROM c) "
+    "SELECT category, days, at_risk, closed_cases, "
+    "product(1.0::DOUBLE - closed_cases / at_risk) OVER (PARTITION BY category ORDER BY days) AS share_open "
+    "FROM r WHERE closed_cases > 0"
+)

@@ -8,7 +8,8 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from caseflow.operators import features, model, profile
+from caseflow.operators import features, model, profile, reports
+from caseflow.operators.quantiles import group_quantiles
 from caseflow.plans import feature_queries as fq
 from caseflow.plans import jobs
 from caseflow.plans import store_queries as sq
@@ -86,11 +87,11 @@ def test_approximate_quantiles_meet_rank_bound(spark, sf001):
         assert r["days"] == pytest.approx(r["hours"] / 24)
 
 
-def test_exact_quantiles_small_gather_and_bucket_paths_agree(spark, sf001):
+def test_exact_quantiles_do_not_depend_on_slices(spark, sf001):
     rows = fq.feature_rows(spark, sf001)
     direct = profile.exact_quantiles(rows, "resolution_hours").collect()
-    narrowed = profile.exact_quantiles(rows, "resolution_hours", buckets=4, gather_limit=10).collect()
-    assert [r["hours"] for r in direct] == [r["hours"] for r in narrowed]
+    narrowed = profile.exact_quantiles(rows, "resolution_hours", slices=40).collect()
+    assert sorted(direct) == sorted(narrowed)
 
 
 def test_sample_per_split_size_and_partition_independence(spark, sf001):
@@ -184,17 +185,46 @@ def _exact_quantile(values, p):
     return ordered[k - 1]
 
 
-@pytest.mark.parametrize("buckets,gather", [(4096, 50_000), (3, 2)])
-def test_exact_quantiles_brute_force_with_odd_values(spark, buckets, gather):
+@pytest.mark.parametrize("slices", [None, 1, 30])
+def test_exact_quantiles_brute_force_with_odd_values(spark, slices):
     # Invented values: repeats, a hot value, infinities, NaN and the largest doubles.
     values = [1.0, 1.0, 2.5, -3.0, 7.0] * 40 + [5.0] * 300 + [float("inf"), float("-inf"), float("nan")] * 3
     values += [1.7e308, -1.7e308, 0.0, -0.0]
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double")
     probs = (0.001, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99, 0.999, 1.0)
-    got = profile.exact_quantiles(df, "x", probs, buckets=buckets, gather_limit=gather).collect()
+    got = profile.exact_quantiles(df, "x", probs, slices=slices).collect()
+    assert len(got) == len(probs)
     for r in got:
         want = _exact_quantile(values, r["probability"])
         if math.isnan(want):
             assert math.isnan(r["hours"])
         else:
             assert r["hours"] == want, r["probability"]
+
+
+@pytest.mark.parametrize("slices", [None, 25])
+def test_quantiles_of_groups_equal_a_plain_sort(spark, slices):
+    # Invented rows: one group holds most of them, another a single one, a third only nulls.
+    rows = [("hot", float(i * 7919 % 4_001) / 4) for i in range(6_000)] + [("one", 3.0), ("none", None), (None, 2.0), (None, 1.0)]
+    rows += [(f"g{i % 40}", float(i % 13)) for i in range(900)]
+    df = spark.createDataFrame(rows, "name string, x double").repartition(7)
+    probs = (0.1, 0.5, 0.9, 1.0)
+    got = {(r["name"], r["probability"]): (r["quantile"], r["n"]) for r in group_quantiles(df, "name", "x", probs, slices).collect()}
+    groups = {g: [x for name, x in rows if name == g and x is not None] for g, _ in rows}
+    assert got == {(g, p): (_exact_quantile(v, p), len(v)) for g, v in groups.items() if v for p in probs}
+
+
+def test_quantiles_read_their_rows_once(spark, sf0001):
+    """The rows are scanned to count values; later steps read the written counts."""
+    plan = profile.exact_quantiles(fq.feature_rows(spark, sf0001), "resolution_hours")._jdf.queryExecution().executedPlan().toString()
+    assert "feature_rows.parquet" not in plan
+
+
+def test_share_open_counts_open_cases(spark):
+    # Invented cases: three closed after 1, 1 and 4 days, one open for 2 days.
+    rows = [("a", "01", "02"), ("a", "01", "02"), ("a", "01", "05"), ("a", "08", None), ("b", "09", "08"), ("a", None, "02")]
+    cases = spark.createDataFrame(rows, "category string, o string, c string").select(
+        "category", *[F.to_timestamp_ntz(F.concat(F.lit("2026-01-"), x)).alias(n) for x, n in (("o", "opened"), ("c", "closed"))]
+    )
+    found = reports.closure_curve(cases, F.lit("2026-01-10").cast("date")).collect()
+    assert [tuple(r) for r in found] == [("a", 1, 4, 2, 0.5), ("a", 4, 1, 1, 0.0)]

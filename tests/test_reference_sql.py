@@ -49,6 +49,8 @@ CASES = [
     (rq.row_counts, rq.ROW_COUNTS_SQL),
     (rq.open_case_backlog, rq.OPEN_CASE_BACKLOG_SQL),
     (rq.agency_resolution_trend, rq.AGENCY_RESOLUTION_TREND_SQL),
+    (rq.category_resolution_quantiles, rq.CATEGORY_RESOLUTION_QUANTILES_SQL),
+    (rq.closure_curve, rq.CLOSURE_CURVE_SQL),
     (dq.scan_change_feed, dq.SCAN_CHANGE_FEED_SQL),
     (dq.changed_since, dq.CHANGED_SINCE_SQL),
     (dq.feed_rejects, dq.FEED_REJECTS_SQL),
