@@ -187,10 +187,10 @@ CONFORMED_VALID_FEED_SQL = (
 _PAYLOAD_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in CASE_COLUMNS if c != "case_id")
 
 
-def winner_sql(candidates: str) -> str:
-    """DuckDB SQL keeping, per case_id, the greatest row of ``candidates``."""
+def winner_sql(candidates: str, key: str = "case_id") -> str:
+    """DuckDB SQL keeping, per ``key``, the greatest row of ``candidates``."""
     return (
-        f"SELECT {', '.join(CASE_COLUMNS)} FROM (SELECT *, row_number() OVER (PARTITION BY case_id "
+        f"SELECT {', '.join(CASE_COLUMNS)} FROM (SELECT *, row_number() OVER (PARTITION BY {key} "
         f"ORDER BY updated DESC NULLS LAST, src DESC, body DESC NULLS LAST, {_PAYLOAD_ORDER}) AS rn "
         f"FROM ({candidates})) WHERE rn = 1"
     )

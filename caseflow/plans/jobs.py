@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.labels import HOURS_CAP
 from caseflow.functions.timefmt import day_range
-from caseflow.operators import cleaning, feed, features, keysets, model, points, profile, reports, upsert
+from caseflow.operators import cleaning, feed, features, history, keysets, model, points, profile, reports, upsert
 from caseflow.plans.feed_queries import (
     AS_OF,
     CONFORMED_VALID_FEED_SQL,
@@ -30,6 +30,7 @@ from caseflow.plans.report_queries import RESOLUTION_BY_CATEGORY_SQL
 from caseflow.plans.sql_fragments import TYPED_CASES_SELECT, WITH_TYPED
 from caseflow.plans.store_queries import MAP_DAY, MAP_POINTS_SQL, code_map_sql, typed_cases
 from caseflow.schema import CASE_COLUMNS, CASE_SCHEMA, FEATURE_TABLE_SCHEMA
+from caseflow.sources.json_pages import read_json_pages
 from caseflow.sources.storage import (
     new_run_folder,
     read_documents,
@@ -112,14 +113,14 @@ def ingest_batch(
     store: DataFrame,
     lines: DataFrame,
     out: str,
-    as_of: str,
+    as_of: str | None,
     lookback_days: int = LOOKBACK_DAYS,
     store_unique: bool = False,
 ) -> tuple[str, DataFrame]:
     """Apply one batch of landed lines to a typed store.
 
     Rejected lines go to ``out/rejects`` with their reason; valid lines older
-    than the cutoff are dropped; the rest are folded into the store, which is
+    than the cutoff are dropped, if ``as_of`` gives one; the rest are folded into the store, which is
     written to ``out/store``; the counts go to ``out/audit``. Returns the new
     store's folder and the audit read back.
 
@@ -131,7 +132,9 @@ def ingest_batch(
     classified = stage_classified(lines, f"{out}/classified")
     write_parquet(feed.rejected_lines(classified), f"{out}/rejects")
     received, rejected = line_counts(classified)
-    recent = feed.changed_since(feed.valid_changes(classified), as_of, lookback_days)
+    recent = feed.valid_changes(classified)
+    if as_of is not None:
+        recent = feed.changed_since(recent, as_of, lookback_days)
     # The fold of the keys the batch touches is small: it is written once and
     # gives both the audit and, for a one-row-per-key store, the changed rows.
     write_parquet(upsert.touched_fold(store, recent, bound=received), f"{out}/touched")
@@ -179,6 +182,52 @@ DAILY_INGEST_SQL = WITH_TYPED + winner_sql(
 )
 
 
+def ingest_json_pages(
+    spark: SparkSession, root: str, pages: str, out: str | None = None, store: str | None = None
+) -> DataFrame:
+    """Upsert change records from files that each hold one JSON array; return the new store.
+
+    All files below ``pages`` are read. Rejected records go to ``rejects`` with their
+    reason, the counts to ``audit``, the store to ``store``. It starts from the exported
+    store in ``root``, or with ``store`` from the folder of an earlier ingest's store.
+    """
+    path = _out(spark, out, "ingest_json_pages")
+    current = typed_cases(spark, root) if store is None else read_parquet(spark, store)
+    lines = read_json_pages(spark, pages)
+    store_path, _ = ingest_batch(spark, current, lines, path, as_of=None, store_unique=store is not None)
+    return read_parquet(spark, store_path, CASE_SCHEMA)
+
+
+def case_history(spark: SparkSession, root: str, out: str | None = None, earlier: str | None = None) -> DataFrame:
+    """Write every known version of each case, with the time span in which it was current.
+
+    The versions come from the exported store and all valid feed lines in ``root``. With
+    ``earlier``, the ``history`` folder of an earlier run, its table is extended by the
+    feed lines in ``root`` instead.
+    """
+    path = _out(spark, out, "case_history")
+    changes = feed.valid_changes(stage_classified(read_feed_lines(spark, root), f"{path}/classified"))
+    if earlier is None:
+        versions = history.case_history(typed_cases(spark, root), changes)
+    else:
+        versions = history.extend_history(read_parquet(spark, earlier), changes)
+    write_parquet(versions, f"{path}/history")
+    return read_parquet(spark, f"{path}/history").select(*history.HISTORY_COLUMNS)
+
+
+CASE_HISTORY_SQL = WITH_TYPED + (
+    ", versions AS ("
+    + winner_sql(
+        f"SELECT {', '.join(CASE_COLUMNS)}, 0 AS src, NULL::VARCHAR AS body FROM typed UNION ALL "
+        f"SELECT {', '.join(CASE_COLUMNS)}, 1 AS src, body FROM ({CONFORMED_VALID_FEED_SQL})",
+        key="case_id, updated",
+    )
+    + ") SELECT case_id, CAST(row_number() OVER w AS INTEGER) AS version, updated AS valid_from, "
+    "lead(updated) OVER w AS valid_to, status, opened, closed, responsible_agency "
+    "FROM versions WINDOW w AS (PARTITION BY case_id ORDER BY updated NULLS FIRST)"
+)
+
+
 # ---------------------------------------------------------------- reports and map
 
 REPORT_NAMES = ("resolution_by_category", "volume_by_neighborhood", "monthly_seasonality", "resolution_by_neighborhood")

@@ -17,6 +17,8 @@ from caseflow.streaming import refresh
 JOBS = {
     "typed_case_snapshot": jobs.typed_case_snapshot,
     "daily_ingest": jobs.daily_ingest,
+    "ingest_json_pages": jobs.ingest_json_pages,
+    "case_history": jobs.case_history,
     "daily_reports": jobs.daily_reports,
     "day_map": jobs.day_map,
     "feature_job": jobs.feature_job,
@@ -39,7 +41,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", default=None, help="output folder for this run")
     parser.add_argument("--as-of", default=None, help="ingest day, yyyy-MM-dd")
     parser.add_argument("--day", default=None, help="map day, yyyy-MM-dd")
-    parser.add_argument("--store", default=None, help="daily_ingest, daily_run: folder of an earlier run's store")
+    parser.add_argument("--store", default=None, help="daily_ingest, daily_run, ingest_json_pages: folder of an earlier run's store")
+    parser.add_argument("--pages", default=None, help="ingest_json_pages: folder of files that each hold one JSON array")
+    parser.add_argument("--earlier", default=None, help="case_history: history folder of an earlier run, to extend")
     parser.add_argument("--landing", default=None, help="incremental_refresh: folder where feed files land")
     parser.add_argument("--files-per-batch", type=int, default=None, help="incremental_refresh: files per micro-batch")
     args = parser.parse_args(argv)
@@ -50,8 +54,14 @@ def main(argv: list[str] | None = None) -> None:
         kwargs["as_of"] = args.as_of
     if args.day and args.job in ("day_map", "daily_run"):
         kwargs["day"] = args.day
-    if args.store and args.job in ("daily_ingest", "daily_run"):
+    if args.store and args.job in ("daily_ingest", "daily_run", "ingest_json_pages"):
         kwargs["store"] = args.store
+    if args.job == "ingest_json_pages":
+        if not args.pages:
+            parser.error("ingest_json_pages needs --pages, the folder where the feed's files land")
+        kwargs["pages"] = args.pages
+    if args.earlier and args.job == "case_history":
+        kwargs["earlier"] = args.earlier
     if args.job == "incremental_refresh" and args.landing:
         if not args.out:
             parser.error("--landing needs --out, the folder that keeps the store and progress")

@@ -20,6 +20,8 @@ state is the store itself.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,10 +118,18 @@ def start_store(spark: SparkSession, store: DataFrame, out: str) -> None:
 
 
 def run_refresh(
-    spark: SparkSession, landing: str, out: str, pattern: str = "*", files_per_batch: int | None = None
+    spark: SparkSession,
+    landing: str,
+    out: str,
+    pattern: str = "*",
+    files_per_batch: int | None = None,
+    stream: Callable[..., DataFrame] = landed_lines_stream,
 ) -> list[int]:
     """Fold every line landed so far; returns the batch ids applied in this run.
 
+    ``stream`` reads the landed files: tables of lines, or with ``json_pages_stream``
+    files that each hold one JSON array.
+
     Restarting with the same ``out`` resumes from its checkpoint: lines already
     applied are not applied again and none are lost.
     """
@@ -130,7 +140,7 @@ def run_refresh(
         applied.append(batch_id)
 
     query = (
-        landed_lines_stream(spark, landing, pattern, files_per_batch)
+        stream(spark, landing, pattern, files_per_batch)
         .writeStream.foreachBatch(each)
         .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(availableNow=True)
@@ -157,13 +167,19 @@ def _refresh_from_tables(spark: SparkSession, root: str, out: str | None) -> str
 
 
 def refresh_from_landing(
-    spark: SparkSession, root: str, landing: str, out: str, pattern: str = "*", files_per_batch: int | None = None
+    spark: SparkSession,
+    root: str,
+    landing: str,
+    out: str,
+    pattern: str = "*",
+    files_per_batch: int | None = None,
+    stream: Callable[..., DataFrame] = landed_lines_stream,
 ) -> DataFrame:
     """Fold every file landed in ``landing`` since the last run into the store
     kept under ``out``; the first run starts from the export in ``root``.
     Returns the newest store."""
     start_store(spark, typed_cases(spark, root), out)
-    run_refresh(spark, landing, out, pattern=pattern, files_per_batch=files_per_batch)
+    run_refresh(spark, landing, out, pattern=pattern, files_per_batch=files_per_batch, stream=stream)
     return latest_store(spark, out)
 
 

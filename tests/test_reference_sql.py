@@ -69,6 +69,7 @@ CASES = [
     (jobs.write_parquet_roundtrip, rq.RESOLUTION_BY_CATEGORY_SQL),
     (jobs.write_feature_documents, fq.SCAN_FEATURE_TABLE_SQL),
     (jobs.daily_ingest, jobs.DAILY_INGEST_SQL),
+    (jobs.case_history, jobs.CASE_HISTORY_SQL),
     (jobs.daily_reports, jobs.DAILY_REPORTS_SQL),
     (jobs.day_map, jobs.DAY_MAP_SQL),
     (jobs.feature_job, jobs.FEATURE_JOB_SQL),
