@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -45,8 +46,10 @@ def temporal_split(
     features: DataFrame, last_train: int = LAST_TRAIN_YEAR, validation: int = VALIDATION_YEAR
 ) -> DataFrame:
     """Adds ``year`` and ``split`` (train up to ``last_train``, validation in
-    ``validation``, test after; null without a year)."""
-    with_year = features.withColumn("year", feature_year())
+    ``validation``, test after; null without a year). A table stored by year
+    already has its ``year``, and a filter on ``split`` then reads only the
+    years it needs."""
+    with_year = features if "year" in features.columns else features.withColumn("year", feature_year())
     return with_year.withColumn("split", split_of(F.col("year"), last_train, validation))
 
 
@@ -96,6 +99,32 @@ def train_forest(
     return forest.fit(data)
 
 
+def duration_bin(hours: str, bounds: Sequence[float]) -> F.Column:
+    """1 for hours up to the first bound, 2 up to the second, and so on; null hours have no bin."""
+    above = [F.when(F.col(hours) > F.lit(float(b)), 1).otherwise(0) for b in bounds]
+    return F.when(F.col(hours).isNotNull(), sum(above, F.lit(1)))
+
+
+def train_bin_forest(
+    train: DataFrame, bins: int, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH, seed: int = SEED
+) -> RandomForestClassificationModel:
+    """Fit the classification forest to ``bin`` (1 to ``bins``) on the feature vectors."""
+    # The number of classes is stated, for a small train split may lack some.
+    classes = {"ml_attr": {"type": "nominal", "name": "bin", "num_vals": bins}}
+    known = train.filter(F.col("bin").isNotNull())
+    data = with_vector(known).select("features_vec", (F.col("bin") - 1.0).alias("label", metadata=classes))
+    forest = RandomForestClassifier(
+        featuresCol="features_vec", labelCol="label", numTrees=trees, maxDepth=depth, seed=seed
+    )
+    return forest.fit(data)
+
+
+def predict_bins(forest: RandomForestClassificationModel, df: DataFrame) -> DataFrame:
+    """``df`` with the ``predicted_bin`` of each row."""
+    scored = forest.transform(with_vector(df)).withColumn("predicted_bin", F.col("prediction").cast("int") + 1)
+    return scored.drop("features_vec", "rawPrediction", "probability", "prediction")
+
+
 def predict(model: RandomForestRegressionModel, df: DataFrame) -> DataFrame:
     """``df`` with a ``prediction`` in label space."""
     vec = df if "features_vec" in df.columns else with_vector(df)

@@ -10,6 +10,7 @@ folder and defaults to a fresh folder below ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ from caseflow.sources.storage import (
     read_documents,
     read_json,
     read_parquet,
+    write_by_year,
     write_documents,
     write_json,
     write_parquet,
@@ -285,7 +287,8 @@ DAY_MAP_SQL = MAP_POINTS_SQL.replace("SELECT case_id, latitude", "SELECT latitud
 
 def build_feature_table(cases: DataFrame, out: str) -> DataFrame:
     """Fit the category codes on the closed cases of ``cases`` and write them to
-    ``out/codes``; write the feature table to ``out/features`` and return it.
+    ``out/codes``; write the feature table to ``out/features``, one folder per
+    year, and return it with its ``year``.
 
     The code table is small (one row per label) and is read back from storage,
     so the cases are scanned once to fit and once to encode.
@@ -297,14 +300,13 @@ def build_feature_table(cases: DataFrame, out: str) -> DataFrame:
     table = features.apply_codes(rows, codes).select(
         "case_id", features.feature_array().alias("features"), "resolution_hours"
     )
-    write_parquet(table, f"{out}/features")
-    return read_parquet(spark, f"{out}/features", FEATURE_TABLE_SCHEMA)
+    return write_by_year(table, f"{out}/features", model.feature_year())
 
 
 def feature_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build the feature table from the typed store and write it, with its codes."""
     path = _out(spark, out, "feature_job")
-    return build_feature_table(typed_cases(spark, root), path)
+    return build_feature_table(typed_cases(spark, root), path).select(*FEATURE_TABLE_SCHEMA.fieldNames())
 
 
 def _zero_if_missing(col: str) -> str:
@@ -381,6 +383,95 @@ def training_dev_run(spark: SparkSession, root: str, out: str | None = None) ->
     return read_json(spark, f"{path}/metrics", DEV_METRICS_SCHEMA)
 
 
+BACKTEST_SCHEMA = (
+    "year int, train_rows bigint, rows bigint, rmse double, mae double, r2 double, baseline_rmse double"
+)
+
+
+def rows_to_backtest(table: DataFrame, year: int) -> tuple[DataFrame, DataFrame]:
+    """Labelled rows of all years before ``year``, and those of ``year``."""
+    labelled = model.with_label(table).filter(F.col("label").isNotNull())
+    return labelled.filter(F.col("year") < year), labelled.filter(F.col("year") == year)
+
+
+def yearly_backtest(
+    spark: SparkSession, root: str, out: str | None = None, first_year: int = model.VALIDATION_YEAR, **forest
+) -> DataFrame:
+    """For each year from ``first_year``, train on all earlier years and score that year.
+
+    The feature table is written with one folder per year, so each fit and each score
+    reads only its years. ``baseline_rmse`` is the error of always predicting the mean
+    label of the earlier years. The metrics are saved as JSON.
+    """
+    path = _out(spark, out, "yearly_backtest")
+    table = write_by_year(read_feature_table(spark, root), f"{path}/features", model.feature_year())
+    years = sorted(r[0] for r in table.filter("year is not null").select("year").distinct().collect())
+    metrics = []
+    for year in [y for y in years if y >= first_year and y > years[0]]:
+        train, scored_year = rows_to_backtest(table, year)
+        known = train.agg(F.count(F.lit(1)).alias("rows"), F.avg("label").alias("mean")).first()
+        scored = model.predict(model.train_forest(train, **forest), scored_year).persist()
+        errors = model.regression_metrics(scored, "year").first()
+        away = F.col("label") - F.lit(known["mean"])
+        base = scored.agg(F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(away * away)).alias("rmse")).first()
+        scored.unpersist()
+        metrics.append((year, known["rows"], base["rows"], errors["rmse"], errors["mae"], errors["r2"], base["rmse"]))
+    write_json(spark.createDataFrame(metrics, BACKTEST_SCHEMA), f"{path}/metrics")
+    return read_json(spark, f"{path}/metrics", BACKTEST_SCHEMA)
+
+
+DURATION_BIN_SCHEMA = (
+    "split string, bin int, from_hours double, to_hours double, rows bigint, predicted_rows bigint, correct_rows bigint"
+)
+BIN_QUANTILES = (0.25, 0.5, 0.75)
+
+
+def save_bin_forest(forest: RandomForestClassificationModel, bounds: list[float], spark: SparkSession, path: str) -> None:
+    """A classification forest with the upper bounds of its bins, replacing an earlier one."""
+    forest.write().overwrite().save(f"{path}/forest")
+    write_json(spark.createDataFrame([(bounds,)], "bounds array<double>"), f"{path}/bounds")
+
+
+def load_bin_forest(spark: SparkSession, path: str) -> tuple[RandomForestClassificationModel, list[float]]:
+    """Load what ``save_bin_forest`` wrote."""
+    bounds = read_json(spark, f"{path}/bounds", "bounds array<double>").first()["bounds"]
+    return RandomForestClassificationModel.load(f"{path}/forest"), bounds
+
+
+def duration_bin_job(spark: SparkSession, root: str, out: str | None = None, **forest) -> DataFrame:
+    """Train, save and score a forest that predicts one of four ranges of hours to close.
+
+    The ranges are bounded by the quartiles of the train years' hours. One row per
+    held-out split and range: how many rows lie in it, were predicted in it, and both.
+    """
+    path = _out(spark, out, "duration_bin_job")
+    split = model.temporal_split(read_feature_table(spark, root))
+    train = split.filter((F.col("split") == model.TRAIN) & F.col("resolution_hours").isNotNull())
+    found = {r["probability"]: r["hours"] for r in profile.exact_quantiles(train, "resolution_hours", BIN_QUANTILES).collect()}
+    bounds = [found[p] for p in BIN_QUANTILES]
+    if None in bounds:
+        return spark.createDataFrame([], DURATION_BIN_SCHEMA)
+
+    fitted = model.train_bin_forest(train.withColumn("bin", model.duration_bin("resolution_hours", bounds)), len(bounds) + 1, **forest)
+    save_bin_forest(fitted, bounds, spark, f"{path}/model")
+    held_out = split.filter(F.col("split").isin(model.VALIDATION, model.TEST) & F.col("resolution_hours").isNotNull())
+    scored = model.predict_bins(fitted, held_out.withColumn("bin", model.duration_bin("resolution_hours", bounds)))
+    # At most one row per split, true bin and predicted bin.
+    pairs = scored.groupBy("split", "bin", "predicted_bin").agg(F.count(F.lit(1)).alias("n"))
+    ranges = [
+        F.struct(F.lit(i + 1).alias("of"), F.lit(low).cast("double").alias("from_hours"), F.lit(high).cast("double").alias("to_hours"))
+        for i, (low, high) in enumerate(zip([None, *bounds], [*bounds, None]))
+    ]
+    counted = lambda true: F.coalesce(F.sum(F.when(true, F.col("n"))), F.lit(0))
+    report = pairs.select("*", F.inline(F.array(*ranges))).groupBy("split", F.col("of").alias("bin"), "from_hours", "to_hours").agg(
+        counted(F.col("bin") == F.col("of")).alias("rows"),
+        counted(F.col("predicted_bin") == F.col("of")).alias("predicted_rows"),
+        counted((F.col("bin") == F.col("of")) & (F.col("predicted_bin") == F.col("of"))).alias("correct_rows"),
+    )
+    write_json(report, f"{path}/metrics")
+    return read_json(spark, f"{path}/metrics", DURATION_BIN_SCHEMA)
+
+
 def describe_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Profile the feature table; also write its row count and target quantiles."""
     path = _out(spark, out, "describe_features")

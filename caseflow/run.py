@@ -24,6 +24,8 @@ JOBS = {
     "feature_job": jobs.feature_job,
     "training_job": jobs.training_job,
     "training_dev_run": jobs.training_dev_run,
+    "yearly_backtest": jobs.yearly_backtest,
+    "duration_bin_job": jobs.duration_bin_job,
     "describe_features": jobs.describe_features,
     "predict_open_cases": jobs.predict_open_cases,
     "daily_run": jobs.daily_run,
@@ -31,7 +33,7 @@ JOBS = {
 }
 
 # Jobs whose result is small enough to print.
-PRINTED = {"daily_reports", "training_job", "training_dev_run", "describe_features", "daily_run"}
+PRINTED = {"daily_reports", "training_job", "training_dev_run", "yearly_backtest", "duration_bin_job", "describe_features", "daily_run"}
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -11,8 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -59,6 +59,17 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
+def write_by_year(features: DataFrame, path: str, year: Column) -> DataFrame:
+    """Write a feature table with one folder per year, and read it back with ``year``.
+
+    A filter on the year then reads that year's files only. Rows without a year have
+    a folder of their own.
+    """
+    write_parquet(features.withColumn("year", year), path, ["year"])
+    schema = StructType([*features.schema.fields, StructField("year", IntegerType())])
+    return read_parquet(features.sparkSession, path, schema)
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     reader = spark.read
     if schema is not None:
