@@ -2,13 +2,9 @@
 
 The landing folder is read with Structured Streaming (an explicit schema; by
 default all files landed since the last run per micro-batch) and each
-micro-batch is applied with ``foreachBatch``:
-
-* rejected lines go to ``rejects/batch_id=N`` with their reason;
-* valid lines are folded, landed day by landed day, into the store left by
-  batch ``N - 1`` (``store/batch_id=-1`` is the reduced starting store);
-* the new store goes to ``store/batch_id=N`` and one audit row per landed day
-  to ``audit/batch_id=N``.
+micro-batch is applied with ``foreachBatch`` to a store kept in key ranges, of
+which it writes only those that it changes (see ``caseflow.streaming.ranges``).
+Rejected lines are kept with their reason.
 
 Progress lives in the query's checkpoint. A batch that is retried after a
 failure writes the same folders again with the same rows, so retries are
@@ -22,25 +18,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from caseflow.operators import feed, upsert
-from caseflow.plans.feed_queries import UPSERT_CASES_SQL, stage_classified
+from caseflow.plans.feed_queries import UPSERT_CASES_SQL
 from caseflow.plans.store_queries import typed_cases
-from caseflow.schema import CASE_SCHEMA, FEED_LINE_SCHEMA
+from caseflow.schema import FEED_LINE_SCHEMA
 from caseflow.sources.storage import new_run_folder, read_parquet, write_parquet
 from caseflow.sources.tables import FEED_TABLE
-
-DAY = "landed_day"
-
-STORE_WITH_PROVENANCE = T.StructType(
-    CASE_SCHEMA.fields
-    + [T.StructField("from_change", T.IntegerType(), True), T.StructField("change_body", T.StringType(), True)]
-)
-INITIAL_BATCH = -1
+from caseflow.streaming.ranges import apply_batch, day_audit, latest_store, range_changes, start_store
 
 
 def landed_lines_stream(
@@ -49,8 +34,8 @@ def landed_lines_stream(
     """Landed feed lines as a stream, oldest files first.
 
     By default every file landed since the last run forms one micro-batch:
-    each micro-batch rewrites the store once, and the landing days inside it
-    are still applied in order, so catching up a backlog costs one rewrite.
+    each micro-batch rewrites a changed range once, and the landing days inside
+    it are still applied in order, so catching up a backlog costs one rewrite.
     ``files_per_batch`` caps the files per micro-batch instead.
     """
     reader = (
@@ -63,60 +48,6 @@ def landed_lines_stream(
     return reader.parquet(landing)
 
 
-def store_path(out: str, batch_id: int) -> str:
-    return f"{out}/store/batch_id={batch_id}"
-
-
-def apply_micro_batch(spark: SparkSession, lines: DataFrame, batch_id: int, out: str) -> None:
-    """Apply one micro-batch of landed lines to the store of the previous batch."""
-    staged_path = f"{out}/classified/batch_id={batch_id}"
-    staged = stage_classified(lines, staged_path)
-    # The batch has no more changed keys than lines; the count comes from the
-    # staged files' footers.
-    lines_in_batch = spark.read.parquet(staged_path).count()
-    classified = staged.withColumn(DAY, F.to_date("landed_at"))
-    write_parquet(feed.rejected_lines(classified), f"{out}/rejects/batch_id={batch_id}")
-    # Stores written here keep the winners' provenance next to the 25 columns.
-    previous = read_parquet(spark, store_path(out, batch_id - 1), STORE_WITH_PROVENANCE)
-    # Every store folder holds one row per key (the first is deduplicated), so
-    # only the keys this batch touches are folded.
-    running, new_store = upsert.fold_batches(
-        previous, feed.valid_changes(classified), DAY, store_unique=True, bound=lines_in_batch, keep_provenance=True
-    )
-    running = running.persist()
-    write_parquet(new_store, store_path(out, batch_id))
-    lines_per_day = classified.groupBy(DAY).agg(
-        F.count_if(F.col("reason").isNull()).alias("received"),
-        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-    )
-    # Both sides hold one row per landed day in the micro-batch.
-    keys_per_day = upsert.batch_audit(running, DAY)
-    audit = lines_per_day.join(F.broadcast(keys_per_day), DAY, "left").select(
-        DAY,
-        "received",
-        "rejected",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("matched", "modified", "inserted")],
-    )
-    write_parquet(audit, f"{out}/audit/batch_id={batch_id}")
-    running.unpersist()
-    mark_applied(spark, out, batch_id)
-
-
-def mark_applied(spark: SparkSession, out: str, batch_id: int) -> None:
-    """Record that ``batch_id``'s store is complete: one tiny row per batch."""
-    write_parquet(spark.range(1).select(F.lit(batch_id).cast("long").alias("applied")), f"{out}/batches/batch_id={batch_id}")
-
-
-def start_store(spark: SparkSession, store: DataFrame, out: str) -> None:
-    """Write the reduced starting store as batch -1, unless a restarted run
-    finds it completely written (Spark leaves ``_SUCCESS`` only then)."""
-    try:
-        spark.read.text(f"{store_path(out, INITIAL_BATCH)}/_SUCCESS").collect()
-    except AnalysisException:
-        write_parquet(upsert.with_provenance(upsert.dedupe_store(store)), store_path(out, INITIAL_BATCH))
-    mark_applied(spark, out, INITIAL_BATCH)
-
-
 def run_refresh(
     spark: SparkSession,
     landing: str,
@@ -136,7 +67,7 @@ def run_refresh(
     applied: list[int] = []
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        apply_micro_batch(spark, batch, batch_id, out)
+        apply_batch(spark, batch, batch_id, out)
         applied.append(batch_id)
 
     query = (
@@ -150,13 +81,6 @@ def run_refresh(
     return applied
 
 
-def latest_store(spark: SparkSession, out: str) -> DataFrame:
-    """The store written by the last applied batch, found from the batch
-    markers (one tiny row each), not by scanning store versions."""
-    last = spark.read.parquet(f"{out}/batches").agg(F.max("applied")).first()[0]
-    return read_parquet(spark, store_path(out, int(last)), CASE_SCHEMA)
-
-
 def _refresh_from_tables(spark: SparkSession, root: str, out: str | None) -> str:
     out = out or new_run_folder(spark, "incremental_refresh")
     start_store(spark, typed_cases(spark, root), out)
@@ -197,5 +121,13 @@ def stream_audit_per_batch(spark: SparkSession, root: str, out: str | None = Non
     """Per landed day: lines received and rejected, keys matched, modified and
     inserted, as recorded while folding the stream."""
     path = _refresh_from_tables(spark, root, out)
-    audit = spark.read.parquet(f"{path}/audit")
-    return audit.select(DAY, "received", "rejected", "matched", "modified", "inserted")
+    write_parquet(day_audit(spark, path), f"{path}/audit")
+    return read_parquet(spark, f"{path}/audit")
+
+
+def range_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per landed day and key range that it changed: cases modified and inserted, and the
+    range's cases after that day, as recorded while folding the stream."""
+    path = _refresh_from_tables(spark, root, out)
+    write_parquet(range_changes(spark, path), f"{path}/range_changes")
+    return read_parquet(spark, f"{path}/range_changes")

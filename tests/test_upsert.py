@@ -14,7 +14,7 @@ from caseflow.operators import feed, upsert
 from caseflow.plans import feed_queries as dq
 from caseflow.plans.store_queries import typed_cases
 from caseflow.schema import CASE_COLUMNS, JSON_COLUMNS
-from caseflow.streaming import refresh
+from caseflow.streaming import ranges, refresh
 
 PAYLOAD = [c for c in CASE_COLUMNS if c != "case_id"]
 
@@ -186,6 +186,6 @@ def test_stream_one_day_per_micro_batch(spark, sf0001, tmp_path):
     _, audit = _python_replay(spark, sf0001)
     got_audit = {
         r["landed_day"]: (r["received"], r["rejected"], r["matched"], r["modified"], r["inserted"])
-        for r in spark.read.parquet(f"{out}/audit").collect()
+        for r in ranges.day_audit(spark, out).collect()
     }
     assert got_audit == audit
