@@ -45,18 +45,20 @@ _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _TO_NUMBER = rf'(?s)\G([^"0-9-]*+(?:{_STRING}[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)'
 
 
-def _fields(body: Column) -> Column:
-    return F.from_json(body, _FIELDS_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"})
-
+def _with_digits(body: Column) -> Column:
+    """The body, or if one of its fields is a bare number, the same fields as strings.
 
-def _with_quoted_numbers(body: Column) -> Column:
-    """The body with every number as a string; null, and so not parsed, if no field is a number."""
-    return F.when(body.rlike(_BARE_NUMBER), F.regexp_replace(body, _TO_NUMBER, '$1"$2"'))
+    A string holds a number's digits as written, and a nested value's JSON text.
+    """
+    texts = lambda body: F.from_json(body, "map<string,string>")
+    quoted = texts(F.regexp_replace(body, _TO_NUMBER, '$1"$2"'))
+    exact = F.transform_values(texts(body), lambda k, v: F.when(v.rlike("^-?[0-9]"), F.element_at(quoted, k)).otherwise(v))
+    return F.coalesce(F.when(body.rlike(_BARE_NUMBER), F.to_json(exact)), body)
 
 
-def _as_written(parsed: Column, quoted: Column) -> Column:
-    """A field's text, with a number's own digits; nested values stay as parsed."""
-    return F.when(quoted.isNotNull() & parsed.rlike("^-?[0-9]"), quoted).otherwise(parsed)
+def _fields(body: Column) -> Column:
+    options = {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
+    return F.from_json(_with_digits(body), _FIELDS_SCHEMA, options)
 
 
 def _is_object(body: Column, fields: Column) -> Column:
@@ -70,16 +72,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``fields`` (the 25 feed fields of the body) and ``is_object`` to lines.
 
     The body is parsed once, against a fixed struct of text fields, which is
-    cheaper than building a map of every field. Only a body with a bare number is
-    parsed twice, to keep the digits as they were written.
+    cheaper than building a map of every field.
     """
     body = F.col("body")
-    parsed = lines.select(*LINE_COLUMNS, _fields(body).alias("fields"), _fields(_with_quoted_numbers(body)).alias("quoted"))
-    exact = [_as_written(F.col("fields")[f], F.col("quoted")[f]).alias(f) for f in FEED_FIELDS]
-    with_digits = F.when(F.col("quoted").isNotNull(), F.struct(*exact, F.col("fields")[_CORRUPT].alias(_CORRUPT)))
-    return parsed.withColumn("is_object", _is_object(body, F.col("fields"))).withColumn(
-        "fields", F.coalesce(with_digits, F.col("fields"))
-    ).drop("quoted")
+    return (
+        lines.select(*LINE_COLUMNS)
+        .withColumn("fields", _fields(body))
+        .withColumn("is_object", _is_object(body, F.col("fields")))
+    )
 
 
 def feed_fields(lines: DataFrame) -> DataFrame:
@@ -128,10 +128,9 @@ def _conformed_columns(fields: Column) -> list[Column]:
 def extra_fields(body: Column) -> Column:
     """Top-level body fields other than the 25 feed fields, as text; empty when none."""
     known = F.array(*[F.lit(f) for f in FEED_FIELDS])
-    others = lambda text: F.map_filter(F.from_json(text, "map<string,string>"), lambda k, v: ~F.array_contains(known, k))
-    quoted = others(_with_quoted_numbers(body))
+    every = F.from_json(_with_digits(body), "map<string,string>")
     return F.coalesce(
-        F.transform_values(others(body), lambda k, v: _as_written(v, F.element_at(quoted, k))),
+        F.map_filter(every, lambda k, v: ~F.array_contains(known, k)),
         F.create_map().cast("map<string,string>"),
     )
 
