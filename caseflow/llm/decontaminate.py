@@ -9,6 +9,7 @@ are mapped back to word numbers and to character offsets of the original text.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from typing import Any
 
 import ahocorasick
@@ -21,8 +22,10 @@ from caseflow.llm.common import per_worker, read
 
 WINDOW_WORDS = 10
 # Text of test items in one automaton (about 100 times that in memory); a larger test
-# set is spread over several, each reading the documents once more.
+# set is spread over several, which read the documents one after the other.
 AUTOMATON_BYTES = 2_000_000
+# Characters of documents that each of several automata reads before the next is built.
+TEXT_AT_ONCE = 50_000_000
 
 # ASCII capitals become small letters; other ASCII signs become spaces.
 _NORMAL = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -50,15 +53,16 @@ class PassageFinder:
         if owners:
             self.automaton.make_automaton()
 
-    def find(self, text: str | None) -> dict:
-        """Words hit, their spans in the original text and the items found."""
+    def find(self, text: str | None) -> tuple[int, np.ndarray, set]:
+        """How many words a text has, which of them are inside a window that occurs, and
+        the items these are from."""
         words = normal_words(text)
-        out = {"n_words": len(words), "hit": [], "spans": [], "items": []}
+        none = len(words), np.empty(0, dtype=np.int64), set()
         if not words or not len(self.automaton):
-            return out
+            return none
         matches = list(self.automaton.iter(f" {b' '.join(words).decode('latin-1')} "))
         if not matches:
-            return out
+            return none
         # Position of the space after each word; a match ends on one of them.
         after = np.cumsum([len(w) + 1 for w in words])
         change = np.zeros(len(words) + 1, dtype=np.int64)
@@ -68,8 +72,7 @@ class PassageFinder:
             change[end - size + 1] += 1
             change[end + 1] -= 1
             items |= owners
-        hit = np.flatnonzero(np.cumsum(change[:-1]) > 0)
-        return out | {"hit": hit.tolist(), "spans": _original_spans(text, hit), "items": sorted(items - {None})}
+        return len(words), np.flatnonzero(np.cumsum(change[:-1]) > 0), items
 
 
 def _original_spans(text: str, hit: np.ndarray) -> list[dict]:
@@ -107,32 +110,50 @@ def find_passages(
     items = test_items.select(F.col(item_id).alias("id"), F.col(item_text).alias("text"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, math.ceil(total / automaton_bytes))
-    kind = MATCHES.format(id=items.schema["id"].dataType.simpleString())
-    names = [f"_matches_{part}" for part in range(parts)]
-    for part, name in enumerate(names):
-        rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).collect()
-        found = _matches(spark, [tuple(r) for r in rows], window, kind)
-        docs = docs.withColumn(name, found(F.col(text)))
-    union = lambda field: F.array_sort(F.array_distinct(F.flatten(F.array(*[F.col(n)[field] for n in names]))))
-    return docs.withColumns(
-        {
-            "n_words": F.col(names[0])["n_words"],
-            "hit_words": union("hit"),
-            "hit_spans": union("spans"),
-            "hit_items": union("items"),
-        }
-    ).drop(*names)
-
-
-def _matches(spark: SparkSession, items: list[tuple[Any, str | None]], window: int, kind: str):
-    shipped = spark.sparkContext.broadcast(items)
+    part = F.pmod(F.xxhash64("id", "text"), F.lit(parts)).cast("int")
+    shares: list[list[tuple]] = [[] for _ in range(parts)]
+    for number, item, words in items.select(part, "id", "text").collect():
+        shares[number].append((item, words))
+    found = _matches(spark, shares, window, MATCHES.format(id=items.schema["id"].dataType.simpleString()))
+    docs = docs.withColumn("_matches", found(F.col(text)))
+    names = {"n_words": "n_words", "hit_words": "hit", "hit_spans": "spans", "hit_items": "items"}
+    return docs.withColumns({name: F.col("_matches")[field] for name, field in names.items()}).drop("_matches")
+
+
+def _matches(spark: SparkSession, shares: list[list[tuple[Any, str | None]]], window: int, kind: str):
+    shipped = spark.sparkContext.broadcast(shares)
+
+    def finders() -> Iterator[PassageFinder]:
+        """One automaton at a time; a single one is kept for later batches."""
+        if len(shipped.value) == 1:
+            rows = shipped.value[0]
+            yield per_worker(("passages", window, hash(tuple(rows))), lambda: PassageFinder(rows, window))
+        else:
+            yield from (PassageFinder(rows, window) for rows in shipped.value)
+
+    def search(held: list[pd.Series]) -> pd.DataFrame:
+        texts = [t for column in held for t in column]
+        found: list[tuple[int, np.ndarray, set]] = []
+        for finder in finders():
+            these = [finder.find(t) for t in texts]
+            found = [(n, np.union1d(a, b), x | y) for (n, a, x), (_, b, y) in zip(found, these)] if found else these
+        rows = [
+            (n, hit.tolist(), _original_spans(t, hit) if len(hit) else [], sorted(items - {None}))
+            for t, (n, hit, items) in zip(texts, found)
+        ]
+        return pd.DataFrame(rows, columns=["n_words", "hit", "spans", "items"])
 
     @F.pandas_udf(kind)
-    def run(column: pd.Series) -> pd.DataFrame:
-        finder = per_worker(
-            ("passages", window, hash(tuple(shipped.value))), lambda: PassageFinder(shipped.value, window)
-        )
-        return pd.DataFrame([finder.find(t) for t in column], columns=["n_words", "hit", "spans", "items"])
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
+        for column in batches:
+            held.append(column)
+            size += sum(len(t) for t in column if t)
+            if len(shipped.value) == 1 or size >= TEXT_AT_ONCE:
+                yield search(held)
+                held, size = [], 0
+        if held:
+            yield search(held)
 
     return run
 

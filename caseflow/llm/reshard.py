@@ -9,6 +9,8 @@ whole blocks move and only a block at a cut is split.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -19,6 +21,8 @@ SHARDS = 24
 # A row's size is its text's bytes and an 8-byte key.
 KEY_BYTES = 8
 BLOCK_ROWS = 2_000
+# Size of the rows that one task writes, about.
+TASK_BYTES = 256_000_000
 
 
 def cheapest_transfers(sizes: dict[int, int], capacities: dict[int, int]) -> dict[tuple[int, int], int]:
@@ -100,16 +104,19 @@ def reshard(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
     )
 
 
-def rewrite_shards(placed: DataFrame, path: str) -> list[int]:
+def rewrite_shards(placed: DataFrame, path: str, task_bytes: int = TASK_BYTES) -> list[int]:
     """Write the shards that gain or lose rows to ``path``, one ``shard=N`` folder each.
 
     ``placed`` is what ``reshard`` returns for documents with all their columns. Each
     row is written once, whatever its id. Shards outside the returned list hold what
-    they held, and their files stay valid.
+    they held, and their files stay valid. A shard is written by as many tasks as keep
+    each near ``task_bytes``.
     """
     moved = placed.where("old_shard != shard").select(F.explode(F.array("old_shard", "shard")).alias("shard"))
     affected = sorted(r[0] for r in moved.distinct().collect())
-    rows = placed.where(F.col("shard").isin(affected)).repartition("shard", F.pmod("slot", F.lit(8)))
+    sizes = placed.groupBy("shard").agg(F.sum("size").alias("size")).agg(F.max("size")).first()[0] or 0
+    tasks = math.ceil(sizes / task_bytes) or 1
+    rows = placed.where(F.col("shard").isin(affected)).repartition(max(1, len(affected)) * tasks, "shard", F.pmod("slot", F.lit(tasks)))
     rows.drop("size", "old_shard", "slot").write.partitionBy("shard").parquet(path)
     return affected
 

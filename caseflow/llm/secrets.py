@@ -171,7 +171,9 @@ def secret_spans(text: Column) -> Column:
 def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in column ``text`` replaced by ``mask``.
 
-    Overlapping spans become one mask. All rows stay; a null text stays null.
+    Overlapping spans become one mask. Long numbers count as hexadecimal runs, but are
+    far more often data than keys, so a run of digits alone stays. All rows stay; a
+    null text stays null.
     """
 
     @F.pandas_udf(StringType())
@@ -180,7 +182,9 @@ def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]") ->
             if not whole:
                 return whole
             parts, at = [], 0
-            for _, start, end in find_spans(whole):
+            for kind, start, end in find_spans(whole):
+                if kind in ("hex", "random_hex") and whole[start:end].isdigit():
+                    continue
                 if start >= at:
                     parts += [whole[at:start], mask]
                 at = max(at, end)

@@ -81,7 +81,7 @@ def test_rewritten_shards_hold_every_row_once(spark, tmp_path):
     ids = [None] * 20 + [7] * 30 + list(range(100, 250))
     rows = spark.createDataFrame([(i, f"text {n}", 20, 0) for n, i in enumerate(ids)], "doc_id long, text string, size long, old_shard int")
     placed = reshard.reshard(rows, 4)
-    assert reshard.rewrite_shards(placed, f"{tmp_path}/new") == [0, 1, 2, 3]
+    assert reshard.rewrite_shards(placed, f"{tmp_path}/new", task_bytes=200) == [0, 1, 2, 3]
     written = spark.read.parquet(f"{tmp_path}/new")
     assert set(written.columns) == {"doc_id", "text", "shard"}
     columns = ["text", "doc_id", "shard"]
@@ -98,7 +98,30 @@ def test_url_rules_and_learnt_verdicts(spark):
     assert (found[2]["host"], found[2]["path"], found[2]["verdict"]) == ("a.example.com", "/en/1", "block")
     assert (found[4]["host"], found[4]["path"], found[0]["host"]) == ("x.com", "", "")
     assert len(found) == len(urls + more) and {r["verdict"] for r in found.values()} == {"allow", "block"}
-    assert url_filter.judge_urls(pages.limit(0)).count() == 0
+    assert url_filter.judge_urls(pages.limit(0)).count() == 0 and found[0]["verdict"] == found[1]["verdict"] == "block"
+
+
+def test_url_verdicts_follow_the_sections_that_rules_block(spark):
+    # Invented addresses; a few blocked ones among very many allowed ones.
+    rules = (("allow", "com", "/"), ("block", "com", "/bad/"))
+    urls = [f"http://host{i % 50}.com/{'bad' if i % 40 == 0 else 'good'}/{i}" for i in range(2_400)]
+    urls += [f"http://host{i}.org/{section}/{i}" for i in range(30) for section in ("bad", "good")]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    for most in (url_filter.MOST_LABELLED, 100):
+        url_filter.MOST_LABELLED, before = most, url_filter.MOST_LABELLED
+        found = url_filter.judge_urls(pages, rules=rules).where("rule is null").collect()
+        url_filter.MOST_LABELLED = before
+        assert len(found) == 60 and all((r["verdict"] == "block") == r["path"].startswith("/bad/") for r in found)
+    # Rules that only block have nothing else to teach.
+    only = url_filter.judge_urls(pages, rules=rules[1:]).where("rule is null")
+    assert {r["verdict"] for r in only.collect()} == {"block"}
+
+
+def test_both_verdicts_where_no_rule_fits(spark, odd):
+    found = url_filter.url_verdicts(spark, odd).where("rule is null and host <> ''").collect()
+    # German pages are never blocked by a rule, Spanish and French ones mostly are.
+    assert {r["verdict"] for r in found if r["path"].startswith("/de/")} == {"allow"}
+    assert {r["verdict"] for r in found} == {"allow", "block"}
 
 
 def test_top_k_is_exact(spark):

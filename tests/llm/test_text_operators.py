@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
+import re
 from string import ascii_letters, ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -55,6 +57,8 @@ def test_secrets_found_masked_and_allowed(spark, docs, none):
         assert secrets.find_spans(harmless) == []
     row = spark.createDataFrame([(text,), (None,)], "text string")
     assert secrets.mask_secrets(row).first()["text"].startswith("é [secret]' [secret] [secret] token")
+    numbers = spark.createDataFrame([("pi is 3.14159265358979323846, id 12345678901234567890",)], "text string")
+    assert secrets.mask_secrets(numbers).first() == numbers.first()
     before, after = docs.select("doc_id", "text").collect(), secrets.mask_secrets(docs).select("doc_id", "text").collect()
     assert sorted(before) == sorted(after)
     assert secrets.mask_secrets(none).count() == 0
@@ -94,14 +98,15 @@ def test_entropy_is_that_of_every_window():
     assert {x for _, a, b in spans for x in range(a, b)} == covered
 
 
-def test_passages_of_test_items(spark, docs, none):
+def test_passages_of_test_items(spark, docs, none, monkeypatch):
     item = "one two three four five six seven eight nine ten eleven twelve"
     items = spark.createDataFrame([(1, item), (2, "Short ITEM"), (3, None), (None, "lone words"), (1, item)], "item_id long, text string")
     text = f"Intro é. {item.upper().replace(' ', ', ')}! A short-item; LONE words"
     rows = docs.select("doc_id", "text", "items").unionByName(
         spark.createDataFrame([(100, text, "own")], "doc_id long, text string, items string")
     )
-    for size in (decontaminate.AUTOMATON_BYTES, 40):
+    for size, at_once in ((decontaminate.AUTOMATON_BYTES, 1), (40, decontaminate.TEXT_AT_ONCE), (3, 1_000)):
+        monkeypatch.setattr(decontaminate, "TEXT_AT_ONCE", at_once)
         found = {r["doc_id"]: r for r in decontaminate.find_passages(rows, items, automaton_bytes=size).collect()}
         hit = found[100]
         assert [text[s["start"] : s["end"]] for s in hit["hit_spans"]][0].startswith("ONE, TWO")
@@ -113,6 +118,28 @@ def test_passages_of_test_items(spark, docs, none):
     assert decontaminate.drop_contaminated(docs, items.limit(0)).count() == docs.count()
 
 
+def test_contamination_report_equals_a_plain_search(spark, odd):
+    words = lambda t: re.findall("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    windows: dict[tuple, set] = {}
+    for item, text in spark.read.parquet(f"{odd}/benchmark.parquet").select("item_id", "text").collect():
+        own = words(text)
+        for i in range(max(1, len(own) - 9) if own else 0):
+            windows.setdefault(tuple(own[i : i + 10]), set()).add(str(item))
+    sizes = sorted({len(w) for w in windows})
+    want = {}
+    for doc_id, text in spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").collect():
+        own, hit, items = words(text), set(), set()
+        for size in sizes:
+            for i in range(len(own) - size + 1):
+                if (found := windows.get(tuple(own[i : i + size]))) is not None:
+                    hit |= set(range(i, i + size))
+                    items |= found
+        digest = hashlib.sha256(",".join(sorted(items - {"None"})).encode()).hexdigest()
+        want[doc_id] = (len(own), len(hit), len(items - {"None"}), digest, bool(hit))
+    assert {r[0]: tuple(r[1:]) for r in decontaminate.contamination_report(spark, odd).collect()} == want
+    assert any(r[4] for r in want.values())
+
+
 def test_licences(spark, docs, none):
     automaton = licenses.LicenceAutomaton()
     text = "see the mit license: " + MIT.replace("Software", "Program", 2) + " gnu gnu general public license CC-BY"
