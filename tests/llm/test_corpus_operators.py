@@ -158,3 +158,24 @@ def test_pipeline_keeps_clean_documents(spark, odd, rows):
         docs = corpus_pipeline.staged(stage(spark, docs, odd), f"test/{name}")
         assert docs.columns[:5] == columns
     assert 0.7 * count <= docs.count() <= count
+
+
+def test_each_stage_takes_out_what_it_is_for(spark, odd):
+    """One planted document per stage goes or is masked; a clean one stays as it is."""
+    docs = spark.read.parquet(f"{odd}/documents.parquet")
+    item = max((r[0] for r in spark.read.parquet(f"{odd}/benchmark.parquet").select("text").collect() if r[0]), key=len)
+    clean = " ".join(f"plainword{i * 7919 % 997}" for i in range(120))
+    # A made-up credential.
+    key = "AKIA" + "Q7" * 8
+    made = {-1: clean, -2: f"{clean} {item}", -3: f"{clean[::-1]} {key}", -4: clean}
+    planted = spark.createDataFrame([(i, t, "en", "made", len(t)) for i, t in made.items()], docs.schema)
+    stages = dict(corpus_pipeline.STAGES)
+    left = lambda name, rows: {r["doc_id"]: r["text"] for r in stages[name](spark, rows, odd).where("doc_id < 0").collect()}
+    assert left("near_duplicates", planted.where("doc_id in (-1, -4, -3)")).keys() == {-4, -3}
+    assert left("test_passages", planted).keys() == {-1, -3, -4}
+    assert left("secrets", planted) == made | {-3: made[-3].replace(key, "[secret]")}
+    toxic = spark.read.parquet(f"{odd}/labels.parquet").where("toxic = 1").join(docs, "doc_id", "left_semi").select("doc_id")
+    kept = stages["toxicity"](spark, docs.unionByName(planted), odd).select("doc_id").persist()
+    assert kept.where("doc_id < 0").count() == len(made)
+    # Few examples teach little: most labelled toxic documents go, not all.
+    assert kept.join(toxic, "doc_id", "left_semi").count() < 0.5 * toxic.count()
