@@ -10,10 +10,12 @@ never gathers the column in one place.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseflow.functions.timefmt import parse_wallclock
 from caseflow.operators.quantiles import group_quantiles
 from caseflow.schema import FEATURE_SLOTS
 
@@ -162,3 +164,33 @@ def exact_quantiles(
     return asked.join(F.broadcast(found), "probability", "left").select(
         "probability", "hours", (F.col("hours") / F.lit(24.0)).alias("days")
     )
+
+
+def column_profile(df: DataFrame, times: Sequence[str] = ()) -> DataFrame:
+    """One row per column of ``df``: nulls, distinct values and the most frequent value.
+
+    ``unparsed`` counts the texts of the ``times`` columns that are not a time, and is
+    null for other columns. ``top_count`` is 0 without values. ``top_value`` is given for
+    text only, ties to the first in code-point order. NaN counts as one value, as do 0 and -0.
+
+    Each column is read and counted by itself, so the table is read once in all and a
+    long text moves only with its own count. Texts are parsed once per distinct value.
+    """
+    reports = []
+    for field in df.schema.fields:
+        is_text = field.dataType.typeName() == "string"
+        counted = df.select(F.col(field.name).alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+        present = F.col("value").isNotNull()
+        unparsed = F.coalesce(F.sum(F.when(present & parse_wallclock("value").isNull(), F.col("n"))), F.lit(0))
+        top = F.min(F.when(present, F.struct(-F.col("n"), "value")))["value"]
+        reports.append(
+            counted.agg(
+                F.lit(field.name).alias("column_name"),
+                F.coalesce(F.sum(F.when(~present, F.col("n"))), F.lit(0)).alias("nulls"),
+                F.count("value").alias("distinct_values"),
+                (unparsed if field.name in times else F.lit(None)).cast("long").alias("unparsed"),
+                (top if is_text else F.lit(None)).cast("string").alias("top_value"),
+                F.coalesce(F.max(F.when(present, F.col("n"))), F.lit(0)).alias("top_count"),
+            )
+        )
+    return reduce(DataFrame.unionByName, reports)

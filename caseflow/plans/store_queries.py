@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.timefmt import calendar_parts as _calendar_parts
 from caseflow.functions.timefmt import days_between, elapsed_hours
-from caseflow.operators import cleaning, features, keysets, points, upsert
+from caseflow.operators import cleaning, features, keysets, points, profile, upsert
 from caseflow.operators.ordering import with_positions
 from caseflow.operators.reports import neighborhood_counts as _neighborhood_counts
 from caseflow.plans.sql_fragments import WITH_TYPED, parse_time_sql
-from caseflow.schema import CASE_COLUMNS, CATEGORICAL_FEATURES, CODE_SUFFIX, MAP_COLUMNS
+from caseflow.schema import CASE_COLUMNS, CATEGORICAL_FEATURES, CODE_SUFFIX, MAP_COLUMNS, NUMERIC_CASE_COLUMNS, TIME_COLUMNS
 from caseflow.sources.storage import new_run_folder, read_parquet, write_parquet
 from caseflow.sources.tables import read_case_documents
 
@@ -387,3 +387,27 @@ def assemble_features(spark: SparkSession, root: str) -> DataFrame:
     """The 14-slot array of every stored row, unfilled, codes fitted on them."""
     cases = typed_cases(spark, root)
     return features.assemble_features(cases, written_codes(cases, "assemble_features"))
+
+
+def store_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Nulls, distinct values, unreadable times and the most frequent value of every
+    column of the export, to see what changed before reports run on it."""
+    return profile.column_profile(case_documents(spark, root), TIME_COLUMNS)
+
+
+def _column_profile_sql(col: str) -> str:
+    is_text = col not in ("case_id", *NUMERIC_CASE_COLUMNS)
+    # Adding 0 turns -0 into 0.
+    value = col if is_text else f"{col} + 0"
+    unparsed = f"(SELECT count(*) FROM service_requests WHERE {col} IS NOT NULL AND {parse_time_sql(col)} IS NULL)"
+    top = "(SELECT v FROM c WHERE v IS NOT NULL ORDER BY n DESC, v LIMIT 1)"
+    return (
+        f"(WITH c AS (SELECT {value} AS v, count(*) AS n FROM service_requests GROUP BY 1) SELECT '{col}' AS column_name, "
+        "CAST(coalesce(sum(n) FILTER (v IS NULL), 0) AS BIGINT) AS nulls, count(v) AS distinct_values, "
+        f"{unparsed if col in TIME_COLUMNS else 'NULL::BIGINT'} AS unparsed, "
+        f"{top if is_text else 'NULL::VARCHAR'} AS top_value, "
+        "coalesce(max(n) FILTER (v IS NOT NULL), 0) AS top_count FROM c)"
+    )
+
+
+STORE_PROFILE_SQL = " UNION ALL ".join(_column_profile_sql(c) for c in CASE_COLUMNS)

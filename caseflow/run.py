@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import argparse
 
-from caseflow.plans import jobs
+from caseflow.plans import jobs, place_queries, workload_jobs
 from caseflow.session import build_session
 from caseflow.streaming import refresh
 
@@ -26,6 +26,9 @@ JOBS = {
     "training_dev_run": jobs.training_dev_run,
     "yearly_backtest": jobs.yearly_backtest,
     "duration_bin_job": jobs.duration_bin_job,
+    "workload_feature_job": workload_jobs.workload_feature_job,
+    "workload_training_job": workload_jobs.workload_training_job,
+    "history_map": place_queries.history_map,
     "describe_features": jobs.describe_features,
     "predict_open_cases": jobs.predict_open_cases,
     "daily_run": jobs.daily_run,
@@ -33,7 +36,7 @@ JOBS = {
 }
 
 # Jobs whose result is small enough to print.
-PRINTED = {"daily_reports", "training_job", "training_dev_run", "yearly_backtest", "duration_bin_job", "describe_features", "daily_run"}
+PRINTED = {"daily_reports", "training_job", "training_dev_run", "yearly_backtest", "duration_bin_job", "workload_training_job", "describe_features", "daily_run"}
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -12,8 +12,10 @@ from conftest import assert_same_rows, data_root
 from caseflow.plans import feature_queries as fq
 from caseflow.plans import feed_queries as dq
 from caseflow.plans import jobs
+from caseflow.plans import place_queries as pq
 from caseflow.plans import report_queries as rq
 from caseflow.plans import store_queries as sq
+from caseflow.plans import workload_jobs
 from caseflow.streaming import refresh
 
 CASES = [
@@ -74,6 +76,10 @@ CASES = [
     (jobs.day_map, jobs.DAY_MAP_SQL),
     (jobs.feature_job, jobs.FEATURE_JOB_SQL),
     (refresh.incremental_refresh, refresh.INCREMENTAL_REFRESH_SQL),
+    (sq.store_profile, sq.STORE_PROFILE_SQL),
+    (pq.history_map, pq.HISTORY_MAP_SQL),
+    (pq.recurring_problems, pq.RECURRING_PROBLEMS_SQL),
+    (workload_jobs.workload_feature_job, workload_jobs.WORKLOAD_FEATURE_JOB_SQL),
 ]
 
 
