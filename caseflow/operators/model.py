@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.labels import HOURS_CAP, clipped_log_label, unit_hash
-from caseflow.schema import YEAR_SLOT
+from caseflow.schema import CODE_SUFFIX, FEATURE_SLOTS, YEAR_SLOT
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 SPLITS = (TRAIN, VALIDATION, TEST)
@@ -28,6 +28,14 @@ FOREST_DEPTH = 10
 SEED = 42
 SAMPLE_TARGET = 5000
 
+# A fit sends the statistics of every tree node once per task, so it gets one task per core,
+# fewer for small tables, and more only where a task would hold too many rows.
+LEAST_TASK_ROWS = 10_000
+MOST_TASK_ROWS = 2_000_000
+
+# Rows alike in these take the same way through most trees.
+_SPLIT_FIRST = [FEATURE_SLOTS.index(c + CODE_SUFFIX) for c in ("request_type", "category", "responsible_agency")] + [YEAR_SLOT]
+
 
 def feature_year(features: str = "features") -> F.Column:
     """Year of the open time, slot 7 of the feature array, as an integer."""
@@ -85,6 +93,23 @@ def array_vector_roundtrip(df: DataFrame) -> DataFrame:
     return vec.select("case_id", vector_to_array(F.col("features_vec"), "float64").alias("features"))
 
 
+def fit_tasks(rows: int, cores: int) -> int:
+    """Number of tasks that a forest is fitted with."""
+    return max(1, min(cores, -(-rows // LEAST_TASK_ROWS)), -(-rows // MOST_TASK_ROWS))
+
+
+def spread_for_fit(train: DataFrame) -> DataFrame:
+    """The same rows in even partitions, however they were stored, with similar rows side by side.
+
+    A tree's pass over neighbours then finds the nodes and statistics it needs in the
+    processor's cache. The order is total, so a fit with a seed can be repeated. The rows
+    are persisted, for a fit reads its input several times; unpersist them after it.
+    """
+    tasks = fit_tasks(train.count(), train.sparkSession.sparkContext.defaultParallelism)
+    rows = train.select("features", "label").repartition(tasks)
+    return rows.sortWithinPartitions(*[F.get("features", i) for i in _SPLIT_FIRST], "features", "label").persist()
+
+
 def train_forest(
     train: DataFrame,
     trees: int = FOREST_TREES,
@@ -95,8 +120,11 @@ def train_forest(
     forest = RandomForestRegressor(
         featuresCol="features_vec", labelCol="label", numTrees=trees, maxDepth=depth, seed=seed
     )
-    data = with_vector(train.filter(F.col("label").isNotNull()))
-    return forest.fit(data)
+    rows = spread_for_fit(train.filter(F.col("label").isNotNull()))
+    try:
+        return forest.fit(with_vector(rows))
+    finally:
+        rows.unpersist()
 
 
 def duration_bin(hours: str, bounds: Sequence[float]) -> F.Column:
@@ -111,12 +139,15 @@ def train_bin_forest(
     """Fit the classification forest to ``bin`` (1 to ``bins``) on the feature vectors."""
     # The number of classes is stated, for a small train split may lack some.
     classes = {"ml_attr": {"type": "nominal", "name": "bin", "num_vals": bins}}
-    known = train.filter(F.col("bin").isNotNull())
-    data = with_vector(known).select("features_vec", (F.col("bin") - 1.0).alias("label", metadata=classes))
+    known = train.filter(F.col("bin").isNotNull()).select("features", (F.col("bin") - 1.0).alias("label"))
     forest = RandomForestClassifier(
         featuresCol="features_vec", labelCol="label", numTrees=trees, maxDepth=depth, seed=seed
     )
-    return forest.fit(data)
+    rows = spread_for_fit(known)
+    try:
+        return forest.fit(with_vector(rows).withMetadata("label", classes))
+    finally:
+        rows.unpersist()
 
 
 def predict_bins(forest: RandomForestClassificationModel, df: DataFrame) -> DataFrame:

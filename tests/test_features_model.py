@@ -228,3 +228,27 @@ def test_share_open_counts_open_cases(spark):
     )
     found = reports.closure_curve(cases, F.lit("2026-01-10").cast("date")).collect()
     assert [tuple(r) for r in found] == [("a", 1, 4, 2, 0.5), ("a", 4, 1, 1, 0.0)]
+
+
+def test_a_fit_gets_even_partitions_of_all_rows(spark):
+    # Invented rows, stored unevenly: nearly all in one partition, the others in many small ones.
+    row = lambda i: ([float(i % 7)] * 14, float(i % 50))
+    parts = [[row(i) for i in range(30_000)]] + [[row(i)] for i in range(40)]
+    stored = spark.sparkContext.parallelize(parts, len(parts)).flatMap(lambda p: p)
+    train = spark.createDataFrame(stored, "features array<double>, label double")
+    spread = model.spread_for_fit(train)
+    sizes = spread.rdd.mapPartitions(lambda p: [sum(1 for _ in p)]).collect()
+    assert len(sizes) == model.fit_tasks(30_040, spark.sparkContext.defaultParallelism)
+    assert max(sizes) - min(sizes) <= len(parts)
+    assert spread.exceptAll(train).isEmpty() and train.exceptAll(spread).isEmpty()
+    spread.unpersist()
+
+
+def test_tasks_of_a_fit_follow_cores_until_rows_are_too_many():
+    assert [model.fit_tasks(n, 12) for n in (0, 1, 25_000, 5_000_000, 60_000_000)] == [1, 1, 3, 12, 30]
+
+
+def test_a_fit_can_be_repeated(spark, sf0001):
+    train = fq.labelled_splits(spark, sf0001).filter("split = 'train'")
+    first, again = (model.train_forest(train, trees=3, depth=4) for _ in range(2))
+    assert first.toDebugString.split("\n")[1:] == again.toDebugString.split("\n")[1:]
