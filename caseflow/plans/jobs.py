@@ -525,7 +525,9 @@ def predict_open_cases(spark: SparkSession, root: str, out: str | None = None) -
     train = features.apply_codes(train_rows, codes).select(
         features.feature_array().alias("features"), "resolution_hours"
     )
-    fitted = model.train_forest(model.with_label(train))
+    # Written once: a fit reads its rows more than once, and each time would parse the store again.
+    write_parquet(train, f"{path}/train")
+    fitted = model.train_forest(model.with_label(read_parquet(spark, f"{path}/train")))
     save_bundle(fitted, codes, f"{path}/bundle")
     forest, saved_codes = load_bundle(spark, f"{path}/bundle")
     open_cases = cleaning.fill_defaults(

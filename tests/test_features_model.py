@@ -252,3 +252,10 @@ def test_a_fit_can_be_repeated(spark, sf0001):
     train = fq.labelled_splits(spark, sf0001).filter("split = 'train'")
     first, again = (model.train_forest(train, trees=3, depth=4) for _ in range(2))
     assert first.toDebugString.split("\n")[1:] == again.toDebugString.split("\n")[1:]
+
+
+def test_forest_for_open_cases_does_not_parse_the_store_again(spark, sf0001, tmp_path, monkeypatch):
+    read, fit = [], model.train_forest
+    monkeypatch.setattr(model, "train_forest", lambda train: read.extend(train.inputFiles()) or fit(train, trees=2, depth=2))
+    jobs.predict_open_cases(spark, sf0001, out=str(tmp_path))
+    assert read and all(f"{tmp_path}/train/" in name for name in read)
