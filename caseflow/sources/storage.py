@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+LISTING_TASKS_CONF = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -77,6 +80,21 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(path)
 
 
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Tables opened in this block have their folders listed by a few tasks per core.
+
+    Spark starts a task for every folder, which takes far longer than listing it when a
+    table has thousands of small ones.
+    """
+    before = spark.conf.get(LISTING_TASKS_CONF)
+    spark.conf.set(LISTING_TASKS_CONF, str(min(int(before), 4 * spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(LISTING_TASKS_CONF, before)
+
+
 def write_documents(
     df: DataFrame, path: str | None, fmt: str = "json", **options: str
 ) -> None:

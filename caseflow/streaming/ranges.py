@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from caseflow.operators import feed, keysets, upsert
 from caseflow.plans.feed_queries import stage_classified
 from caseflow.schema import CASE_COLUMNS, CASE_SCHEMA
-from caseflow.sources.storage import read_parquet, write_parquet
+from caseflow.sources.storage import few_listing_tasks, read_parquet, write_parquet
 
 DAY = "landed_day"
 RANGE = "key_range"
@@ -71,7 +71,8 @@ def _read_ranges(spark: SparkSession, out: str, current: dict[int, int]) -> Data
     if not current:
         return spark.createDataFrame([], STORE_WITH_PROVENANCE)
     paths = [f"{folder(out, 'store', batch)}/{RANGE}={number}" for number, batch in sorted(current.items())]
-    return spark.read.schema(STORE_WITH_PROVENANCE).parquet(*paths)
+    with few_listing_tasks(spark):
+        return spark.read.schema(STORE_WITH_PROVENANCE).parquet(*paths)
 
 
 def _current(spark: SparkSession, out: str, batch_id: int) -> dict[int, int]:
@@ -92,7 +93,8 @@ def start_store(spark: SparkSession, store: DataFrame, out: str, keys_per_range:
     except AnalysisException:
         pass
     _write_ranges(upsert.with_provenance(upsert.dedupe_store(store)).withColumn(RANGE, range_of(keys_per_range)), out, START)
-    stored = spark.read.schema(f"case_id bigint, {RANGE} bigint").parquet(folder(out, "store", START))
+    with few_listing_tasks(spark):
+        stored = spark.read.schema(f"case_id bigint, {RANGE} bigint").parquet(folder(out, "store", START))
     # One row per range: its number of cases at the start.
     write_parquet(stored.groupBy(RANGE).agg(F.count(F.lit(1)).alias("cases")), f"{out}/cases_at_start")
     counts = read_parquet(spark, f"{out}/cases_at_start")
@@ -126,27 +128,31 @@ def _ranked(previous: DataFrame, ranks: DataFrame) -> DataFrame:
 
 
 def _replayed(stored: DataFrame, new: DataFrame, logged: DataFrame | None) -> DataFrame:
-    """Each touched key's row before every landed day from the batch's first on.
+    """Each touched key's row before every landed day from the batch's first on, and the
+    row that the store holds now (``held``).
 
     ``stored`` and ``new`` (with its day) hold candidates; ``logged`` the log of these
     days. A key that the log has is taken back to its row before its first day there.
     """
+    held = "cand"
     if logged is not None:
         newest = logged.groupBy("case_id", DAY).agg(F.max("cand").alias("cand"), F.max_by(F.struct("before"), "batch_id").alias("b"))
         newest = newest.select("case_id", DAY, "cand", "b.before")
         back = newest.groupBy("case_id").agg(F.min_by(F.struct("before"), DAY).alias("b")).select("case_id", "b.before")
-        stored = stored.join(back.select("case_id"), "case_id", "left_anti").unionByName(
-            back.filter("before is not null").select("case_id", F.col("before").alias("cand"))
-        )
+        # A key in the log is also in the store.
+        start = F.when(F.col("logged"), F.col("before")).otherwise(F.col("cand")).alias("cand")
+        stored = stored.join(back.withColumn("logged", F.lit(True)), "case_id", "left").select("case_id", start, F.col("cand").alias("held"))
         new = new.unionByName(newest.select("case_id", DAY, "cand")).groupBy("case_id", DAY).agg(F.max("cand").alias("cand"))
+        held = "held"
     # At most one row per day and key is left.
     by_day = Window.partitionBy("case_id").orderBy(F.asc_nulls_first(DAY))
-    every = stored.withColumn(DAY, F.lit(None).cast("date")).unionByName(new)
+    every = stored.withColumn(DAY, F.lit(None).cast("date")).unionByName(new, allowMissingColumns=True)
     return every.select(
         "case_id",
         DAY,
         "cand",
         F.max("cand").over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+        F.first(F.when(F.col(DAY).isNull(), F.col(held))).over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("held"),
         F.lead(F.lit(1)).over(by_day).isNull().alias("is_last"),
     ).filter(F.col(DAY).isNotNull())
 
@@ -191,6 +197,7 @@ def _fold_ranges(
     logged = of_keys(log) if log is not None and not log.isEmpty() else None
     replayed = _replayed(stored, new, logged)
     after = F.greatest("before", "cand")
+    source = lambda row: F.struct(f"{row}._src", f"{row}._body")
     rows = replayed.withColumn("after", after).select(
         "case_id",
         DAY,
@@ -200,17 +207,18 @@ def _fold_ranges(
         "is_last",
         F.col("before").isNull().alias("inserted"),
         (F.col("before").isNotNull() & upsert.payload_differs("before", "after")).alias("modified"),
+        # What a key's last row does to the store as it is now.
+        (F.col("is_last") & (F.col("held").isNull() | upsert.payload_differs("held", "after"))).alias("changes_store"),
+        (F.col("is_last") & ~source("held").eqNullSafe(source("after"))).alias("changes_source"),
     )
     write_parquet(rows, folder(out, "days", batch_id), [DAY])
     written = spark.read.parquet(folder(out, "days", batch_id))
 
-    final = written.filter("is_last").select("case_id", RANGE, after.alias("after"))
-    now = final.join(stored.withColumnRenamed("cand", "stored"), "case_id", "left")
-    is_new = F.col("stored").isNull() | upsert.payload_differs("stored", "after")
-    changed = {r[0] for r in now.filter(is_new).select(RANGE).distinct().collect()}
+    final = written.filter("is_last").withColumn("after", after)
+    changed = {r[0] for r in written.filter("changes_store").select(RANGE).distinct().collect()}
     in_changed = F.col(RANGE).isin(*changed) if changed else F.lit(False)
     # The same row that now comes from another record: only its rank is noted.
-    same = now.filter(~in_changed & ~F.struct("stored._src", "stored._body").eqNullSafe(F.struct("after._src", "after._body")))
+    same = final.filter(~in_changed & F.col("changes_source"))
     noted = same.select("case_id", *[F.col(f"after.{a}").alias(b) for a, b in zip(("_updated", "_src", "_body"), RANKS_COLUMNS[1:])])
     write_parquet(noted.sortWithinPartitions("case_id"), folder(out, "ranks", batch_id))
 
