@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from caseflow.operators import upsert
 from caseflow.plans import feed_queries as dq
 from caseflow.plans.store_queries import typed_cases
+from caseflow.sources.storage import LISTING_TASKS_CONF
 from caseflow.sources.tables import read_feed_lines
 from caseflow.streaming import ranges
 
@@ -82,3 +83,21 @@ def test_one_day_leaves_other_ranges_unwritten(spark, sf0001, lines, tmp_path):
     assert written == changed and len(written) <= 2 < len(started)
     ranges.apply_batch(spark, lines.limit(0), 1, out, KEYS)
     assert ranges.latest_store(spark, out).count() >= typed_cases(spark, sf0001).select("case_id").distinct().count()
+
+
+def test_opening_many_ranges_takes_few_tasks(spark, tmp_path):
+    context = spark.sparkContext
+    count = 4 * context.defaultParallelism + 30
+    rows = spark.range(count).withColumnRenamed("id", "case_id").withColumn(ranges.RANGE, F.col("case_id"))
+    rows.coalesce(1).write.partitionBy(ranges.RANGE).parquet(ranges.folder(str(tmp_path), "store", 0))
+    before = spark.conf.get(LISTING_TASKS_CONF)
+    context.setJobGroup("open-ranges", "open a store of many ranges")
+    try:
+        ranges._read_ranges(spark, str(tmp_path), dict.fromkeys(range(count), 0))
+        status = context.statusTracker()
+        stages = [s for j in status.getJobIdsForGroup("open-ranges") for s in status.getJobInfo(j).stageIds]
+        tasks = [status.getStageInfo(s).numTasks for s in stages]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert tasks and max(tasks) <= 4 * context.defaultParallelism
+    assert spark.conf.get(LISTING_TASKS_CONF) == before
