@@ -1,21 +1,20 @@
 """Time split, sampling, the resolution-time forest and its error metrics.
 
-Training uses MLlib's random forest on dense vectors made from the stored
-feature arrays with the JVM-side ``array_to_vector`` (no Python worker).
+Training grows the trees over all rows at once (see ``forest``).
 Metrics are one grouped aggregation over all splits at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil, sqrt
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.labels import HOURS_CAP, clipped_log_label, unit_hash
+from caseflow.operators.forest import Forest, grow_forest
 from caseflow.schema import CODE_SUFFIX, FEATURE_SLOTS, YEAR_SLOT
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
@@ -115,14 +114,11 @@ def train_forest(
     trees: int = FOREST_TREES,
     depth: int = FOREST_DEPTH,
     seed: int = SEED,
-) -> RandomForestRegressionModel:
-    """Fit the regression forest to ``label`` on the feature vectors."""
-    forest = RandomForestRegressor(
-        featuresCol="features_vec", labelCol="label", numTrees=trees, maxDepth=depth, seed=seed
-    )
+) -> Forest:
+    """Fit the regression forest to ``label`` on the feature arrays; each node tries a third of the slots."""
     rows = spread_for_fit(train.filter(F.col("label").isNotNull()))
     try:
-        return forest.fit(with_vector(rows))
+        return grow_forest(rows, trees, depth, seed, lambda slots: -(-slots // 3))
     finally:
         rows.unpersist()
 
@@ -135,31 +131,26 @@ def duration_bin(hours: str, bounds: Sequence[float]) -> F.Column:
 
 def train_bin_forest(
     train: DataFrame, bins: int, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH, seed: int = SEED
-) -> RandomForestClassificationModel:
-    """Fit the classification forest to ``bin`` (1 to ``bins``) on the feature vectors."""
-    # The number of classes is stated, for a small train split may lack some.
-    classes = {"ml_attr": {"type": "nominal", "name": "bin", "num_vals": bins}}
+) -> Forest:
+    """Fit the classification forest to ``bin`` (1 to ``bins``); each node tries the square root of the slots."""
     known = train.filter(F.col("bin").isNotNull()).select("features", (F.col("bin") - 1.0).alias("label"))
-    forest = RandomForestClassifier(
-        featuresCol="features_vec", labelCol="label", numTrees=trees, maxDepth=depth, seed=seed
-    )
     rows = spread_for_fit(known)
     try:
-        return forest.fit(with_vector(rows).withMetadata("label", classes))
+        return grow_forest(rows, trees, depth, seed, lambda slots: ceil(sqrt(slots)), classes=bins)
     finally:
         rows.unpersist()
 
 
-def predict_bins(forest: RandomForestClassificationModel, df: DataFrame) -> DataFrame:
-    """``df`` with the ``predicted_bin`` of each row."""
-    scored = forest.transform(with_vector(df)).withColumn("predicted_bin", F.col("prediction").cast("int") + 1)
-    return scored.drop("features_vec", "rawPrediction", "probability", "prediction")
+def predict_bins(forest: Forest, df: DataFrame) -> DataFrame:
+    """``df`` with the ``predicted_bin`` of each row, the lowest of the likeliest."""
+    shares = df.withColumn("shares", forest.predicted())
+    likeliest = F.array_position("shares", F.array_max("shares")).cast("int")
+    return shares.withColumn("predicted_bin", likeliest).drop("shares")
 
 
-def predict(model: RandomForestRegressionModel, df: DataFrame) -> DataFrame:
+def predict(forest: Forest, df: DataFrame) -> DataFrame:
     """``df`` with a ``prediction`` in label space."""
-    vec = df if "features_vec" in df.columns else with_vector(df)
-    return model.transform(vec).drop("features_vec")
+    return df.withColumn("prediction", F.get(forest.predicted(), F.lit(0)))
 
 
 def regression_metrics(scored: DataFrame, group: str = "split") -> DataFrame:

@@ -10,14 +10,13 @@ folder and defaults to a fresh folder below ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.functions.labels import HOURS_CAP
 from caseflow.functions.timefmt import day_range
 from caseflow.operators import cleaning, feed, features, history, keysets, model, points, profile, reports, upsert
+from caseflow.operators.forest import Forest
 from caseflow.plans.feed_queries import (
     AS_OF,
     CONFORMED_VALID_FEED_SQL,
@@ -339,24 +338,24 @@ FEATURE_JOB_SQL = (
 )
 
 
-def save_forest(forest: RandomForestRegressionModel, path: str) -> None:
+def save_forest(forest: Forest, spark: SparkSession, path: str) -> None:
     """Save a fitted forest, replacing any earlier one."""
-    forest.write().overwrite().save(path)
+    forest.save(spark, path)
 
 
-def load_forest(path: str) -> RandomForestRegressionModel:
+def load_forest(spark: SparkSession, path: str) -> Forest:
     """Load a saved forest."""
-    return RandomForestRegressionModel.load(path)
+    return Forest.load(spark, path)
 
 
 def train_and_evaluate(spark: SparkSession, feature_table: DataFrame, out: str, **forest) -> DataFrame:
     """Fit the forest on the train years, save it to ``out/model``, write the
     validation and test metrics to ``out/metrics`` as JSON; return them."""
-    # Each split is read once (MLlib caches its own copy of the train rows),
+    # Each split is read once (a fit keeps its own copy of the train rows),
     # so nothing is persisted here.
     labelled = labelled_splits_from(feature_table)
     fitted = fitted_forest(labelled, **forest)
-    save_forest(fitted, f"{out}/model")
+    save_forest(fitted, spark, f"{out}/model")
     metrics = model.regression_metrics(scored_splits(labelled, fitted))
     write_json(metrics, f"{out}/metrics")
     return read_json(spark, f"{out}/metrics", METRICS_SCHEMA)
@@ -374,7 +373,7 @@ def training_dev_run(spark: SparkSession, root: str, out: str | None = None) ->
     split = model.temporal_split(read_feature_table(spark, root))
     sample = model.with_label(model.sample_per_split(split))
     fitted = fitted_forest(sample)
-    save_forest(fitted, f"{path}/model")
+    save_forest(fitted, spark, f"{path}/model")
     scored = scored_splits(sample, fitted)
     metrics = model.regression_metrics(scored)
     rows = sample.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
@@ -426,16 +425,16 @@ DURATION_BIN_SCHEMA = (
 BIN_QUANTILES = (0.25, 0.5, 0.75)
 
 
-def save_bin_forest(forest: RandomForestClassificationModel, bounds: list[float], spark: SparkSession, path: str) -> None:
+def save_bin_forest(forest: Forest, bounds: list[float], spark: SparkSession, path: str) -> None:
     """A classification forest with the upper bounds of its bins, replacing an earlier one."""
-    forest.write().overwrite().save(f"{path}/forest")
+    forest.save(spark, f"{path}/forest")
     write_json(spark.createDataFrame([(bounds,)], "bounds array<double>"), f"{path}/bounds")
 
 
-def load_bin_forest(spark: SparkSession, path: str) -> tuple[RandomForestClassificationModel, list[float]]:
+def load_bin_forest(spark: SparkSession, path: str) -> tuple[Forest, list[float]]:
     """Load what ``save_bin_forest`` wrote."""
     bounds = read_json(spark, f"{path}/bounds", "bounds array<double>").first()["bounds"]
-    return RandomForestClassificationModel.load(f"{path}/forest"), bounds
+    return Forest.load(spark, f"{path}/forest"), bounds
 
 
 def duration_bin_job(spark: SparkSession, root: str, out: str | None = None, **forest) -> DataFrame:
@@ -490,8 +489,8 @@ def persist_model(spark: SparkSession, root: str, out: str | None = None) -> Dat
     path = _out(spark, out, "persist_model")
     labelled = labelled_splits(spark, root)
     fitted = fitted_forest(labelled)
-    save_forest(fitted, f"{path}/model")
-    reloaded = load_forest(f"{path}/model")
+    save_forest(fitted, spark, f"{path}/model")
+    reloaded = load_forest(spark, f"{path}/model")
     first = scored_splits(labelled, fitted).withColumnRenamed("prediction", "first_prediction")
     both = model.predict(reloaded, first)
     return both.select(
@@ -502,15 +501,15 @@ def persist_model(spark: SparkSession, root: str, out: str | None = None) -> Dat
     )
 
 
-def save_bundle(forest: RandomForestRegressionModel, codes: DataFrame, path: str) -> None:
+def save_bundle(forest: Forest, codes: DataFrame, path: str) -> None:
     """Forest and category codes together in one folder."""
-    save_forest(forest, f"{path}/forest")
+    save_forest(forest, codes.sparkSession, f"{path}/forest")
     write_parquet(codes, f"{path}/codes")
 
 
-def load_bundle(spark: SparkSession, path: str) -> tuple[RandomForestRegressionModel, DataFrame]:
+def load_bundle(spark: SparkSession, path: str) -> tuple[Forest, DataFrame]:
     """Load a forest and its category codes saved by ``save_bundle``."""
-    return load_forest(f"{path}/forest"), read_parquet(spark, f"{path}/codes")
+    return load_forest(spark, f"{path}/forest"), read_parquet(spark, f"{path}/codes")
 
 
 def predict_open_cases(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
