@@ -14,26 +14,21 @@ from caseflow.functions.columns import as_column
 
 # Accepted time encodings: the store's case times, the store's load times and the
 # feed's ISO text. Each is matched exactly; anything else is not a time.
-US_12H = "MM/dd/yyyy hh:mm:ss a"
-YMD_12H = "yyyy/MM/dd hh:mm:ss a"
-ISO_MILLIS = "yyyy-MM-dd'T'HH:mm:ss.SSS"
-TIME_PATTERNS = (US_12H, YMD_12H, ISO_MILLIS)
+_CLOCK_12H = "(0[1-9]|1[0-2]):[0-9]{2}:[0-9]{2} [AP]M"
+_US_12H_RE = rf"^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} {_CLOCK_12H}\z"
+_YMD_12H_RE = rf"^[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}} {_CLOCK_12H}\z"
+_ISO_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 
-_US_12H_RE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} [AP]M$"
-_YMD_12H_RE = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [AP]M$"
-_ISO_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
 
+def _from_12h(text: Column, year: int, month: int, day: int) -> Column:
+    """Wall-clock time of 12-hour text, given where its year, month and day begin.
 
-# Parsed text is pinned to UTC and the instant turned back into a wall-clock
-# value through epoch microseconds, so neither the session time zone nor its
-# daylight-saving gaps can shift a time.
-_EPOCH = "1970-01-01 00:00:00"
-
-
-def _parse_exact(text: Column, shape: str, pattern: str) -> Column:
-    instant = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z"))
-    epoch = F.lit(_EPOCH).cast("timestamp_ntz")
-    return F.when(text.rlike(shape), F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch))
+    A cast from ISO text takes a fraction of the time of a parser for a pattern.
+    """
+    part = lambda start, length=2: F.substring(text, start, length)
+    hour = part(12).cast("int") % 12 + F.when(part(21, 1) == "P", 12).otherwise(0)
+    iso = F.concat(part(year, 4), F.lit("-"), part(month), F.lit("-"), part(day), F.lit(" "), hour.cast("string"), part(14, 6))
+    return iso.try_cast("timestamp_ntz")
 
 
 def parse_wallclock(col: Column | str) -> Column:
@@ -41,15 +36,15 @@ def parse_wallclock(col: Column | str) -> Column:
 
     Accepts ``MM/dd/yyyy hh:mm:ss a``, ``yyyy/MM/dd hh:mm:ss a`` and
     ``yyyy-MM-ddTHH:mm:ss.SSS``, matched exactly (12 AM is hour 0, 12 PM hour 12).
-    The shape is checked first (upper-case AM/PM, fixed widths); Spark's strict
-    parser then rejects impossible dates and clock values. Empty text, junk and
+    The shape is checked first (upper-case AM/PM, fixed widths); the cast then
+    rejects impossible dates and clock values. Empty text, junk and
     impossible dates give null and never raise, also under ANSI mode.
     """
     text = as_column(col)
-    return F.coalesce(
-        _parse_exact(text, _US_12H_RE, US_12H),
-        _parse_exact(text, _YMD_12H_RE, YMD_12H),
-        _parse_exact(text, _ISO_RE, ISO_MILLIS),
+    return (
+        F.when(text.rlike(_US_12H_RE), _from_12h(text, year=7, month=1, day=4))
+        .when(text.rlike(_YMD_12H_RE), _from_12h(text, year=1, month=6, day=9))
+        .when(text.rlike(_ISO_RE), text.try_cast("timestamp_ntz"))
     )
 
 

@@ -70,6 +70,25 @@ def test_parse_patterns_and_junk(spark):
     assert got == [w for _, w in texts]
 
 
+def test_times_are_cast_and_stay_strict(spark):
+    """A cast takes less time than a parser for a pattern, and must refuse the same text."""
+    texts = {
+        "02/29/2024 12:00:05 AM": "2024-02-29 00:00:05",
+        "2024/02/29 12:59:59 PM": "2024-02-29 12:59:59",
+        "2024/02/29 01:00:00 PM": "2024-02-29 13:00:00",
+        "2024-02-29T23:59:59.120": "2024-02-29 23:59:59.12",
+        "02/29/2023 01:00:00 AM": None,
+        "02/28/2024 00:10:00 AM": None,
+        "2024/02/28 13:10:00 PM": None,
+        "2024/02/28 01:60:00 PM": None,
+        "2024-02-28T24:00:00.000": None,
+        "02/28/2024 01:10:00 AM\n": None,
+    }
+    parsed = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_wallclock("t").cast("string").alias("p"))
+    assert {r["t"]: r["p"] for r in parsed.collect()} == texts
+    assert "hh:mm:ss" not in parsed._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_parse_round_trips_to_text(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/service_requests.parquet").select("opened")
     shapes = {
