@@ -160,8 +160,10 @@ def payload_differs(before: str, after: str) -> Column:
     for c in PAYLOAD:
         a, b = F.col(f"{before}.{c}"), F.col(f"{after}.{c}")
         if c in JSON_COLUMNS:
-            a, b = canonical_json(a), canonical_json(b)
-        same = same & a.eqNullSafe(b)
+            # Equal text is the same value, which spares parsing it.
+            same = same & (a.eqNullSafe(b) | canonical_json(a).eqNullSafe(canonical_json(b)))
+        else:
+            same = same & a.eqNullSafe(b)
     return ~same
 
 
